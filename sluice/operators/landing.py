@@ -33,3 +33,12 @@ def append(spark: SparkSession, rows: DataFrame, path: str, source_key) -> int |
 def landed_view(table: DataFrame, order) -> DataFrame:
     """The latest copy per (type, snapshot_date, page) by ``order``."""
     return latest_copies(table, order=order, keys=PAGE_KEY)
+
+
+def landed_records(view: DataFrame, envelope_col: str = "envelope") -> DataFrame:
+    """Explode the ``data`` of landed envelope text into one row per record (``pos``, ``record``)."""
+    from sluice.functions import json as J
+
+    keep = [c for c in view.columns if c != envelope_col]
+    data = J.array_at(J.parse(F.col(envelope_col)), "$.data")
+    return view.select(*keep, F.posexplode(data).alias("pos", "record"))
