@@ -19,11 +19,14 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Ship this module's code with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RESULT_TYPE = "struct<entries:array<string>, reason:string>"
+RESULT_TYPE = StructType(
+    [StructField("entries", ArrayType(StringType())), StructField("reason", StringType())]
+)
 
 
 class _NotLiteral(ValueError):

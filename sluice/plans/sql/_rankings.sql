@@ -1,9 +1,9 @@
 rank_rec AS (
-  SELECT type, snapshot_date, page, topic, "partition", "offset", UNNEST(range(len(data))) AS pos, UNNEST(data) AS rec
+  SELECT type, snapshot_date, page, topic, "partition", "offset", path, UNNEST(range(len(data))) AS pos, UNNEST(data) AS rec
   FROM src WHERE type = 'sport_ranking' AND topic = 'sports'
 ),
 rank_rows AS (
-  SELECT snapshot_date, page, pos,
+  SELECT snapshot_date, page, pos, path,
     CASE WHEN json_extract_string(rec, '$.name') = '' THEN 'N/A' ELSE json_extract_string(rec, '$.name') END AS name,
     json_extract_string(rec, '$.nameCode') AS nameCode,
     TRY_CAST(json_extract_string(rec, '$.current_ranking') AS INTEGER) AS current_ranking,

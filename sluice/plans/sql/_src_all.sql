@@ -1 +1 @@
-src AS (SELECT * FROM acc),
+src AS (SELECT *, CAST(NULL AS VARCHAR) AS path FROM acc),

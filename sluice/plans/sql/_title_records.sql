@@ -1,10 +1,10 @@
 title_rec AS (
-  SELECT type, snapshot_date, page, topic, "partition", "offset", message_ts,
+  SELECT type, snapshot_date, page, topic, "partition", "offset", message_ts, path,
          UNNEST(range(len(data))) AS pos, UNNEST(data) AS rec
   FROM src WHERE type IN ('movie', 'tvseries') AND topic = 'films'
 ),
 titles_raw AS (
-  SELECT type, snapshot_date, page, topic, "partition", "offset", message_ts, pos,
+  SELECT type, snapshot_date, page, topic, "partition", "offset", message_ts, path, pos,
     TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS id,
     TRY_CAST(json_extract_string(rec, '$.adult') AS BOOLEAN) AS adult,
     json_extract_string(rec, '$.backdrop_path') AS backdrop_path,
