@@ -19,15 +19,18 @@ from sluice.plans.run import read_if_exists
 PARTITION_COLS = ["type", "snapshot_date"]
 
 
-def append(spark: SparkSession, rows: DataFrame, path: str, source_key) -> int | None:
-    """Append ``rows`` not yet present (by ``source_key``) to the landing table at ``path``."""
+def append(spark: SparkSession, rows: DataFrame, path: str, source_key, partition_cols=PARTITION_COLS) -> None:
+    """Append ``rows`` not yet present (by ``source_key``) to the table at ``path``."""
+    parts = list(partition_cols)
     existing = read_if_exists(spark, path)
     new = rows.dropDuplicates(list(source_key))
     if existing is not None:
-        seen = existing.select(*PARTITION_COLS, *source_key)
-        new = new.join(seen, on=[*PARTITION_COLS, *source_key], how="left_anti")
-    new.write.mode("append").partitionBy(*PARTITION_COLS).parquet(path)
-    return None
+        seen = existing.select(*parts, *source_key)
+        new = new.join(seen, on=[*parts, *source_key], how="left_anti")
+    writer = new.write.mode("append")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(path)
 
 
 def landed_view(table: DataFrame, order) -> DataFrame:
