@@ -195,3 +195,36 @@ def custom_batch_handler(spark: SparkSession, tables: str, out: str | None = Non
     if summary is None:
         return spark.createDataFrame([], "batch_id bigint, topic string, messages bigint, accepted bigint, rejected bigint")
     return summary.select("batch_id", "topic", "messages", "accepted", "rejected")
+
+
+def stream_poll(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Saved feed responses replayed as a stream of whole polling sweeps."""
+    from sluice.sources import feed_source
+
+    run = Run(spark, out, "stream_poll")
+    feed_source.register(spark)
+    stream = spark.readStream.format("sluice_sweeps").option("path", table_path(tables, "feed_responses")).load()
+    rows = stream.select("response_id", "feed", "sweep", "requested_page")
+    q = (
+        rows.writeStream.format("parquet").option("path", run.path("polled"))
+        .option("checkpointLocation", run.path("checkpoint")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return spark.read.schema(rows.schema).parquet(run.path("polled"))
+
+
+def custom_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Page requests fetched through a fetch function (here: replaying saved bodies), then validated."""
+    from sluice.sources import feed_source
+
+    saved = read_table(spark, tables, "feed_responses")
+    requests = saved.select(
+        "response_id", "feed", "requested_page", "fetched_at",
+        F.col("http_status").alias("saved_status"), F.col("body").alias("saved_body"),
+    )
+    fetched = feed_source.fetch_pages(requests, feed_source.replay_saved)
+    dec = R.decode(fetched)
+    return dec.select(
+        "response_id", "feed", "requested_page", "http_status", "page", F.col("error").alias("reason"),
+        F.when(F.col("error").isNull(), F.coalesce(F.size("results"), F.size("rankings"))).alias("record_count"),
+    )
