@@ -60,3 +60,14 @@ def has_key(v: Column, key: str) -> Column:
 def bind(v: Column, fields) -> list[Column]:
     """Bind (name, type) fields of a JSON object by name; absent keys and JSON nulls give null."""
     return [field(v, f"$.{name}", t).alias(name) for name, t in fields]
+
+
+def evaluate_once(df):
+    """Return ``df`` unchanged, but as the output of a generator.
+
+    Filters on the result are then not pushed below it. Without this,
+    Catalyst pushes a filter such as ``error IS NULL`` through the projections
+    and inlines their expressions into the predicate, which would parse each
+    JSON payload once per reference instead of once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

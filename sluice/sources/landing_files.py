@@ -68,4 +68,4 @@ def decode(files: DataFrame) -> DataFrame:
     )
     bad = F.col("data").isNull() | F.col("page").isNull() | ~F.coalesce(F.col("type").isin(*FEEDS), F.lit(False))
     error = F.when(F.col("_v").isNull(), F.lit("not_json")).when(bad, F.lit("bad_envelope"))
-    return out.withColumn("content_error", error).drop("_v")
+    return J.evaluate_once(out.withColumn("content_error", error).drop("_v"))

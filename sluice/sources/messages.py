@@ -64,7 +64,7 @@ def decode(messages: DataFrame) -> DataFrame:
         )
     )
     ok = error.isNull()
-    return headed.select(
+    out = headed.select(
         "topic",
         "partition",
         "offset",
@@ -78,6 +78,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.when(ok, F.size("_data")).alias("record_count"),
         error.alias("error"),
     )
+    return J.evaluate_once(out)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -69,12 +69,12 @@ def decode(responses: DataFrame) -> DataFrame:
         .when(titles & F.col("body_page").isNull(), F.lit("no_page"))
     )
     page = F.when(ranking, F.col("requested_page")).otherwise(F.col("body_page"))
-    return with_parts.select(
+    return J.evaluate_once(with_parts.select(
         "response_id", "feed", "requested_page", "fetched_at", "http_status",
         utc_date(F.col("fetched_at")).alias("snapshot_date"),
         "is_object", "results", "rankings", "body_page",
         page.alias("page"), error.alias("error"), F.col("_v").alias("body_json"),
-    )
+    ))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
