@@ -60,6 +60,8 @@ JOBS = {
     "title_field_drift": insights.title_field_drift,
     "feed_volume_daily": insights.feed_volume_daily,
     "distinct_titles_approx": insights.distinct_titles_approx,
+    "index_load_changes": insights.index_load_changes,
+    "title_popularity_trend": insights.title_popularity_trend,
     # literal lists
     "literal_list_explode": literals.literal_list_explode,
     "literal_list_rejects": literals.literal_list_rejects,

@@ -78,3 +78,46 @@ def distinct_titles_approx(spark: SparkSession, tables: str, rsd: float = 0.02)
     rows = exploded(spark, tables, "films").where(F.col("type").isin(*TITLE_FEEDS))
     ids = rows.select("type", J.field(F.col("record"), "$.id", "bigint").alias("id"))
     return ids.groupBy("type").agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_ids"))
+
+
+def index_load_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What loading the latest films pages does to each title id of the index.
+
+    ``action`` is ``insert`` (a new id), ``refresh`` (a known id whose metrics
+    are replaced) or ``keep`` (a known id without incoming rows), with the
+    popularity and vote count before and after the load.
+    """
+    from sluice.plans.catalog import fold_titles, snapshot_titles, title_index_table
+
+    before = title_index_table(spark, tables).select("id", F.col("popularity").alias("old_popularity"), F.col("vote_count").alias("old_vote_count"), F.lit(True).alias("_t"))
+    incoming = fold_titles(records.kept(snapshot_titles(read_messages(spark, tables)))).select(
+        "id", F.col("popularity").alias("new_popularity"), F.col("vote_count").alias("new_vote_count"), F.lit(True).alias("_s")
+    )
+    j = before.join(incoming, "id", "full_outer")
+    in_t, in_s = F.coalesce("_t", F.lit(False)), F.coalesce("_s", F.lit(False))
+    action = F.when(~in_t, F.lit("insert")).when(in_s, F.lit("refresh")).otherwise(F.lit("keep"))
+    return j.select(
+        "id", action.alias("action"), "old_popularity",
+        F.when(in_s, F.col("new_popularity")).otherwise(F.col("old_popularity")).alias("new_popularity"),
+        "old_vote_count",
+        F.when(in_s, F.col("new_vote_count")).otherwise(F.col("old_vote_count")).alias("new_vote_count"),
+    )
+
+
+def title_popularity_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Day-over-day popularity change of each title, from its daily snapshots.
+
+    The window is partitioned by title and holds one row per day the title
+    was seen, so its size is bounded by the number of days, not by traffic.
+    """
+    from pyspark.sql import Window
+
+    daily = title_daily_snapshot(spark, tables).select("type", "id", "snapshot_date", "popularity")
+    w = Window.partitionBy("type", "id").orderBy("snapshot_date")
+    prev = F.lag("popularity").over(w)
+    prev_day = F.lag("snapshot_date").over(w)
+    return daily.select(
+        "type", "id", "snapshot_date", "popularity",
+        prev_day.alias("previous_date"), prev.alias("previous_popularity"),
+        (F.col("popularity") - prev).alias("change"),
+    )

@@ -37,7 +37,9 @@ def load(name: str) -> str:
     parts = "\n".join(_text(f"_{u}").strip() for u in head)
     if body[:4].upper() == "WITH":
         return f"WITH {parts}\n{body[4:].strip()}"
-    return f"WITH {parts.rstrip().rstrip(',')}\n{body}"
+    if body[:6].upper() == "SELECT":
+        return f"WITH {parts.rstrip().rstrip(',')}\n{body}"
+    return f"WITH {parts}\n{body}"
 
 
 def names() -> list[str]:
