@@ -51,7 +51,7 @@ def title_index_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def _quarantine_films(run: Run, messages: DataFrame, rows: DataFrame) -> None:
     films = messages.where(F.col("topic") == "films")
-    run.quarantine(M.rejected(M.decode(M.distinct_messages(films))), "messages")
+    run.quarantine(M.rejected(M.decode(films)), "messages")
     run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "records")
 
 

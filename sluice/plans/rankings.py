@@ -55,7 +55,7 @@ def ranking_current(spark: SparkSession, tables: str, out: str | None = None) ->
     run = Run(spark, out, "ranking_current")
     msgs = read_messages(spark, tables)
     rows = snapshot_rankings(msgs).persist()
-    run.quarantine(M.rejected(M.decode(M.distinct_messages(msgs.where(F.col("topic") == "sports")))), "messages")
+    run.quarantine(M.rejected(M.decode(msgs.where(F.col("topic") == "sports"))), "messages")
     run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "rows")
     result = run.write_and_read(apply_rankings(ranking_index_table(spark, tables), fold_rankings(records.kept(rows))), "ranking_index")
     rows.unpersist()
@@ -85,7 +85,7 @@ def ranking_growth(spark: SparkSession, tables: str) -> DataFrame:
         "topic", "partition", "offset", "pos",
         J.field(rec, "$.nameCode", "string").alias("nameCode"),
         (cur - prev).alias("growth_point"),
-    ).where(F.col("nameCode").isNotNull())
+    ).where(F.col("nameCode").isNotNull()).dropDuplicates(["topic", "partition", "offset", "pos"])
 
 
 def ranking_daily_snapshot(spark: SparkSession, tables: str) -> DataFrame:

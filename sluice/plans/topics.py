@@ -26,8 +26,8 @@ def read_messages(spark: SparkSession, tables: str, topic: str | None = None) ->
     return df.where(F.col("topic") == topic) if topic else df
 
 
-def accepted_envelopes(messages: DataFrame, distinct: bool = True) -> DataFrame:
-    """Accepted envelopes, one row per message when ``distinct``."""
+def accepted_envelopes(messages: DataFrame, distinct: bool = False) -> DataFrame:
+    """Accepted envelopes; with ``distinct`` copies of a message are dropped first."""
     if distinct:
         messages = M.distinct_messages(messages)
     return M.accepted(M.decode(messages))
@@ -46,20 +46,20 @@ def latest_envelopes(messages: DataFrame, types=None) -> DataFrame:
 
 def json_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Decode every message's bytes into envelope headers, with a reason for each failure."""
-    dec = M.decode(M.distinct_messages(read_messages(spark, tables)))
-    return dec.select("topic", "partition", "offset", "type", "page", "record_count", "error")
+    dec = M.decode(read_messages(spark, tables))
+    return dec.select("topic", "partition", "offset", "type", "page", "record_count", "error").dropDuplicates(M.MESSAGE_KEY)
 
 
 def message_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Messages that cannot be landed, with the first reason that applies."""
-    return M.rejected(M.decode(M.distinct_messages(read_messages(spark, tables))))
+    return M.rejected(M.decode(read_messages(spark, tables)))
 
 
 def landing_key(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted message's UTC arrival day and the landing file name it maps to."""
     env = accepted_envelopes(read_messages(spark, tables))
     name = F.format_string("%s_%s_%d.json", F.col("type"), iso_date(F.col("snapshot_date")), F.col("page"))
-    return env.select("topic", "partition", "offset", "snapshot_date", name.alias("file_name"))
+    return env.select("topic", "partition", "offset", "snapshot_date", name.alias("file_name")).dropDuplicates(M.MESSAGE_KEY)
 
 
 def latest_page(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,8 +79,7 @@ def landing_write(spark: SparkSession, tables: str, out: str | None = None) -> D
     """Append every accepted envelope to the landing table; a second write adds nothing."""
     run = Run(spark, out, "landing_write")
     msgs = read_messages(spark, tables)
-    dec = M.decode(M.distinct_messages(msgs))
-    run.quarantine(M.rejected(dec), "messages")
+    run.quarantine(M.rejected(M.decode(msgs)), "messages")
     land_messages(spark, msgs, run.path("landing"))
     return spark.read.parquet(run.path("landing")).select(*LANDED_COLUMNS)
 
@@ -89,7 +88,7 @@ def messages_to_landing(spark: SparkSession, tables: str, out: str | None = None
     """Land accepted envelopes, then read the latest copy per feed, day and page."""
     run = Run(spark, out, "messages_to_landing")
     msgs = read_messages(spark, tables)
-    run.quarantine(M.rejected(M.decode(M.distinct_messages(msgs))), "messages")
+    run.quarantine(M.rejected(M.decode(msgs)), "messages")
     land_messages(spark, msgs, run.path("landing"))
     table = spark.read.parquet(run.path("landing")).select(*LANDED_COLUMNS)
     return landing.landed_view(table, MESSAGE_ORDER).select(*LANDED_COLUMNS)
@@ -98,8 +97,15 @@ def messages_to_landing(spark: SparkSession, tables: str, out: str | None = None
 # --- record-level views --------------------------------------------------------------
 
 
+RECORD_KEY = ["topic", "partition", "offset", "pos"]
+
+
 def exploded(spark: SparkSession, tables: str, topic: str | None = None) -> DataFrame:
-    """Every accepted envelope (all copies) exploded to one row per record."""
+    """Every accepted envelope (all copies) exploded to one row per record.
+
+    Copies of one message give identical rows; jobs keyed by message drop them
+    after projecting their output (``RECORD_KEY``).
+    """
     env = accepted_envelopes(read_messages(spark, tables, topic))
     return explode_records(env.select("topic", "partition", "offset", "type", "page", "snapshot_date", "data"))
 
@@ -113,7 +119,7 @@ def envelope_explode(spark: SparkSession, tables: str) -> DataFrame:
         "topic", "partition", "offset", "pos", "type", "page",
         F.when(F.col("type").isin(*TITLE_FEEDS), J.field(F.col("record"), "$.id", "bigint")).alias("id"),
         F.when(F.col("type") == "sport_ranking", J.field(F.col("record"), "$.nameCode", "string")).alias("nameCode"),
-    )
+    ).dropDuplicates(RECORD_KEY)
 
 
 def film_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,12 +131,12 @@ def film_records(spark: SparkSession, tables: str) -> DataFrame:
 def catalog_union(spark: SparkSession, tables: str) -> DataFrame:
     """Series rows appended to film rows by name; title and name stay separate columns."""
     rows = film_records(spark, tables)
-    return rows.select("topic", "partition", "offset", "pos", "type", "id", "title", "name")
+    return rows.select("topic", "partition", "offset", "pos", "type", "id", "title", "name").dropDuplicates(RECORD_KEY)
 
 
 def default_empty_dates(spark: SparkSession, tables: str) -> DataFrame:
     rows = normalize.default_empty_dates(film_records(spark, tables))
-    return rows.select("topic", "partition", "offset", "pos", "release_date", "first_air_date")
+    return rows.select("topic", "partition", "offset", "pos", "release_date", "first_air_date").dropDuplicates(RECORD_KEY)
 
 
 def default_empty_strings(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,7 +144,7 @@ def default_empty_strings(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select(
         "topic", "partition", "offset", "pos", "title", "original_title", "name", "original_name",
         "overview", "original_language", "backdrop_path", "poster_path",
-    )
+    ).dropDuplicates(RECORD_KEY)
 
 
 def update_projection(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -160,6 +166,7 @@ def update_projection(spark: SparkSession, tables: str, out: str | None = None)
         J.field(rec, "$.vote_count", "bigint").alias("vote_count"),
         missing.alias("_missing"),
     )
+    checked = checked.dropDuplicates(RECORD_KEY)
     run.quarantine(
         checked.where("_missing").select("topic", "partition", "offset", "pos", F.lit("missing_field").alias("reason")),
         "records",

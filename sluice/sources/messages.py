@@ -22,7 +22,11 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); rows sharing that key are copies of one message."""
+    """One row per (topic, partition, offset); rows sharing that key are copies of one message.
+
+    Jobs prefer to drop copies after projecting their (smaller) output, which
+    shuffles less than dropping them from the raw messages.
+    """
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
@@ -86,6 +90,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """One row per rejected message (copies of a message collapse after the projection)."""
     return decoded.where(F.col("error").isNotNull()).select(
         "topic", "partition", "offset", F.col("error").alias("reason")
-    )
+    ).dropDuplicates(MESSAGE_KEY)

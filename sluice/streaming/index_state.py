@@ -122,7 +122,7 @@ def apply_batch(spark: SparkSession, spec: IndexSpec, state: str, start_index: D
     prev_dir = f"{state}/v{prev}" if prev is not None else None
     out_dir = f"{state}/v{batch_id}"
 
-    env = M.accepted(M.decode(M.distinct_messages(batch.where(F.col("topic") == spec.topic))))
+    env = M.accepted(M.decode(batch.where(F.col("topic") == spec.topic)))
     env = env.where(F.col("type").isin(*spec.types)).select(*WINNER_COLUMNS, "data")
     batch_winners = latest_copies(env, order=MESSAGE_ORDER)
 

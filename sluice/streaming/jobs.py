@@ -175,7 +175,7 @@ def batch_summary_handler(out_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        dec = M.decode(M.distinct_messages(batch))
+        dec = M.decode(batch).select("topic", "partition", "offset", "error").dropDuplicates(M.MESSAGE_KEY)
         summary = dec.groupBy("topic").agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("error").isNull()).alias("accepted"),

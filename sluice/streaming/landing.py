@@ -51,7 +51,7 @@ def message_batch_handler(landing_path: str, quarantine_path: str, stop_after: i
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        msgs = M.distinct_messages(batch).persist()
+        msgs = batch.persist()
         _append_rejects(spark, M.rejected(M.decode(msgs)), quarantine_path, M.MESSAGE_KEY)
         land_messages(spark, msgs, landing_path)
         msgs.unpersist()
