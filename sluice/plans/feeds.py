@@ -76,16 +76,29 @@ def feed_tv_pages(spark: SparkSession, tables: str, out: str | None = None) -> D
     return _pages_job(spark, tables, "tvseries", out)
 
 
+def wrap_pages(rows: DataFrame, feed: str) -> DataFrame:
+    """Typed rows of one feed (``response_id, page, pos`` and record fields) as envelopes.
+
+    ``data`` holds the records (as structs) in ``pos`` order; a response's
+    records form one bounded group, the page it came from.
+    """
+    fields = [c for c in rows.columns if c not in ("response_id", "page", "pos")]
+    flat = rows.select("response_id", "page", "pos", F.struct(*fields).alias("record"))
+    return wrap(flat, ["response_id"], "pos", "record", {"type": F.lit(feed), "page": F.col("page")})
+
+
 def envelope_wrap(spark: SparkSession, tables: str) -> DataFrame:
     """Flat film and series rows gathered back into one envelope per response."""
     responses = read_responses(spark, tables)
-    flat = []
+    out = None
     for feed in TITLE_FEEDS:
-        rows = records.kept(feed_pages(responses, feed))
-        flat.append(rows.select("response_id", "page", "pos", F.lit(feed).alias("feed"), F.to_json(F.struct(*[c for c in rows.columns if c not in ("response_id", "page", "pos", "feed")])).alias("record"), "id"))
-    rows = flat[0].unionByName(flat[1])
-    env = wrap(rows, ["response_id"], "pos", "id", {"type": F.col("feed"), "page": F.col("page")})
-    return env.select("response_id", "type", "page", F.col("data").alias("record_ids"), F.size("data").alias("record_count"))
+        env = wrap_pages(records.kept(feed_pages(responses, feed)), feed)
+        env = env.select(
+            "response_id", "type", "page",
+            F.transform("data", lambda r: r["id"]).alias("record_ids"), F.size("data").alias("record_count"),
+        )
+        out = env if out is None else out.unionByName(env)
+    return out
 
 
 def ranking_guard(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,6 +146,17 @@ def messages(responses: DataFrame) -> DataFrame:
     )
 
 
+def publish(messages_df: DataFrame, kafka_options: dict | None = None, path: str | None = None) -> None:
+    """Write (topic, key, value) messages to Kafka, or to a Parquet topic table at ``path``."""
+    out = messages_df.select("topic", "key", "value")
+    if kafka_options:
+        out.write.format("kafka").options(**kafka_options).save()
+    elif path:
+        messages_df.write.mode("append").partitionBy("topic").parquet(path)
+    else:
+        raise ValueError("give kafka_options or a path")
+
+
 def json_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Keys and envelopes of accepted responses as UTF-8 JSON bytes, nulls kept."""
     return messages(read_responses(spark, tables)).select("response_id", "key", "value")

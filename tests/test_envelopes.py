@@ -106,3 +106,13 @@ def test_wrap_then_explode_gives_back_the_rows(spark, out_dir):
     assert [(r["response_id"], r["type"], r["page"], r["record_ids"], r["record_count"]) for r in env] == [(1, "movie", 2, [5, 6, 5], 3)]
     flat = JOBS["feed_movie_pages"](spark, folder).orderBy("pos").select("id").collect()
     assert [r["id"] for r in flat] == env[0]["record_ids"]
+
+
+def test_wrap_then_explode_is_the_identity_on_records(spark, sf001):
+    from sluice.operators import records
+    from sluice.plans.feeds import feed_pages, read_responses, wrap_pages
+
+    rows = records.kept(feed_pages(read_responses(spark, sf001), "tvseries"))
+    env = wrap_pages(rows, "tvseries")
+    back = env.select("response_id", "page", F.posexplode("data").alias("pos", "r")).select("response_id", "page", "pos", "r.*")
+    assert sorted(back.collect()) == sorted(rows.select(*back.columns).collect())
