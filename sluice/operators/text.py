@@ -28,15 +28,27 @@ def remove_stopwords(df: DataFrame, col: str, words: DataFrame, limit: int = SW.
 
 
 def _remove_by_join(df: DataFrame, col: str, table: DataFrame) -> DataFrame:
+    """Stop-word removal for word lists too long to inline.
+
+    Tokens are joined with the word table and regrouped by row; each group is
+    one row's tokens, so no group grows with the data. The other columns ride
+    along, so the row id is assigned once and never joined back.
+    """
+    others = [c for c in df.columns if c != col]
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    tokens = keyed.select("_row", F.posexplode(T.split_on_spaces(F.col(col))).alias("_pos", "_tok"))
-    kept = tokens.join(table, F.lower(F.col("_tok")) == F.col("word"), "left_anti")
-    rejoined = kept.groupBy("_row").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))), lambda x: x["_tok"]), " ").alias("_kept")
+    tokens = keyed.select(
+        "_row", *others, F.col(col).isNull().alias("_null"),
+        F.posexplode_outer(T.split_on_spaces(F.col(col))).alias("_pos", "_tok"),
+    )
+    marked = tokens.join(table.withColumnRenamed("word", "_stop"), F.lower(F.col("_tok")) == F.col("_stop"), "left")
+    keep = F.when(F.col("_tok").isNotNull() & F.col("_stop").isNull(), F.struct("_pos", "_tok"))
+    grouped = marked.groupBy("_row").agg(
+        *[F.any_value(c).alias(c) for c in others],
+        F.any_value("_null").alias("_null"),
+        F.sort_array(F.collect_list(keep)).alias("_kept"),
     )
-    out = keyed.join(rejoined, "_row", "left")
-    cleaned = F.when(F.col(col).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_kept"), F.lit("")))
-    return out.withColumn(col, cleaned).drop("_row", "_kept")
+    text = F.when(F.col("_null"), F.lit(None).cast("string")).otherwise(F.array_join(F.transform("_kept", lambda x: x["_tok"]), " "))
+    return grouped.select(*others, text.alias(col)).select(*df.columns)
 
 
 def text_clean(df: DataFrame, words: DataFrame, text_col: str = "content", keep=("post_id", "sentiment"),
