@@ -42,11 +42,14 @@ def catalog_key_clashes(spark: SparkSession, tables: str) -> DataFrame:
 def title_field_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Titles whose descriptive fields change between snapshots (null counts as a value)."""
     rows = normalize.normalize_titles(records.kept(latest_title_records(read_messages(spark, tables))))
-    pairs = []
-    for feed, fields in DRIFT_FIELDS.items():
-        arr = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
-        pairs.append(rows.where(F.col("type") == feed).select("type", "id", F.inline(arr)))
-    long = pairs[0].unionByName(pairs[1])
+
+    def pairs(fields):
+        return F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+
+    per_type = F.when(F.col("type") == "movie", pairs(DRIFT_FIELDS["movie"])).when(
+        F.col("type") == "tvseries", pairs(DRIFT_FIELDS["tvseries"])
+    )
+    long = rows.select("type", "id", F.inline(per_type))
     # Distinct values first (reduced map-side), then a count per field: no group is held whole.
     distinct_values = long.distinct()
     counted = distinct_values.groupBy("type", "id", "field").agg(F.count(F.lit(1)).cast("int").alias("value_count"))
@@ -54,22 +57,23 @@ def title_field_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_volume_daily(spark: SparkSession, tables: str) -> DataFrame:
-    """Landed pages, records and distinct keys per feed and day."""
-    env = latest_envelopes(read_messages(spark, tables)).select("type", "snapshot_date", "page", "record_count", "data")
-    pages = env.groupBy("type", "snapshot_date").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("record_count").cast("bigint").alias("records")
-    )
+    """Landed pages, records and distinct keys per feed and day, in one aggregate.
+
+    Each kept envelope is exploded (an empty one keeps a single row with no
+    record), so pages, records and distinct keys come from one pass.
+    """
+    env = latest_envelopes(read_messages(spark, tables)).select("type", "snapshot_date", "data")
+    rows = env.select("type", "snapshot_date", F.posexplode_outer("data").alias("pos", "record"))
     rec = F.col("record")
-    keyed = explode_records(env.select("type", "snapshot_date", "data")).select(
-        "type", "snapshot_date",
+    key = (
         F.when(F.col("type").isin(*TITLE_FEEDS), J.field(rec, "$.id", "bigint").cast("string"))
-        .otherwise(J.field(rec, "$.nameCode", "string")).alias("k"),
-    )
-    keys = keyed.where(F.col("k").isNotNull()).groupBy("type", "snapshot_date").agg(
-        F.count_distinct("k").alias("distinct_keys")
+        .otherwise(J.field(rec, "$.nameCode", "string"))
     )
-    return pages.join(keys, ["type", "snapshot_date"], "left").select(
-        "type", "snapshot_date", "pages", "records", F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys")
+    keyed = rows.select("type", "snapshot_date", "pos", key.alias("k"))
+    return keyed.groupBy("type", "snapshot_date").agg(
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("pages"),
+        F.count("pos").alias("records"),
+        F.count_distinct("k").alias("distinct_keys"),
     )
 
 
