@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import json as J
 from sluice.operators import landing, normalize, records, upsert
-from sluice.operators.envelopes import latest_copies, topic_of, wrap
+from sluice.operators.envelopes import topic_of, wrap
 from sluice.plans.run import Run
 from sluice.schemas import MOVIE_FIELDS, TITLE_COLUMNS, TITLE_FEEDS, TITLE_METRICS, TV_FIELDS
 from sluice.sources import responses as R

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sluice.functions import json as J
 from sluice.operators import normalize, records
-from sluice.operators.envelopes import explode_records
 from sluice.plans.topics import exploded, latest_envelopes, latest_title_records, read_messages
 from sluice.schemas import TITLE_FEEDS
 

@@ -105,7 +105,10 @@ def test_labelled_text_case(spark, out_dir):
     folder = write_tables(spark, os.path.join(out_dir, "t"), posts=posts)
     got = {r["post_id"]: r for r in JOBS["text_featurize"](spark, folder).collect()}
     assert {i: r["sentiment_label"] for i, r in got.items()} == {1: 0.0, 2: 2.0, 3: 0.0, 4: 1.0}
-    nz = lambda v: {i: round(x, 6) for i, x in enumerate(v) if x}
+
+    def nz(v):
+        return {i: round(x, 6) for i, x in enumerate(v) if x}
+
     assert nz(got[1]["raw_features"]) == {3: 1.0, 8: 2.0}
     assert nz(got[1]["features"]) == {3: 0.223144, 8: 1.832581}
     assert nz(got[2]["features"]) == {3: 0.223144, 16: 0.916291}
