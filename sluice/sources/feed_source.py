@@ -8,6 +8,11 @@
   polling sweep: ``floor((fetched_at - origin) / sweep_hours)``. Every sweep
   is one input partition of one micro-batch, so a sweep is never split and a
   stop always finishes the current sweep.
+* ``sluice_poll`` polls live feeds as a stream: the offset is the number of
+  whole polling intervals since the epoch, and each micro-batch fetches every
+  page of every configured feed once (one input partition per page). Sweeps
+  missed while the query was behind are not fetched late: a feed cannot be
+  asked for an old snapshot.
 
 ``fetch_pages`` runs a user-supplied fetch function over a table of page
 requests with ``mapInPandas``.
@@ -176,9 +181,77 @@ class SweepSource(DataSource):
         return SweepStreamReader(self.options)
 
 
+class _PollPage(InputPartition):
+    def __init__(self, sweep: int, feed: dict, page: int):
+        self.sweep = sweep
+        self.feed = feed
+        self.page = page
+
+
+def _pages(spec: str) -> range:
+    first, _, last = str(spec).partition("-")
+    return range(int(first), int(last or first) + 1)
+
+
+class PollStreamReader(DataSourceStreamReader):
+    """Options: ``feeds`` (JSON list of {feed, url, pages, token_env}) and ``interval_seconds``."""
+
+    def __init__(self, options: dict):
+        import json
+
+        self.options = options
+        self.feeds = json.loads(options["feeds"])
+        self.interval = float(options.get("interval_seconds", 6 * 3600))
+
+    def _now_sweep(self) -> int:
+        import time
+
+        return int(time.time() // self.interval)
+
+    def initialOffset(self) -> dict:
+        return {"sweep": self._now_sweep() - 1}
+
+    def latestOffset(self) -> dict:
+        return {"sweep": self._now_sweep()}
+
+    def partitions(self, start: dict, end: dict):
+        sweep = int(end["sweep"])
+        if sweep <= int(start["sweep"]):
+            return []
+        return [_PollPage(sweep, f, p) for f in self.feeds for p in _pages(f.get("pages", "1"))]
+
+    def commit(self, end: dict) -> None:
+        return None
+
+    def read(self, partition: _PollPage) -> Iterator[tuple]:
+        f = partition.feed
+        headers = {"accept": "application/json"}
+        token_env = f.get("token_env")
+        if token_env and os.environ.get(token_env):
+            headers[f.get("token_header", "Authorization")] = f.get("token_prefix", "Bearer ") + os.environ[token_env]
+        status, body = fetch_url(f["url"].replace("{page}", str(partition.page)), headers)
+        now = dt.datetime.now(dt.timezone.utc)
+        yield (response_id(f["feed"], partition.page, now), f["feed"], partition.page, now, status, body, partition.sweep)
+
+
+class PollSource(DataSource):
+    """``spark.readStream.format("sluice_poll").option("feeds", json).option("interval_seconds", 21600)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sluice_poll"
+
+    def schema(self) -> str:
+        return SWEEP_SCHEMA
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return PollStreamReader(self.options)
+
+
 def register(spark) -> None:
     spark.dataSource.register(PagedFeedSource)
     spark.dataSource.register(SweepSource)
+    spark.dataSource.register(PollSource)
 
 
 def fetch_pages(requests: DataFrame, fetch: Callable[[dict], tuple[int, str]]) -> DataFrame:

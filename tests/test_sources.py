@@ -53,3 +53,26 @@ def test_paged_feed_source_reads_file_urls(spark, out_dir):
     df = spark.read.format("sluice_feed").option("url", url).option("pages", "1-2").option("feed", "movie").load()
     got = sorted((r["requested_page"], r["http_status"], json.loads(r["body"])["page"]) for r in df.collect())
     assert got == [(1, 200, 1), (2, 200, 2)]
+
+
+def test_live_poll_stream_fetches_whole_sweeps(spark, out_dir):
+    import time
+
+    for page in (1, 2, 3):
+        pathlib.Path(out_dir, f"p{page}.json").write_text(json.dumps({"page": page, "results": []}))
+    feeds = [{"feed": "movie", "url": pathlib.Path(out_dir).as_uri() + "/p{page}.json", "pages": "1-3"}]
+    feed_source.register(spark)
+    stream = spark.readStream.format("sluice_poll").option("feeds", json.dumps(feeds)).option("interval_seconds", "1").load()
+    sink = os.path.join(out_dir, "polled")
+    q = (stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", os.path.join(out_dir, "ck"))
+         .trigger(processingTime="1 second").start())
+    deadline = time.time() + 60
+    while time.time() < deadline and len([p for p in q.recentProgress if p["numInputRows"] > 0]) < 2:
+        time.sleep(0.5)
+    q.stop()
+    rows = spark.read.parquet(sink).collect()
+    per_sweep = {}
+    for r in rows:
+        per_sweep.setdefault(r["sweep"], []).append(r["requested_page"])
+    assert len(per_sweep) >= 2
+    assert all(sorted(pages) == [1, 2, 3] for pages in per_sweep.values())
