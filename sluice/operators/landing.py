@@ -48,10 +48,16 @@ def append(spark: SparkSession, rows: DataFrame, path: str, source_key, partitio
 
 
 def _write(df: DataFrame, path: str, parts) -> None:
-    writer = df.write.mode("append")
+    """Append, grouping rows by partition first so each partition gets few files.
+
+    The ``rebalance`` hint lets adaptive execution split a hot partition
+    (one busy day) across tasks and merge small ones, instead of every task
+    writing a file into every partition it happens to hold.
+    """
     if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(path)
+        df.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def landed_view(table: DataFrame, order) -> DataFrame:
