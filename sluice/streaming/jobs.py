@@ -225,6 +225,7 @@ def custom_feed(spark: SparkSession, tables: str) -> DataFrame:
     fetched = feed_source.fetch_pages(requests, feed_source.replay_saved)
     dec = R.decode(fetched)
     return dec.select(
-        "response_id", "feed", "requested_page", "http_status", "page", F.col("error").alias("reason"),
+        "response_id", "feed", "requested_page", "http_status",
+        F.when(F.col("error").isNull(), F.col("page")).alias("page"), F.col("error").alias("reason"),
         F.when(F.col("error").isNull(), F.coalesce(F.size("results"), F.size("rankings"))).alias("record_count"),
     )
