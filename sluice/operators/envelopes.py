@@ -60,3 +60,21 @@ def topic_of(feed: Column) -> Column:
     """The topic a feed is published to; null for an unknown feed name."""
     mapping = F.create_map(*[x for kv in FEED_TOPICS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     return F.try_element_at(mapping, feed)
+
+
+def latest_copies_or_rejects(decoded: DataFrame, order=MESSAGE_ORDER, keys=PAGE_KEY) -> DataFrame:
+    """The latest accepted copy per page key and, in the same aggregate, one row per rejected message.
+
+    A rejected message is grouped by its own (topic, partition, offset), so
+    copies of it collapse and it never competes with accepted copies. One
+    decoding pass then feeds both the quarantine (``error`` not null) and the
+    load (``error`` null).
+    """
+    reject_of = F.when(F.col("error").isNotNull(), F.struct("topic", "partition", "offset"))
+    tagged = decoded.withColumn("_reject_of", reject_of)
+    payload = [c for c in tagged.columns if c not in (*keys, "_reject_of")]
+    return (
+        tagged.groupBy(*keys, "_reject_of")
+        .agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_latest"))
+        .select(*keys, "_latest.*")
+    )

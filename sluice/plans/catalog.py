@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import export, normalize, records, upsert
-from sluice.operators.envelopes import explode_records
+from sluice.operators.envelopes import explode_records, latest_copies_or_rejects
 from sluice.operators.fold import fold
 from sluice.plans.run import Run
-from sluice.plans.topics import accepted_envelopes, latest_title_records, read_messages
+from sluice.plans.topics import accepted_envelopes, latest_title_records, read_messages, title_records_of
 from sluice.schemas import TITLE_COLUMNS, TITLE_FEEDS, TITLE_INDEX_NAME, TITLE_METRICS
 from sluice.sources import messages as M
 from sluice.sources.tables import read_table
@@ -45,14 +45,13 @@ def snapshot_titles(messages: DataFrame) -> DataFrame:
     return normalize.normalize_titles(latest_title_records(messages))
 
 
-def title_index_table(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "title_index").select(*TITLE_COLUMNS)
+def films_winners_and_rejects(messages: DataFrame) -> DataFrame:
+    """One decoding pass over the films topic: winning page copies and rejected messages."""
+    return latest_copies_or_rejects(M.decode(messages.where(F.col("topic") == "films")))
 
 
-def _quarantine_films(run: Run, messages: DataFrame, rows: DataFrame) -> None:
-    films = messages.where(F.col("topic") == "films")
-    run.quarantine(M.rejected(M.decode(films)), "messages")
-    run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "records")
+def title_index_table(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "title_index").select(*TITLE_COLUMNS)
 
 
 def key_fold(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,14 +62,16 @@ def key_fold(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_catalog(spark: SparkSession, tables: str, insert: str, label: str, out: str | None) -> DataFrame:
     run = Run(spark, out, label)
-    msgs = read_messages(spark, tables)
-    rows = snapshot_titles(msgs).persist()
-    _quarantine_films(run, msgs, rows)
+    both = films_winners_and_rejects(read_messages(spark, tables)).persist()
+    run.quarantine(M.rejected(both), "messages")
+    rows = normalize.normalize_titles(title_records_of(both.where(F.col("error").isNull()))).persist()
+    run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "records")
     new_index = upsert.upsert(
         title_index_table(spark, tables), fold_titles(records.kept(rows)), "id", TITLE_METRICS, TITLE_COLUMNS, insert
     )
     result = run.write_and_read(new_index, "title_index")
     rows.unpersist()
+    both.unpersist()
     return result
 
 

@@ -46,10 +46,11 @@ def topic_route(spark: SparkSession, tables: str) -> DataFrame:
     return read_responses(spark, tables).select("response_id", "feed", topic_of(F.col("feed")).alias("topic"))
 
 
-def feed_pages(responses: DataFrame, feed: str) -> DataFrame:
+def feed_pages(responses: DataFrame, feed: str, decoded: DataFrame | None = None) -> DataFrame:
     """Typed rows of one film or series feed, ``_reject`` flagging elements that cannot be keyed."""
     fields = MOVIE_FIELDS if feed == "movie" else TV_FIELDS
-    acc = R.accepted(R.decode(responses.where(F.col("feed") == feed)))
+    dec = decoded if decoded is not None else R.decode(responses.where(F.col("feed") == feed))
+    acc = R.accepted(dec).where(F.col("feed") == feed)
     rows = acc.select("response_id", F.col("page"), F.posexplode("results").alias("pos", "record"))
     rec = F.col("record")
     bound = rows.select("response_id", "page", "pos", *J.bind(rec, fields), J.is_object(rec).alias("_obj"))
@@ -60,10 +61,13 @@ def feed_pages(responses: DataFrame, feed: str) -> DataFrame:
 def _pages_job(spark: SparkSession, tables: str, feed: str, out: str | None) -> DataFrame:
     run = Run(spark, out, f"feed_{feed}_pages")
     responses = read_responses(spark, tables).where(F.col("feed") == feed)
-    run.quarantine(R.rejected(R.decode(responses)), "responses")
-    rows = feed_pages(responses, feed)
+    dec = R.decode(responses).persist()
+    run.quarantine(R.rejected(dec), "responses")
+    rows = feed_pages(responses, feed, dec)
     run.quarantine(records.rejects(rows, "response_id", "pos"), "records")
-    return records.kept(rows)
+    result = run.write_and_read(records.kept(rows), f"{feed}_rows")
+    dec.unpersist()
+    return result
 
 
 def feed_movie_pages(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -110,11 +114,13 @@ def ranking_guard(spark: SparkSession, tables: str) -> DataFrame:
 
 def _ranking_items(spark: SparkSession, tables: str, run: Run) -> DataFrame:
     responses = read_responses(spark, tables).where(F.col("feed") == "sport_ranking")
-    dec = R.decode(responses)
+    dec = R.decode(responses).persist()
     run.quarantine(R.rejected(dec), "responses")
     items = R.ranking_items(R.accepted(dec))
     run.quarantine(records.rejects(items, "response_id", "pos"), "items")
-    return records.kept(items)
+    result = run.write_and_read(records.kept(items), "ranking_rows")
+    dec.unpersist()
+    return result
 
 
 def ranking_flatten(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -129,18 +135,19 @@ def feed_ranking_snapshot(spark: SparkSession, tables: str, out: str | None = No
     return items.select("response_id", "page", "pos", "name", "nameCode", "current_ranking", "current_points", "previous_ranking", "previous_points", "growth_point")
 
 
-def accepted_envelopes(responses: DataFrame) -> DataFrame:
+def accepted_envelopes(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Accepted responses as envelopes: type, topic, snapshot_date, page, record_count, envelope text."""
-    acc = R.with_ranking_rows(R.accepted(R.decode(responses)))
+    dec = decoded if decoded is not None else R.decode(responses)
+    acc = R.with_ranking_rows(R.accepted(dec))
     return acc.select(
         "response_id", "fetched_at", "snapshot_date", F.col("feed").alias("type"), topic_of(F.col("feed")).alias("topic"),
         "page", R.record_count().alias("record_count"), R.envelope_text(acc).alias("envelope"),
     )
 
 
-def messages(responses: DataFrame) -> DataFrame:
+def messages(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """One keyed message per accepted response: topic, key and value bytes (Kafka's sink columns)."""
-    env = accepted_envelopes(responses)
+    env = accepted_envelopes(responses, decoded)
     return env.select(
         "response_id", "topic", F.encode(F.col("type"), "UTF-8").alias("key"), F.encode(F.col("envelope"), "UTF-8").alias("value"),
     )
@@ -176,24 +183,26 @@ def topic_publish(spark: SparkSession, tables: str, out: str | None = None) -> D
     """Publish one keyed JSON message per accepted response; shows each with its parsed header."""
     run = Run(spark, out, "topic_publish")
     responses = read_responses(spark, tables)
-    dec = R.decode(responses)
+    dec = R.decode(responses).persist()
     run.quarantine(R.rejected(dec), "responses")
     run.quarantine(records.rejects(R.ranking_items(R.accepted(dec)), "response_id", "pos"), "items")
-    written = run.write_and_read(messages(responses), "messages")
+    written = run.write_and_read(messages(responses, dec), "messages")
+    dec.unpersist()
     return published_view(written)
 
 
-def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str) -> None:
-    env = accepted_envelopes(responses)
+def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str, decoded: DataFrame | None = None) -> None:
+    env = accepted_envelopes(responses, decoded)
     landing.append(spark, env.select(*LANDED_COLUMNS, "envelope"), landing_path, ["response_id"])
 
 
 def _land(spark: SparkSession, tables: str, run: Run) -> DataFrame:
     responses = read_responses(spark, tables)
-    dec = R.decode(responses)
+    dec = R.decode(responses).persist()
     run.quarantine(R.rejected(dec), "responses")
     run.quarantine(records.rejects(R.ranking_items(R.accepted(dec)), "response_id", "pos"), "items")
-    land_responses(spark, responses, run.path("landing"))
+    land_responses(spark, responses, run.path("landing"), dec)
+    dec.unpersist()
     return landing.landed_view(spark.read.parquet(run.path("landing")), RESPONSE_ORDER)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import json as J
 from sluice.operators import export, normalize, records, upsert
-from sluice.operators.envelopes import explode_records
+from sluice.operators.envelopes import explode_records, latest_copies_or_rejects
 from sluice.operators.fold import fold
 from sluice.plans.run import Run
 from sluice.plans.topics import accepted_envelopes, latest_envelopes, read_messages
@@ -28,13 +28,18 @@ def checked_rankings(rows: DataFrame) -> DataFrame:
     return normalize.replace_empty(records.bind_rankings(rows), ["name"], DEFAULT_EMPTY_TEXT)
 
 
-def snapshot_rankings(messages: DataFrame) -> DataFrame:
-    """Checked ranking rows of the latest copy of every sports page."""
-    env = latest_envelopes(messages.where(F.col("topic") == "sports"), types=["sport_ranking"])
+def ranking_rows_of(winners: DataFrame) -> DataFrame:
+    """Checked ranking rows of winning page copies."""
+    env = winners.where(F.col("type") == "sport_ranking")
     rows = explode_records(env.select("type", "snapshot_date", "page", "topic", "partition", "offset", "data"))
     return checked_rankings(rows)
 
 
+def snapshot_rankings(messages: DataFrame) -> DataFrame:
+    """Checked ranking rows of the latest copy of every sports page."""
+    return ranking_rows_of(latest_envelopes(messages.where(F.col("topic") == "sports"), types=["sport_ranking"]))
+
+
 def fold_rankings(rows: DataFrame, order=RANKING_ORDER, keep_order: bool = False) -> DataFrame:
     """One row per nameCode: name from its first row, metrics from its last."""
     out = fold(rows, "nameCode", order, ["name"], RANKING_METRICS, keep_order=keep_order)
@@ -53,12 +58,14 @@ def apply_rankings(target: DataFrame, folded: DataFrame) -> DataFrame:
 def ranking_current(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The team ranking index after loading the latest copy of every sports page."""
     run = Run(spark, out, "ranking_current")
-    msgs = read_messages(spark, tables)
-    rows = snapshot_rankings(msgs).persist()
-    run.quarantine(M.rejected(M.decode(msgs.where(F.col("topic") == "sports"))), "messages")
+    sports = read_messages(spark, tables, "sports")
+    both = latest_copies_or_rejects(M.decode(sports)).persist()
+    run.quarantine(M.rejected(both), "messages")
+    rows = ranking_rows_of(both.where(F.col("error").isNull())).persist()
     run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "rows")
     result = run.write_and_read(apply_rankings(ranking_index_table(spark, tables), fold_rankings(records.kept(rows))), "ranking_index")
     rows.unpersist()
+    both.unpersist()
     return result
 
 

@@ -69,9 +69,10 @@ def latest_page(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def land_messages(spark: SparkSession, messages: DataFrame, landing_path: str) -> None:
+def land_messages(spark: SparkSession, messages: DataFrame, landing_path: str, decoded: DataFrame | None = None) -> None:
     """Append accepted envelopes (raw text kept) to the landing table at ``landing_path``."""
-    env = M.accepted(M.decode(messages)).select(*LANDED_COLUMNS, "envelope")
+    dec = decoded if decoded is not None else M.decode(messages)
+    env = M.accepted(dec).select(*LANDED_COLUMNS, "envelope")
     landing.append(spark, env, landing_path, M.MESSAGE_KEY)
 
 
@@ -79,8 +80,10 @@ def landing_write(spark: SparkSession, tables: str, out: str | None = None) -> D
     """Append every accepted envelope to the landing table; a second write adds nothing."""
     run = Run(spark, out, "landing_write")
     msgs = read_messages(spark, tables)
-    run.quarantine(M.rejected(M.decode(msgs)), "messages")
-    land_messages(spark, msgs, run.path("landing"))
+    dec = decoded_once(msgs)
+    run.quarantine(M.rejected(dec), "messages")
+    land_messages(spark, msgs, run.path("landing"), dec)
+    dec.unpersist()
     return spark.read.parquet(run.path("landing")).select(*LANDED_COLUMNS)
 
 
@@ -88,8 +91,10 @@ def messages_to_landing(spark: SparkSession, tables: str, out: str | None = None
     """Land accepted envelopes, then read the latest copy per feed, day and page."""
     run = Run(spark, out, "messages_to_landing")
     msgs = read_messages(spark, tables)
-    run.quarantine(M.rejected(M.decode(msgs)), "messages")
-    land_messages(spark, msgs, run.path("landing"))
+    dec = decoded_once(msgs)
+    run.quarantine(M.rejected(dec), "messages")
+    land_messages(spark, msgs, run.path("landing"), dec)
+    dec.unpersist()
     table = spark.read.parquet(run.path("landing")).select(*LANDED_COLUMNS)
     return landing.landed_view(table, MESSAGE_ORDER).select(*LANDED_COLUMNS)
 
@@ -174,14 +179,24 @@ def update_projection(spark: SparkSession, tables: str, out: str | None = None)
     return checked.where(~F.col("_missing")).drop("_missing")
 
 
+def title_records_of(winners: DataFrame) -> DataFrame:
+    """Typed, unnormalised title rows of winning page copies, ``_reject`` flagging unusable ones."""
+    env = winners.where(F.col("type").isin(*TITLE_FEEDS))
+    rows = explode_records(env.select("type", "snapshot_date", "page", "topic", "partition", "offset", "data"))
+    return records.bind_titles(rows)
+
+
 def latest_title_records(messages: DataFrame) -> DataFrame:
     """Typed, unnormalised title rows from the latest copy of every films page.
 
     Carries ``_reject`` for records without an id (or not an object).
     """
-    env = latest_envelopes(messages.where(F.col("topic") == "films"), types=TITLE_FEEDS)
-    rows = explode_records(env.select("type", "snapshot_date", "page", "topic", "partition", "offset", "data"))
-    return records.bind_titles(rows)
+    return title_records_of(latest_envelopes(messages.where(F.col("topic") == "films"), types=TITLE_FEEDS))
+
+
+def decoded_once(messages: DataFrame) -> DataFrame:
+    """Decoded messages kept (memory, then local disk) for the several outputs of one job."""
+    return M.decode(messages).persist()
 
 
 def landing_titles(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,10 +80,10 @@ def publish_batch_handler(messages_path: str, quarantine_path: str, stop_after:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        responses = batch.persist()
-        landing.append(spark, R.rejected(R.decode(responses)), quarantine_path, ["response_id"], partition_cols=())
-        landing.append(spark, feeds.messages(responses), messages_path, ["response_id"], partition_cols=("topic",))
-        responses.unpersist()
+        dec = R.decode(batch).persist()
+        landing.append(spark, R.rejected(dec), quarantine_path, ["response_id"], partition_cols=())
+        landing.append(spark, feeds.messages(batch, dec), messages_path, ["response_id"], partition_cols=("topic",))
+        dec.unpersist()
         budget.spend(batch_id)
 
     return handle

@@ -51,10 +51,10 @@ def message_batch_handler(landing_path: str, quarantine_path: str, stop_after: i
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        msgs = batch.persist()
-        _append_rejects(spark, M.rejected(M.decode(msgs)), quarantine_path, M.MESSAGE_KEY)
-        land_messages(spark, msgs, landing_path)
-        msgs.unpersist()
+        dec = M.decode(batch).persist()
+        _append_rejects(spark, M.rejected(dec), quarantine_path, M.MESSAGE_KEY)
+        land_messages(spark, batch, landing_path, dec)
+        dec.unpersist()
         budget.spend(batch_id)
 
     return handle
@@ -97,11 +97,10 @@ def response_batch_handler(landing_path: str, quarantine_path: str):
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        responses = batch.persist()
-        dec = R.decode(responses)
+        dec = R.decode(batch).persist()
         _append_rejects(spark, R.rejected(dec), quarantine_path, ["response_id"])
-        feeds.land_responses(spark, responses, landing_path)
-        responses.unpersist()
+        feeds.land_responses(spark, batch, landing_path, dec)
+        dec.unpersist()
 
     return handle
 
