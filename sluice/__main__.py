@@ -1,7 +1,8 @@
 """Run one job: ``python -m sluice <job> <tables_dir> [--out DIR] [--show N]``.
 
 The result is written as Parquet to ``--out`` (default: a fresh folder under
-``spark.checkpoint.dir``) and its first rows are printed.
+``spark.checkpoint.dir``; an existing folder is never replaced) and its first
+rows are printed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def main(argv=None) -> None:
     spark = build(master=args.master)
     df = JOBS[args.job](spark, args.tables)
     out = args.out or run_folder(spark, label=f"{args.job}-result")
-    df.write.mode("overwrite").parquet(out)
+    df.write.mode("errorifexists").parquet(out)
     spark.read.parquet(out).show(args.show, truncate=80)
     print(f"wrote {out}")
 

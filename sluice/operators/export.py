@@ -35,4 +35,4 @@ def bulk_lines(requests: DataFrame) -> DataFrame:
 
 
 def write_bulk(requests: DataFrame, path: str) -> None:
-    bulk_lines(requests).write.mode("overwrite").text(path)
+    bulk_lines(requests).write.mode("errorifexists").text(path)

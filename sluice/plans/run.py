@@ -18,7 +18,7 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by=None, mode: str = "overwrite") -> str:
+    def write(self, df: DataFrame, name: str, partition_by=None, mode: str = "errorifexists") -> str:
         path = self.path(name)
         w = df.write.mode(mode)
         if partition_by:

@@ -30,5 +30,5 @@ def read_labelled_csv(spark: SparkSession, path: str, schema: str = POSTS_SCHEMA
     return spark.read.options(**{**_READ, **options}).schema(schema).csv(path)
 
 
-def write_labelled_csv(df: DataFrame, path: str, **options) -> None:
-    df.write.mode("overwrite").options(**{**_COMMON, **options}).csv(path)
+def write_labelled_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> None:
+    df.write.mode(mode).options(**{**_COMMON, **options}).csv(path)

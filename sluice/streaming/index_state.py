@@ -13,12 +13,15 @@ records must then leave no trace. So the state keeps, per committed batch:
 
 A batch only refolds the keys that occur in pages whose winner changed, by
 distributed aggregates over their page rows. Each batch writes a new state
-version and then appends its id to ``commits``; a batch already committed is
-skipped when Spark replays it after a restart.
+version into a fresh folder and then appends its id and folder to
+``commits``; a batch already committed is skipped when Spark replays it after
+a restart, and an attempt that failed before its commit is simply ignored.
+Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -75,12 +78,13 @@ def committed_batches(spark: SparkSession, state: str) -> DataFrame | None:
     return read_if_exists(spark, f"{state}/commits")
 
 
-def latest_version(spark: SparkSession, state: str) -> int | None:
+def latest_commit(spark: SparkSession, state: str) -> tuple[int, str] | None:
+    """(batch id, version folder) of the last committed batch, or None."""
     commits = committed_batches(spark, state)
     if commits is None:
         return None
-    row = commits.agg(F.max("batch_id").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    row = commits.agg(F.max_by("version", "batch_id").alias("version"), F.max("batch_id").alias("batch_id")).first()
+    return None if row is None or row["batch_id"] is None else (int(row["batch_id"]), row["version"])
 
 
 def _is_committed(spark: SparkSession, state: str, batch_id: int) -> bool:
@@ -118,9 +122,9 @@ def apply_batch(spark: SparkSession, spec: IndexSpec, state: str, start_index: D
     """Fold one micro-batch of messages into the state under ``state``."""
     if _is_committed(spark, state, batch_id):
         return
-    prev = latest_version(spark, state)
-    prev_dir = f"{state}/v{prev}" if prev is not None else None
-    out_dir = f"{state}/v{batch_id}"
+    prev = latest_commit(spark, state)
+    prev_dir = prev[1] if prev is not None else None
+    out_dir = f"{state}/v{batch_id}-{uuid.uuid4().hex[:12]}"
 
     env = M.accepted(M.decode(batch.where(F.col("topic") == spec.topic)))
     env = env.where(F.col("type").isin(*spec.types)).select(*WINNER_COLUMNS, "data")
@@ -153,7 +157,7 @@ def apply_batch(spark: SparkSession, spec: IndexSpec, state: str, start_index: D
         affected = removed.unionByName(new_rows.select(spec.key)).distinct()
 
     def spark_write(df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
 
     spark_write(winners, "winners")
     spark_write(all_rows, "page_rows")
@@ -173,8 +177,8 @@ def apply_batch(spark: SparkSession, spec: IndexSpec, state: str, start_index: D
 
 def current_index(spark: SparkSession, state: str, start_index: DataFrame) -> DataFrame:
     """The index after the last committed batch (the start index before any)."""
-    v = latest_version(spark, state)
-    return start_index if v is None else spark.read.parquet(f"{state}/v{v}/index")
+    last = latest_commit(spark, state)
+    return start_index if last is None else spark.read.parquet(f"{last[1]}/index")
 
 
 def index_batch_handler(spec: IndexSpec, state: str, start_index_path: str, stop_after: int | None = None):

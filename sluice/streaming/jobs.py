@@ -181,7 +181,7 @@ def batch_summary_handler(out_path: str):
             F.count_if(F.col("error").isNull()).alias("accepted"),
             F.count_if(F.col("error").isNotNull()).alias("rejected"),
         ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        summary.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        landing.append(batch.sparkSession, summary, out_path, ["batch_id", "topic"], partition_cols=())
 
     return handle
 
