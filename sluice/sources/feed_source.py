@@ -60,9 +60,14 @@ def fetch_url(url: str, headers: dict, timeout: float = 30.0) -> tuple[int, str]
         return int(e.code), e.read().decode("utf-8", errors="replace")
 
 
+def _pages(spec: str) -> range:
+    first, _, last = str(spec).partition("-")
+    return range(int(first), int(last or first) + 1)
+
+
 class _Page(InputPartition):
-    def __init__(self, page: int):
-        self.page = page
+    def __init__(self, pages: list[int]):
+        self.pages = pages
 
 
 class PagedFeedReader(DataSourceReader):
@@ -70,8 +75,10 @@ class PagedFeedReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        first, _, last = str(self.options.get("pages", "1-5")).partition("-")
-        return [_Page(p) for p in range(int(first), int(last or first) + 1)]
+        """One partition per page, or at most ``max_partitions`` to cap concurrent requests."""
+        pages = list(_pages(self.options.get("pages", "1-5")))
+        n = min(len(pages), int(self.options.get("max_partitions", len(pages)) or len(pages)))
+        return [_Page(pages[i::n]) for i in range(n)]
 
     def read(self, partition: _Page) -> Iterator[tuple]:
         o = self.options
@@ -79,11 +86,11 @@ class PagedFeedReader(DataSourceReader):
         token_env = o.get("token_env")
         if token_env and os.environ.get(token_env):
             headers[o.get("token_header", "Authorization")] = o.get("token_prefix", "Bearer ") + os.environ[token_env]
-        url = o["url"].replace("{page}", str(partition.page))
-        status, body = fetch_url(url, headers, float(o.get("timeout", 30)))
-        now = dt.datetime.now(dt.timezone.utc)
         feed = o.get("feed", "")
-        yield (response_id(feed, partition.page, now), feed, partition.page, now, status, body)
+        for page in partition.pages:
+            status, body = fetch_url(o["url"].replace("{page}", str(page)), headers, float(o.get("timeout", 30)))
+            now = dt.datetime.now(dt.timezone.utc)
+            yield (response_id(feed, page, now), feed, page, now, status, body)
 
 
 class PagedFeedSource(DataSource):
@@ -188,11 +195,6 @@ class _PollPage(InputPartition):
         self.page = page
 
 
-def _pages(spec: str) -> range:
-    first, _, last = str(spec).partition("-")
-    return range(int(first), int(last or first) + 1)
-
-
 class PollStreamReader(DataSourceStreamReader):
     """Options: ``feeds`` (JSON list of {feed, url, pages, token_env}) and ``interval_seconds``."""
 
@@ -254,19 +256,23 @@ def register(spark) -> None:
     spark.dataSource.register(PollSource)
 
 
-def fetch_pages(requests: DataFrame, fetch: Callable[[dict], tuple[int, str]]) -> DataFrame:
+def fetch_pages(requests: DataFrame, fetch: Callable[[dict], tuple[int, str]], concurrency: int = 4) -> DataFrame:
     """Fetch every request row with ``fetch(row) -> (http_status, body)`` on the executors.
 
     ``requests`` needs ``feed`` and ``requested_page`` (plus whatever ``fetch``
     reads); the output has the saved-response shape, ``response_id`` taken
-    from the request when present.
+    from the request when present. Each task runs up to ``concurrency``
+    fetches at a time, as fetching waits on the network, not the CPU.
     """
+    from concurrent.futures import ThreadPoolExecutor
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pool = ThreadPoolExecutor(max_workers=max(1, concurrency))
         for pdf in batches:
+            rows = pdf.to_dict("records")
+            results = list(pool.map(fetch, rows))
             out = []
-            for row in pdf.to_dict("records"):
-                status, body = fetch(row)
+            for row, (status, body) in zip(rows, results):
                 now = pd.Timestamp.now(tz="UTC")
                 rid = row.get("response_id")
                 if rid is None or pd.isna(rid):
@@ -274,6 +280,7 @@ def fetch_pages(requests: DataFrame, fetch: Callable[[dict], tuple[int, str]]) -
                 fetched = row.get("fetched_at", now)
                 out.append((int(rid), row["feed"], int(row["requested_page"]), fetched if fetched is not None else now, status, body))
             yield pd.DataFrame(out, columns=["response_id", "feed", "requested_page", "fetched_at", "http_status", "body"])
+        pool.shutdown()
 
     return requests.mapInPandas(run, RESPONSE_SCHEMA)
 

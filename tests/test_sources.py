@@ -53,6 +53,8 @@ def test_paged_feed_source_reads_file_urls(spark, out_dir):
     df = spark.read.format("sluice_feed").option("url", url).option("pages", "1-2").option("feed", "movie").load()
     got = sorted((r["requested_page"], r["http_status"], json.loads(r["body"])["page"]) for r in df.collect())
     assert got == [(1, 200, 1), (2, 200, 2)]
+    capped = spark.read.format("sluice_feed").option("url", url).option("pages", "1-2").option("max_partitions", "1").load()
+    assert capped.rdd.getNumPartitions() == 1 and capped.count() == 2
 
 
 def test_live_poll_stream_fetches_whole_sweeps(spark, out_dir):
