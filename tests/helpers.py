@@ -1,4 +1,4 @@
-"""Building small input tables for tests."""
+"""Building small input tables for tests; every record they produce is made up."""
 
 from __future__ import annotations
 

@@ -47,6 +47,7 @@ def test_empty_data_gives_no_rows_and_no_rejection(spark, out_dir):
 
 
 def test_bad_messages_are_rejected_with_a_reason(spark, out_dir):
+    # deliberately broken messages, made up for this test
     rows = [
         message(0, ts(1), json.dumps({"data": None, "type": "movie", "page": None}).encode()),
         message(1, ts(1), envelope([title(1)])[:-7]),

@@ -1,4 +1,7 @@
-"""Literal-notation list lines: parsed without evaluation."""
+"""Literal-notation list lines: parsed without evaluation.
+
+All lines below, including the hostile and broken ones, are made up for these tests.
+"""
 
 from __future__ import annotations
 

@@ -24,6 +24,7 @@ def item(code, rank, points=None, prev_points=None, prev_rank=None, name="Team")
 
 
 def test_ranking_items_flatten_with_growth(spark, out_dir):
+    # teams, points and malformed bodies made up for this test
     body = json.dumps({"rankings": [
         item("AAA", 1, 1500.5, 1490.25, 1),
         item("BBB", 2, 1400.0, 1410.5, 3),
