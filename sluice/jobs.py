@@ -62,6 +62,7 @@ JOBS = {
     "distinct_titles_approx": insights.distinct_titles_approx,
     "index_load_changes": insights.index_load_changes,
     "title_popularity_trend": insights.title_popularity_trend,
+    "page_copy_drift": insights.page_copy_drift,
     # literal lists
     "literal_list_explode": literals.literal_list_explode,
     "literal_list_rejects": literals.literal_list_rejects,

@@ -124,3 +124,39 @@ def title_popularity_trend(spark: SparkSession, tables: str) -> DataFrame:
         prev_day.alias("previous_date"), prev.alias("previous_popularity"),
         (F.col("popularity") - prev).alias("change"),
     )
+
+
+def page_copy_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How much a page changes between its first and last copy of a day.
+
+    One row per (type, snapshot_date, page) with accepted copies: ``copies``,
+    and the distinct keys (title id or team code) that the last copy adds
+    (``keys_added``) or no longer holds (``keys_dropped``) against the first
+    copy, by send order (timestamp, offset, partition). One aggregate per page,
+    computed partially before the shuffle.
+    """
+    from sluice.sources import messages as M
+
+    env = M.accepted(M.decode(read_messages(spark, tables)))
+    keyed = env.select(
+        "type", "snapshot_date", "page", "message_ts", "topic", "offset", "partition",
+        F.array_distinct(F.filter(F.transform("data", lambda r: key_of(r, F.col("type"))), lambda k: k.isNotNull())).alias("keys"),
+    ).dropDuplicates(M.MESSAGE_KEY)
+    order = F.struct("message_ts", "offset", "partition")
+    per_page = keyed.groupBy("type", "snapshot_date", "page").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by("keys", order).alias("_first"),
+        F.max_by("keys", order).alias("_last"),
+    )
+    return per_page.select(
+        "type", "snapshot_date", "page", "copies",
+        F.size(F.array_except("_last", "_first")).alias("keys_added"),
+        F.size(F.array_except("_first", "_last")).alias("keys_dropped"),
+    )
+
+
+def key_of(record, feed_type):
+    """The key of a record: its title id (as text) or its team code."""
+    return F.when(feed_type.isin(*TITLE_FEEDS), J.field(record, "$.id", "bigint").cast("string")).otherwise(
+        J.field(record, "$.nameCode", "string")
+    )
