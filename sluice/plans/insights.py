@@ -76,8 +76,13 @@ def feed_volume_daily(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def distinct_titles_approx(spark: SparkSession, tables: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct title ids per feed over all films messages (HyperLogLog++)."""
+def distinct_titles_approx(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct title ids per feed over all films messages (HyperLogLog++).
+
+    ``rsd`` 0.01 keeps 16,384 registers per feed (about 12 KB) and puts a 5%
+    error five standard errors away; at 0.02 small counts can already miss
+    by two when a few ids share a register.
+    """
     rows = exploded(spark, tables, "films").where(F.col("type").isin(*TITLE_FEEDS))
     ids = rows.select("type", J.field(F.col("record"), "$.id", "bigint").alias("id"))
     return ids.groupBy("type").agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_ids"))
