@@ -18,6 +18,10 @@ from sluice.sources import responses as R
 from sluice.sources.tables import read_table
 
 RESPONSE_ORDER = ["fetched_at", "response_id"]
+FLAT_RANKING_COLUMNS = [
+    "response_id", "page", "pos", "name", "nameCode",
+    "current_ranking", "current_points", "previous_ranking", "previous_points",
+]
 LANDED_COLUMNS = ["type", "topic", "snapshot_date", "page", "response_id", "fetched_at", "record_count"]
 
 
@@ -126,13 +130,13 @@ def _ranking_items(spark: SparkSession, tables: str, run: Run) -> DataFrame:
 def ranking_flatten(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Nested ranking items of saved responses flattened to one row per team."""
     items = _ranking_items(spark, tables, Run(spark, out, "ranking_flatten"))
-    return items.select("response_id", "page", "pos", "name", "nameCode", "current_ranking", "current_points", "previous_ranking", "previous_points")
+    return items.select(*FLAT_RANKING_COLUMNS)
 
 
 def feed_ranking_snapshot(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Saved ranking responses as flat team rows with point growth."""
     items = _ranking_items(spark, tables, Run(spark, out, "feed_ranking_snapshot"))
-    return items.select("response_id", "page", "pos", "name", "nameCode", "current_ranking", "current_points", "previous_ranking", "previous_points", "growth_point")
+    return items.select(*FLAT_RANKING_COLUMNS, "growth_point")
 
 
 def accepted_envelopes(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
@@ -233,5 +237,8 @@ def feeds_to_indexes(spark: SparkSession, tables: str, out: str | None = None) -
 
     teams = rankings.checked_rankings(recs.where(F.col("type") == "sport_ranking"))
     run.quarantine(records.rejects(teams, "type", "snapshot_date", "page", "pos"), "ranking_rows")
-    run.write(rankings.apply_rankings(rankings.ranking_index_table(spark, tables), rankings.fold_rankings(records.kept(teams))), "ranking_index")
+    new_rankings = rankings.apply_rankings(
+        rankings.ranking_index_table(spark, tables), rankings.fold_rankings(records.kept(teams))
+    )
+    run.write(new_rankings, "ranking_index")
     return run.write_and_read(title_index, "title_index")

@@ -26,7 +26,9 @@ def landing_scan(spark: SparkSession, tables: str, out: str | None = None) -> Da
     dec = LF.decode(read_files(spark, tables))
     run.quarantine(dec.where(F.col("content_error").isNotNull()).select("path", F.col("content_error").alias("reason")), "files")
     ok = dec.where(F.col("content_error").isNull())
-    return ok.select("path", "type", "page", LF.date_in_name(F.col("name")).alias("snapshot_date"), F.size("data").alias("record_count"))
+    return ok.select(
+        "path", "type", "page", LF.date_in_name(F.col("name")).alias("snapshot_date"), F.size("data").alias("record_count")
+    )
 
 
 def landing_select(spark: SparkSession, tables: str, feed: str = "movie") -> DataFrame:

@@ -97,7 +97,9 @@ def index_load_changes(spark: SparkSession, tables: str) -> DataFrame:
     """
     from sluice.plans.catalog import fold_titles, snapshot_titles, title_index_table
 
-    before = title_index_table(spark, tables).select("id", F.col("popularity").alias("old_popularity"), F.col("vote_count").alias("old_vote_count"), F.lit(True).alias("_t"))
+    before = title_index_table(spark, tables).select(
+        "id", F.col("popularity").alias("old_popularity"), F.col("vote_count").alias("old_vote_count"), F.lit(True).alias("_t")
+    )
     incoming = fold_titles(records.kept(snapshot_titles(read_messages(spark, tables)))).select(
         "id", F.col("popularity").alias("new_popularity"), F.col("vote_count").alias("new_vote_count"), F.lit(True).alias("_s")
     )

@@ -49,7 +49,9 @@ def lowercase(spark: SparkSession, tables: str) -> DataFrame:
 def null_to_empty(spark: SparkSession, tables: str) -> DataFrame:
     """Null text and labels as empty strings."""
     posts = read_posts(spark, tables)
-    return posts.select("post_id", T.null_to_empty(F.col("content")).alias("content"), T.null_to_empty(F.col("sentiment")).alias("sentiment"))
+    return posts.select(
+        "post_id", T.null_to_empty(F.col("content")).alias("content"), T.null_to_empty(F.col("sentiment")).alias("sentiment")
+    )
 
 
 def stopword_scan(spark: SparkSession, tables: str) -> DataFrame:

@@ -171,7 +171,10 @@ class SweepStreamReader(DataSourceStreamReader):
         cond = (ds.field("fetched_at") >= pa.scalar(lo, ts_type)) & (ds.field("fetched_at") < pa.scalar(hi, ts_type))
         table = data.to_table(filter=cond, columns=["response_id", "feed", "requested_page", "fetched_at", "http_status", "body"])
         for row in table.to_pylist():
-            yield (row["response_id"], row["feed"], row["requested_page"], row["fetched_at"], row["http_status"], row["body"], partition.sweep)
+            yield (
+                row["response_id"], row["feed"], row["requested_page"], row["fetched_at"],
+                row["http_status"], row["body"], partition.sweep,
+            )
 
 
 class SweepSource(DataSource):

@@ -116,8 +116,11 @@ def envelope_text(acc: DataFrame) -> Column:
     Film and series data is the response's results unchanged; ranking data is
     the flat team rows. Expects ``with_ranking_rows`` to have run.
     """
-    titles = F.to_json(F.struct(F.col("results").alias("data"), F.col("feed").alias("type"), F.col("page").alias("page")), _KEEP_NULLS)
-    ranks = F.to_json(F.struct(F.col("ranking_rows").alias("data"), F.col("feed").alias("type"), F.col("page").alias("page")), _KEEP_NULLS)
+    def envelope(data_col: str) -> Column:
+        header = F.struct(F.col(data_col).alias("data"), F.col("feed").alias("type"), F.col("page").alias("page"))
+        return F.to_json(header, _KEEP_NULLS)
+
+    titles, ranks = envelope("results"), envelope("ranking_rows")
     return F.when(F.col("feed") == "sport_ranking", ranks).otherwise(titles)
 
 

@@ -168,7 +168,8 @@ def apply_batch(spark: SparkSession, spec: IndexSpec, state: str, start_index: D
     else:
         folded = refold
     spark_write(folded, "folded")
-    index = upsert.upsert(start_index.select(*spec.columns), spark.read.parquet(f"{out_dir}/folded"), spec.key, spec.metrics, spec.columns, "full")
+    folded_now = spark.read.parquet(f"{out_dir}/folded")
+    index = upsert.upsert(start_index.select(*spec.columns), folded_now, spec.key, spec.metrics, spec.columns, "full")
     spark_write(index, "index")
     spark.createDataFrame([(batch_id, out_dir)], "batch_id bigint, version string").write.mode("append").parquet(f"{state}/commits")
     changed.unpersist()
