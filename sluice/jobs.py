@@ -63,6 +63,8 @@ JOBS = {
     "index_load_changes": insights.index_load_changes,
     "title_popularity_trend": insights.title_popularity_trend,
     "page_copy_drift": insights.page_copy_drift,
+    "ranking_movers": insights.ranking_movers,
+    "index_orphans": insights.index_orphans,
     # literal lists
     "literal_list_explode": literals.literal_list_explode,
     "literal_list_rejects": literals.literal_list_rejects,

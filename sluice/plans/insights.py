@@ -167,3 +167,56 @@ def key_of(record, feed_type):
     return F.when(feed_type.isin(*TITLE_FEEDS), J.field(record, "$.id", "bigint").cast("string")).otherwise(
         J.field(record, "$.nameCode", "string")
     )
+
+
+def ranking_movers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each team's ranking change against the previous day it was ranked.
+
+    ``rank_change`` is previous minus current ranking (positive: moved up) and
+    ``points_change`` current minus previous points; a team's first day has no
+    row. The window holds one row per team and day.
+    """
+    from pyspark.sql import Window
+
+    from sluice.plans.rankings import ranking_daily_snapshot
+
+    daily = ranking_daily_snapshot(spark, tables).select("nameCode", "snapshot_date", "current_ranking", "current_points")
+    w = Window.partitionBy("nameCode").orderBy("snapshot_date")
+    with_prev = daily.select(
+        "*",
+        F.lag("snapshot_date").over(w).alias("previous_date"),
+        F.lag("current_ranking").over(w).alias("previous_ranking"),
+        F.lag("current_points").over(w).alias("previous_points"),
+    )
+    return with_prev.where(F.col("previous_date").isNotNull()).select(
+        "nameCode", "snapshot_date", "current_ranking", "previous_date", "previous_ranking",
+        (F.col("previous_ranking") - F.col("current_ranking")).alias("rank_change"),
+        (F.col("current_points") - F.col("previous_points")).alias("points_change"),
+    )
+
+
+def index_orphans(spark: SparkSession, tables: str, days: int = 7) -> DataFrame:
+    """Index documents whose key has not been in any latest page copy for ``days`` days.
+
+    The cut-off is counted back from the newest snapshot day in the topics.
+    ``last_seen`` is the key's newest snapshot day, null when never seen.
+    """
+    from sluice.plans.catalog import title_index_table
+    from sluice.plans.rankings import ranking_index_table, snapshot_rankings
+
+    msgs = read_messages(spark, tables)
+    titles = records.kept(latest_title_records(msgs)).groupBy(F.col("id").cast("string").alias("key")).agg(
+        F.max("snapshot_date").alias("last_seen")
+    )
+    teams = records.kept(snapshot_rankings(msgs)).groupBy(F.col("nameCode").alias("key")).agg(
+        F.max("snapshot_date").alias("last_seen")
+    )
+    newest = latest_envelopes(msgs).agg(F.max("snapshot_date").alias("d")).first()["d"]
+    if newest is None:
+        cutoff = F.lit(None).cast("date")
+    else:
+        cutoff = F.date_sub(F.lit(newest), days)
+    title_keys = title_index_table(spark, tables).select(F.lit("tmdb-index").alias("index"), F.col("id").cast("string").alias("key"))
+    team_keys = ranking_index_table(spark, tables).select(F.lit("sport-ranking").alias("index"), F.col("nameCode").alias("key"))
+    seen = title_keys.join(titles, "key", "left").unionByName(team_keys.join(teams, "key", "left"))
+    return seen.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).select("index", "key", "last_seen")
