@@ -202,16 +202,17 @@ def index_orphans(spark: SparkSession, tables: str, days: int = 7) -> DataFrame:
     ``last_seen`` is the key's newest snapshot day, null when never seen.
     """
     from sluice.plans.catalog import title_index_table
-    from sluice.plans.rankings import ranking_index_table, snapshot_rankings
-
-    msgs = read_messages(spark, tables)
-    titles = records.kept(latest_title_records(msgs)).groupBy(F.col("id").cast("string").alias("key")).agg(
-        F.max("snapshot_date").alias("last_seen")
-    )
-    teams = records.kept(snapshot_rankings(msgs)).groupBy(F.col("nameCode").alias("key")).agg(
-        F.max("snapshot_date").alias("last_seen")
-    )
-    newest = latest_envelopes(msgs).agg(F.max("snapshot_date").alias("d")).first()["d"]
+    from sluice.plans.rankings import ranking_index_table, ranking_rows_of
+    from sluice.plans.topics import title_records_of
+
+    winners = latest_envelopes(read_messages(spark, tables)).persist()
+    titles = records.kept(title_records_of(winners.where(F.col("topic") == "films"))).groupBy(
+        F.col("id").cast("string").alias("key")
+    ).agg(F.max("snapshot_date").alias("last_seen"))
+    teams = records.kept(ranking_rows_of(winners.where(F.col("topic") == "sports"))).groupBy(
+        F.col("nameCode").alias("key")
+    ).agg(F.max("snapshot_date").alias("last_seen"))
+    newest = winners.agg(F.max("snapshot_date").alias("d")).first()["d"]
     if newest is None:
         cutoff = F.lit(None).cast("date")
     else:
