@@ -78,3 +78,25 @@ def test_live_poll_stream_fetches_whole_sweeps(spark, out_dir):
         per_sweep.setdefault(r["sweep"], []).append(r["requested_page"])
     assert len(per_sweep) >= 2
     assert all(sorted(pages) == [1, 2, 3] for pages in per_sweep.values())
+
+
+def test_publish_to_a_parquet_topic_table_and_read_back(spark, sf001, out_dir):
+    from sluice.plans import feeds
+
+    responses = spark.read.parquet(os.path.join(sf001, "feed_responses.parquet"))
+    msgs = feeds.messages(responses)
+    path = os.path.join(out_dir, "topics")
+    feeds.publish(msgs, path=path)
+    back = spark.read.parquet(path)
+    assert back.count() == msgs.count()
+    assert sorted(r["topic"] for r in back.select("topic").distinct().collect()) == ["films", "sports"]
+
+
+def test_stop_words_from_a_text_file(spark, out_dir):
+    from sluice.sources import stopwords
+
+    # a made-up word list with a repeated and a capitalised entry
+    p = pathlib.Path(out_dir, "words.txt")
+    p.write_text("the\nof\nThe\nof\n\nim\n")
+    table = stopwords.lookup_table(stopwords.read_text_list(spark, str(p)))
+    assert sorted(r["word"] for r in table.collect()) == ["im", "of", "the"]
