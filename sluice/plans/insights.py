@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import json as J
 from sluice.operators import normalize, records
+from sluice.plans.run import Run
 from sluice.plans.topics import exploded, latest_envelopes, latest_title_records, read_messages
 from sluice.schemas import TITLE_FEEDS
 
@@ -195,7 +196,7 @@ def ranking_movers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def index_orphans(spark: SparkSession, tables: str, days: int = 7) -> DataFrame:
+def index_orphans(spark: SparkSession, tables: str, days: int = 7, out: str | None = None) -> DataFrame:
     """Index documents whose key has not been in any latest page copy for ``days`` days.
 
     The cut-off is counted back from the newest snapshot day in the topics.
@@ -220,4 +221,7 @@ def index_orphans(spark: SparkSession, tables: str, days: int = 7) -> DataFrame:
     title_keys = title_index_table(spark, tables).select(F.lit("tmdb-index").alias("index"), F.col("id").cast("string").alias("key"))
     team_keys = ranking_index_table(spark, tables).select(F.lit("sport-ranking").alias("index"), F.col("nameCode").alias("key"))
     seen = title_keys.join(titles, "key", "left").unionByName(team_keys.join(teams, "key", "left"))
-    return seen.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).select("index", "key", "last_seen")
+    orphans = seen.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).select("index", "key", "last_seen")
+    result = Run(spark, out, "index_orphans").write_and_read(orphans, "orphans")
+    winners.unpersist()
+    return result
