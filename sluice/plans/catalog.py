@@ -60,8 +60,8 @@ def key_fold(spark: SparkSession, tables: str) -> DataFrame:
     return fold_titles(rows)
 
 
-def build_catalog(spark: SparkSession, tables: str, insert: str, label: str, out: str | None) -> DataFrame:
-    run = Run(spark, out, label)
+def build_catalog(spark: SparkSession, tables: str, insert: str, label: str, out: str | None, strict: bool = False) -> DataFrame:
+    run = Run(spark, out, label, strict)
     both = films_winners_and_rejects(read_messages(spark, tables)).persist()
     run.quarantine(M.rejected(both), "messages")
     rows = normalize.normalize_titles(title_records_of(both.where(F.col("error").isNull()))).persist()
@@ -75,14 +75,14 @@ def build_catalog(spark: SparkSession, tables: str, insert: str, label: str, out
     return result
 
 
-def catalog_current(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def catalog_current(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """The title index after loading the latest copy of every films page."""
-    return build_catalog(spark, tables, "full", "catalog_current", out)
+    return build_catalog(spark, tables, "full", "catalog_current", out, strict)
 
 
-def catalog_current_metrics_only(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def catalog_current_metrics_only(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """As ``catalog_current``, but a new id is inserted with its metrics only."""
-    return build_catalog(spark, tables, "metrics", "catalog_current_metrics_only", out)
+    return build_catalog(spark, tables, "metrics", "catalog_current_metrics_only", out, strict)
 
 
 def sent_titles(messages: DataFrame) -> DataFrame:

@@ -210,9 +210,9 @@ def _land(spark: SparkSession, tables: str, run: Run) -> DataFrame:
     return landing.landed_view(spark.read.parquet(run.path("landing")), RESPONSE_ORDER)
 
 
-def feeds_to_landing(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def feeds_to_landing(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Land validated page envelopes; the latest copy per feed, day and page is chosen on read."""
-    view = _land(spark, tables, Run(spark, out, "feeds_to_landing"))
+    view = _land(spark, tables, Run(spark, out, "feeds_to_landing", strict))
     return view.select(*LANDED_COLUMNS)
 
 

@@ -55,9 +55,9 @@ def apply_rankings(target: DataFrame, folded: DataFrame) -> DataFrame:
     return upsert.upsert(target, folded, "nameCode", RANKING_METRICS, RANKING_COLUMNS, "full")
 
 
-def ranking_current(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def ranking_current(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """The team ranking index after loading the latest copy of every sports page."""
-    run = Run(spark, out, "ranking_current")
+    run = Run(spark, out, "ranking_current", strict)
     sports = read_messages(spark, tables, "sports")
     both = latest_copies_or_rejects(M.decode(sports)).persist()
     run.quarantine(M.rejected(both), "messages")

@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.workspace import run_folder
 
 
+class RejectedInput(ValueError):
+    """Raised by a strict run when its input holds rows that would be quarantined."""
+
+
 class Run:
-    """A job run writing under its own folder; nothing it reads is overwritten."""
+    """A job run writing under its own folder; nothing it reads is overwritten.
 
-    def __init__(self, spark: SparkSession, out: str | None = None, label: str = "run"):
+    With ``strict`` a run fails on the first non-empty quarantine instead of
+    setting the rows aside.
+    """
+
+    def __init__(self, spark: SparkSession, out: str | None = None, label: str = "run", strict: bool = False):
         self.spark = spark
+        self.strict = strict
         self.folder = out.rstrip("/") if out else run_folder(spark, label=label)
 
     def path(self, name: str) -> str:
@@ -30,7 +39,12 @@ class Run:
         return self.spark.read.parquet(self.write(df, name, partition_by))
 
     def quarantine(self, df: DataFrame, name: str) -> str:
-        return self.write(df, f"quarantine/{name}")
+        path = self.write(df, f"quarantine/{name}")
+        if self.strict:
+            bad = self.spark.read.parquet(path)
+            if bad.limit(1).count():
+                raise RejectedInput(f"{name}: rejected rows, first ones in {path}: {bad.limit(3).collect()}")
+        return path
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

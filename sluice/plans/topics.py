@@ -87,9 +87,9 @@ def landing_write(spark: SparkSession, tables: str, out: str | None = None) -> D
     return spark.read.parquet(run.path("landing")).select(*LANDED_COLUMNS)
 
 
-def messages_to_landing(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def messages_to_landing(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Land accepted envelopes, then read the latest copy per feed, day and page."""
-    run = Run(spark, out, "messages_to_landing")
+    run = Run(spark, out, "messages_to_landing", strict)
     msgs = read_messages(spark, tables)
     dec = decoded_once(msgs)
     run.quarantine(M.rejected(dec), "messages")

@@ -117,3 +117,13 @@ def test_wrap_then_explode_is_the_identity_on_records(spark, sf001):
     env = wrap_pages(rows, "tvseries")
     back = env.select("response_id", "page", F.posexplode("data").alias("pos", "r")).select("response_id", "page", "pos", "r.*")
     assert sorted(back.collect()) == sorted(rows.select(*back.columns).collect())
+
+
+def test_strict_run_fails_on_rejected_input(spark, sf001):
+    import pytest
+
+    from sluice.plans.catalog import catalog_current
+    from sluice.plans.run import RejectedInput
+
+    with pytest.raises(RejectedInput):
+        catalog_current(spark, sf001, strict=True)
