@@ -46,25 +46,26 @@ def latest_envelopes(messages: DataFrame, types=None) -> DataFrame:
 
 def json_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Decode every message's bytes into envelope headers, with a reason for each failure."""
-    dec = M.decode(read_messages(spark, tables))
+    dec = M.decode(read_messages(spark, tables), payload=False)
     return dec.select("topic", "partition", "offset", "type", "page", "record_count", "error").dropDuplicates(M.MESSAGE_KEY)
 
 
 def message_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Messages that cannot be landed, with the first reason that applies."""
-    return M.rejected(M.decode(read_messages(spark, tables)))
+    return M.rejected(M.decode(read_messages(spark, tables), payload=False))
 
 
 def landing_key(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted message's UTC arrival day and the landing file name it maps to."""
-    env = accepted_envelopes(read_messages(spark, tables))
+    env = M.accepted(M.decode(read_messages(spark, tables), payload=False))
     name = F.format_string("%s_%s_%d.json", F.col("type"), iso_date(F.col("snapshot_date")), F.col("page"))
     return env.select("topic", "partition", "offset", "snapshot_date", name.alias("file_name")).dropDuplicates(M.MESSAGE_KEY)
 
 
 def latest_page(spark: SparkSession, tables: str) -> DataFrame:
     """The last copy of each feed page per day, as overwriting landing files kept it."""
-    return latest_envelopes(read_messages(spark, tables)).select(
+    headers = M.accepted(M.decode(read_messages(spark, tables), payload=False))
+    return latest_copies(headers, order=MESSAGE_ORDER).select(
         "type", "snapshot_date", "page", "topic", "partition", "offset"
     )
 

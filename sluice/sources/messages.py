@@ -30,12 +30,14 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, payload: bool = True) -> DataFrame:
     """Decode every message; ``error`` is null for accepted envelopes.
 
     Output columns: topic, partition, offset, message_ts, key, snapshot_date,
     envelope (the decoded text), type, page, data (array<variant>),
     record_count, error. Header columns are null for rejected messages.
+    With ``payload=False`` the envelope text and data are left out, for jobs
+    that only need the headers.
     """
     text = F.col("value").cast("string")
     parsed = messages.select(
@@ -82,6 +84,8 @@ def decode(messages: DataFrame) -> DataFrame:
         F.when(ok, F.size("_data")).alias("record_count"),
         error.alias("error"),
     )
+    if not payload:
+        out = out.drop("envelope", "data")
     return J.evaluate_once(out)
 
 
