@@ -61,18 +61,25 @@ def key_fold(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_catalog(spark: SparkSession, tables: str, insert: str, label: str, out: str | None, strict: bool = False) -> DataFrame:
+    """Load the latest films pages into the title index and write the new index.
+
+    One decoding pass yields the winning page copies and the rejected
+    messages (both kept for the two outputs); record rejects are quarantined
+    too, and the new index is written to the run folder and read back.
+    """
     run = Run(spark, out, label, strict)
     both = films_winners_and_rejects(read_messages(spark, tables)).persist()
-    run.quarantine(M.rejected(both), "messages")
     rows = normalize.normalize_titles(title_records_of(both.where(F.col("error").isNull()))).persist()
-    run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "records")
-    new_index = upsert.upsert(
-        title_index_table(spark, tables), fold_titles(records.kept(rows)), "id", TITLE_METRICS, TITLE_COLUMNS, insert
-    )
-    result = run.write_and_read(new_index, "title_index")
-    rows.unpersist()
-    both.unpersist()
-    return result
+    try:
+        run.quarantine(M.rejected(both), "messages")
+        run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "records")
+        new_index = upsert.upsert(
+            title_index_table(spark, tables), fold_titles(records.kept(rows)), "id", TITLE_METRICS, TITLE_COLUMNS, insert
+        )
+        return run.write_and_read(new_index, "title_index")
+    finally:
+        rows.unpersist()
+        both.unpersist()
 
 
 def catalog_current(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:

@@ -60,13 +60,15 @@ def ranking_current(spark: SparkSession, tables: str, out: str | None = None, st
     run = Run(spark, out, "ranking_current", strict)
     sports = read_messages(spark, tables, "sports")
     both = latest_copies_or_rejects(M.decode(sports)).persist()
-    run.quarantine(M.rejected(both), "messages")
     rows = ranking_rows_of(both.where(F.col("error").isNull())).persist()
-    run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "rows")
-    result = run.write_and_read(apply_rankings(ranking_index_table(spark, tables), fold_rankings(records.kept(rows))), "ranking_index")
-    rows.unpersist()
-    both.unpersist()
-    return result
+    try:
+        run.quarantine(M.rejected(both), "messages")
+        run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "rows")
+        new_index = apply_rankings(ranking_index_table(spark, tables), fold_rankings(records.kept(rows)))
+        return run.write_and_read(new_index, "ranking_index")
+    finally:
+        rows.unpersist()
+        both.unpersist()
 
 
 def ranking_update_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
