@@ -13,13 +13,14 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else ``SparkContext.setCheckpointDir``'s."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        found = spark.sparkContext.getCheckpointDir()
-        base = found if found else None
+        base = spark.sparkContext.getCheckpointDir() or None
     if not base:
         raise ValueError(
-            "no output folder: set spark.checkpoint.dir to a shared folder or pass one explicitly"
+            "no output folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+            "to a shared folder, or pass one explicitly"
         )
     return base.rstrip("/")
 
