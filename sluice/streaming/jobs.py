@@ -227,5 +227,6 @@ def custom_feed(spark: SparkSession, tables: str) -> DataFrame:
     return dec.select(
         "response_id", "feed", "requested_page", "http_status",
         F.when(F.col("error").isNull(), F.col("page")).alias("page"), F.col("error").alias("reason"),
-        F.when(F.col("error").isNull(), F.coalesce(F.size("results"), F.size("rankings"))).alias("record_count"),
+        F.when(F.col("error").isNull() & (F.col("feed") == "sport_ranking"), F.size("rankings"))
+        .when(F.col("error").isNull(), F.size("results")).alias("record_count"),
     )
