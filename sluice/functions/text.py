@@ -22,8 +22,10 @@ def drop_words(c: Column, words: list[str]) -> Column:
     Tokens are split on single spaces; empty and repeated tokens stay and the
     survivors are rejoined with single spaces. Null stays null.
     """
-    lookup = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    kept = F.filter(split_on_spaces(c), lambda t: ~F.array_contains(lookup, F.lower(t)))
+    if not words:
+        return F.array_join(split_on_spaces(c), " ")
+    # Spark turns an IN list longer than ten values into a hash-set lookup (INSET), even inside the lambda.
+    kept = F.filter(split_on_spaces(c), lambda t: ~F.lower(t).isin(list(words)))
     return F.array_join(kept, " ")
 
 
