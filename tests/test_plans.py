@@ -38,3 +38,8 @@ def test_landing_read_prunes_partitions(spark, sf001, out_dir):
 def test_scan_reads_only_needed_columns(spark, sf001):
     p = plan(catalog.first_n(spark, sf001).select("id"))
     assert "ReadSchema: struct<id:bigint>" in p
+
+
+def test_stop_words_are_looked_up_in_a_hash_set(spark, sf001):
+    p = plan(text.remove_stopwords(spark, sf001))
+    assert "INSET" in p and "array_contains" not in p
