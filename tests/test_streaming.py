@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.jobs import JOBS
@@ -22,7 +23,9 @@ def _split(spark, sf001, out_dir, files=7):
     return path, msgs.schema
 
 
-def test_landing_stream_with_restarts_equals_batch(spark, sf001, out_dir):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_landing_stream_with_restarts_equals_batch(spark, data, out_dir):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], data)
     path, schema = _split(spark, sf001, out_dir)
     landing, ck = os.path.join(out_dir, "landing"), os.path.join(out_dir, "ck")
     for stop_after in (2, 3, None):
@@ -36,7 +39,9 @@ def test_landing_stream_with_restarts_equals_batch(spark, sf001, out_dir):
     assert view == sorted(JOBS["messages_to_landing"](spark, sf001).collect())
 
 
-def test_index_stream_with_restarts_equals_batch(spark, sf001, out_dir):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_index_stream_with_restarts_equals_batch(spark, data, out_dir):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], data)
     path, schema = _split(spark, sf001, out_dir, files=9)
     state, ck = os.path.join(out_dir, "state"), os.path.join(out_dir, "ck")
     start = os.path.join(sf001, "title_index.parquet")
@@ -48,7 +53,9 @@ def test_index_stream_with_restarts_equals_batch(spark, sf001, out_dir):
     assert sorted(got.collect()) == sorted(JOBS["catalog_current"](spark, sf001).collect())
 
 
-def test_ranking_stream_in_many_batches_equals_batch(spark, sf001, out_dir):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_ranking_stream_in_many_batches_equals_batch(spark, data, out_dir):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], data)
     path, schema = _split(spark, sf001, out_dir, files=5)
     state, ck = os.path.join(out_dir, "state"), os.path.join(out_dir, "ck")
     start = os.path.join(sf001, "ranking_index.parquet")
