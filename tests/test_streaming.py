@@ -87,3 +87,23 @@ def test_poll_stream_delivers_whole_sweeps(spark, sf001):
     sweep = F.floor((F.unix_micros("fetched_at") - F.unix_micros(F.lit("2024-09-01 00:00:00").cast("timestamp"))) / 21_600_000_000)
     want = saved.select("response_id", sweep.cast("int").alias("sweep"))
     assert sorted(polled.select("response_id", "sweep").collect()) == sorted(want.collect())
+
+
+def test_publish_stream_publishes_each_response_once_across_restarts(spark, sf001, out_dir):
+    from sluice.plans import feeds
+    from sluice.streaming import jobs as J
+
+    responses = read_table(spark, sf001, "feed_responses")
+    path = os.path.join(out_dir, "responses")
+    responses.repartitionByRange(6, "fetched_at").write.parquet(path)
+    published = os.path.join(out_dir, "messages")
+    for stop_after in (2, 2, None):
+        handler = J.publish_batch_handler(published, os.path.join(out_dir, "q"), stop_after)
+        stream = folder_stream(spark, path, responses.schema, 1)
+        q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out_dir, "ck")).trigger(availableNow=True).start()
+        if SL.run_to_end(q):
+            break
+    got = spark.read.parquet(published)
+    assert got.count() == got.select("response_id").distinct().count()
+    want = feeds.published_view(feeds.messages(responses)).collect()
+    assert sorted(feeds.published_view(got).collect()) == sorted(want)
