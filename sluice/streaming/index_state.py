@@ -198,6 +198,9 @@ def index_batch_handler(spec: IndexSpec, state: str, start_index_path: str, stop
 
 
 def start_index_stream(messages: DataFrame, spec: IndexSpec, state: str, start_index_path: str, checkpoint: str,
-                       stop_after: int | None = None):
+                       stop_after: int | None = None, processing_time: str | None = None):
+    """Keep an index current from a message stream (bounded run, or every ``processing_time``)."""
     writer = messages.writeStream.foreachBatch(index_batch_handler(spec, state, start_index_path, stop_after))
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
