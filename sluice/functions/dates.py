@@ -13,11 +13,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def utc_micros(text: str) -> Column:
-    """Microseconds since the epoch of a literal UTC time such as '2024-09-01 00:00:00'."""
-    return F.unix_micros(F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX"))
-
-
 def iso_date(d: Column) -> Column:
     """A date as yyyy-MM-dd text."""
     return F.date_format(d, "yyyy-MM-dd")
