@@ -117,17 +117,11 @@ def stream_text_clean(spark: SparkSession, tables: str, out: str | None = None)
     return spark.read.schema(cleaned.schema).parquet(run.path("cleaned"))
 
 
-def subscribe_handler(out_path: str, start: str):
-    """Records what a consumer group reads: topic, partition, offset, key and timestamp.
-
-    With ``start="latest"`` the first batch of a new group (everything present
-    at its first start) is skipped, as Kafka's ``latest`` starting offset does.
-    """
+def subscribe_handler(out_path: str):
+    """Records what a consumer group reads: topic, partition, offset, key and timestamp."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if start == "latest" and batch_id == 0:
-            return
         if batch.isEmpty():
             return
         rows = batch.select(
@@ -138,13 +132,29 @@ def subscribe_handler(out_path: str, start: str):
     return handle
 
 
+def _skip(batch: DataFrame, batch_id: int) -> None:
+    return None
+
+
 def subscribe(spark: SparkSession, messages: DataFrame, topic: str, group_dir: str, start: str = "latest"):
-    """Start (or resume) a consumer group on one topic; offsets live in ``group_dir``."""
+    """Start (or resume) a consumer group on one topic; offsets live in ``group_dir``.
+
+    On a group's first start with ``start="latest"``, a seek run first moves
+    the group's offsets past every message present, reading none of them, as
+    Kafka's ``latest`` starting offset does; a marker table records that the
+    group has started. Later starts continue from the committed offsets.
+    """
     if start not in ("latest", "earliest"):
         raise ValueError("start must be 'latest' or 'earliest'")
     stream = messages.where(F.col("topic") == topic)
-    handler = subscribe_handler(f"{group_dir}/read", start)
-    return stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{group_dir}/offsets").trigger(availableNow=True).start()
+    offsets = f"{group_dir}/offsets"
+    if read_if_exists(spark, f"{group_dir}/started") is None:
+        if start == "latest":
+            seek = stream.writeStream.foreachBatch(_skip).option("checkpointLocation", offsets).trigger(availableNow=True).start()
+            seek.awaitTermination()
+        spark.createDataFrame([(start,)], "start string").write.mode("errorifexists").parquet(f"{group_dir}/started")
+    handler = subscribe_handler(f"{group_dir}/read")
+    return stream.writeStream.foreachBatch(handler).option("checkpointLocation", offsets).trigger(availableNow=True).start()
 
 
 def read_by_group(spark: SparkSession, group_dir: str) -> DataFrame:

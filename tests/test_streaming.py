@@ -80,6 +80,20 @@ def test_subscribe_latest_skips_what_exists_and_continues(spark, sf001, out_dir)
     assert J.read_by_group(spark, group).count() == extra.count()
 
 
+def test_subscribe_latest_on_an_empty_topic_reads_what_arrives_later(spark, sf001, out_dir):
+    from sluice.streaming import jobs as J
+
+    msgs = read_table(spark, sf001, "topic_messages")
+    path = os.path.join(out_dir, "topic")
+    msgs.limit(0).write.parquet(path)
+    group = os.path.join(out_dir, "group")
+    SL.run_to_end(J.subscribe(spark, folder_stream(spark, path, msgs.schema), "films", group, "latest"))
+    assert J.read_by_group(spark, group).count() == 0
+    msgs.write.mode("append").parquet(path)
+    SL.run_to_end(J.subscribe(spark, folder_stream(spark, path, msgs.schema), "films", group, "latest"))
+    assert J.read_by_group(spark, group).count() == msgs.where("topic = 'films'").count()
+
+
 def test_poll_stream_delivers_whole_sweeps(spark, sf001):
     polled = JOBS["stream_poll"](spark, sf001)
     saved = read_table(spark, sf001, "feed_responses")
