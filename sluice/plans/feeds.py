@@ -230,13 +230,12 @@ def feeds_to_indexes(spark: SparkSession, tables: str, out: str | None = None) -
     recs = landing.landed_records(view)
 
     titles = normalize.normalize_titles(records.bind_titles(recs.where(F.col("type").isin(*TITLE_FEEDS))))
-    run.quarantine(records.rejects(titles, "type", "snapshot_date", "page", "pos"), "title_records")
+    teams = rankings.checked_rankings(recs.where(F.col("type") == "sport_ranking"))
+    record_key = ("type", "snapshot_date", "page", "pos")
+    run.quarantine(records.rejects(titles, *record_key).unionByName(records.rejects(teams, *record_key)), "records")
     title_index = upsert.upsert(
         catalog.title_index_table(spark, tables), catalog.fold_titles(records.kept(titles)), "id", TITLE_METRICS, TITLE_COLUMNS, "full"
     )
-
-    teams = rankings.checked_rankings(recs.where(F.col("type") == "sport_ranking"))
-    run.quarantine(records.rejects(teams, "type", "snapshot_date", "page", "pos"), "ranking_rows")
     new_rankings = rankings.apply_rankings(
         rankings.ranking_index_table(spark, tables), rankings.fold_rankings(records.kept(teams))
     )
