@@ -8,7 +8,8 @@ records must then leave no trace. So the state keeps, per committed batch:
 * ``winners``   the winning copy of every page (type, snapshot_date, page);
 * ``page_rows`` per page and key: the key's first row (descriptive fields and
   position) and last row (metrics and position) within the winning copy;
-* ``folded``    per key: first and last row over all pages, in snapshot order;
+* ``folded``    per key: first and last row over all pages, in snapshot order,
+  with the order positions (``_first_ord``, ``_last_ord``) they came from;
 * ``index``     the start index upserted with ``folded``.
 
 A batch only refolds the keys that occur in pages whose winner changed, by
@@ -110,12 +111,13 @@ def fold_pages(spec: IndexSpec, rows: DataFrame) -> DataFrame:
     first_ord = F.struct("_type_rank", "snapshot_date", "page", "first_pos")
     last_ord = F.struct("_type_rank", "snapshot_date", "page", "last_pos")
     folded = ranked.groupBy(spec.key).agg(
-        F.min_by("_first", first_ord).alias("_first"), F.max_by("_last", last_ord).alias("_last")
+        F.min_by("_first", first_ord).alias("_first"), F.max_by("_last", last_ord).alias("_last"),
+        F.min(first_ord).alias("_first_ord"), F.max(last_ord).alias("_last_ord"),
     )
-    out = folded.select(spec.key, "_first.*", "_last.*")
+    out = folded.select(spec.key, "_first.*", "_last.*", "_first_ord", "_last_ord")
     for c, v in spec.constants.items():
         out = out.withColumn(c, F.lit(v))
-    return out.select(*spec.columns)
+    return out.select(*spec.columns, "_first_ord", "_last_ord")
 
 
 def apply_batch(spark: SparkSession, spec: IndexSpec, state: str, start_index: DataFrame, batch: DataFrame, batch_id: int) -> None:
