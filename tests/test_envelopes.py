@@ -127,3 +127,22 @@ def test_strict_run_fails_on_rejected_input(spark, sf001):
 
     with pytest.raises(RejectedInput):
         catalog_current(spark, sf001, strict=True)
+
+
+def test_winners_and_rejects_come_from_one_aggregate(spark):
+    from sluice.operators.envelopes import latest_copies_or_rejects
+    from sluice.sources import messages as M
+    from tests.helpers import messages_df
+
+    bad = b'{"data": [1'  # cut short on purpose for this test
+    rows = [
+        message(0, ts(1, 6), envelope([title(1)])),
+        message(1, ts(1, 23), bad),
+        message(1, ts(1, 23), bad),
+        message(2, ts(1, 12), envelope([title(2)])),
+    ]
+    both = latest_copies_or_rejects(M.decode(messages_df(spark, rows))).collect()
+    winners = [r for r in both if r["error"] is None]
+    rejects = [r for r in both if r["error"] is not None]
+    assert [(r["offset"], r["page"]) for r in winners] == [(2, 1)]
+    assert [(r["offset"], r["error"]) for r in rejects] == [(1, "not_json")]
