@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import archive, bpe, fingerprints, html_text, packing, quality, sharding, token_files
+from sluice.llm import archive, bpe, fingerprints, html_text, ngram_join, packing, quality, sharding, token_files, toxicity
 from sluice.sources.tables import read_table
 from sluice.workspace import run_folder
 
@@ -21,13 +21,14 @@ SHARDS = 24
 ARCHIVE_DATE = "2024-09-30T00:00:00Z"
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
+    """Path of a public tokenizer file."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the text decoded from them, as digests."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
     documents = read_table(spark, tables_dir, "documents")
     encoded = documents.select("doc_id", bpe.encode(spark, "text", ranks).alias("ids"))
     return encoded.select(
@@ -41,7 +42,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to token files and return what the files hold for each."""
     folder = run_folder(spark, label="tokens")
-    token_files.write(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID, folder)
+    token_files.write(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), END_ID, folder)
     return token_files.read(spark, folder).select(
         F.col("key").alias("doc_id"),
         "start",
@@ -53,7 +54,7 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; one row per piece."""
     folder = run_folder(spark, label="packing")
-    pieces = packing.cut(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
+    pieces = packing.cut(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
     pieces.select(F.col("key").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(f"{folder}/pieces")
     return packing.pack(spark.read.parquet(f"{folder}/pieces"), folder, SEQUENCE_TOKENS)
 
@@ -117,3 +118,17 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness("own", "edited_own").alias("near_edited"),
         fingerprints.likeness("own", "next_own").alias("near_next"),
     )
+
+
+def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link all documents that share four fifths of their five-word n-grams."""
+    return ngram_join.join(read_table(spark, tables_dir, "documents"), run_folder(spark, label="join"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that a third of the documents has no part in."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
