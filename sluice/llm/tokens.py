@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from functools import lru_cache
 
@@ -23,6 +24,7 @@ def ship(spark: SparkSession, tokenizer_path: str) -> str:
 @lru_cache(maxsize=2)
 def encoder(file_name: str) -> UnitCache:
     """Encodes texts without adding special tokens; their names in a text are ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(file_name))

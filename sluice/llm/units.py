@@ -15,7 +15,7 @@ from itertools import islice
 # search can skip from space to space.
 CUT = re.compile(r" (?<=\S )(?=\S)")
 GROUP_CHARS = 1_000_000
-CACHE_UNITS = 600_000
+CACHE_UNITS = 1_200_000
 
 
 class UnitCache:
