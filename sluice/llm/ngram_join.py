@@ -188,7 +188,8 @@ def join(documents: DataFrame, folder: str, key: str = "doc_id", text: str = "te
 
     tile = ["component", "left", "right"]
     texts = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = members.join(texts, "id").withColumn("group", F.pmod(F.xxhash64(*tile), F.lit(max(1, groups))))
+    # One plan at every size: members grow with the corpus, so they are not broadcast while they are few.
+    rows = members.hint("merge").join(texts, "id").withColumn("group", F.pmod(F.xxhash64(*tile), F.lit(max(1, groups))))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([_compare(part) for _, part in frame.groupby(tile)], ignore_index=True)
