@@ -93,14 +93,14 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / either)
 
 
-def with_next(documents: DataFrame, columns: list[str], key: str = "doc_id") -> DataFrame:
+def with_next(documents: DataFrame, columns: list[str], keys: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger key; the last row gets the first one's.
 
-    Keys are unique numbers, none null. Rows are dealt out by ranges of keys, twice as many as there are shuffle
+    ``keys`` holds the same keys, cheap to read. They are unique numbers, none null. Rows are dealt out by ranges of keys, twice as many as there are shuffle
     partitions. The first row of a range also visits the range before it.
     """
     ranges = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = documents.select(F.min(key), F.percentile_approx(key, [i / ranges for i in range(1, ranges)], 100 * ranges)).first()
+    firsts = keys.select(F.min(key), F.percentile_approx(key, [i / ranges for i in range(1, ranges)], 100 * ranges)).first()
     if firsts is None or firsts[0] is None:
         return documents.withColumns({f"next_{c}": F.col(c) for c in columns})
     starts = sorted({firsts[0], *firsts[1]})
