@@ -8,16 +8,28 @@ at ``schema_of_variant`` instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant kinds that hold a JSON integer.
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+# Stands after the text to show where it ends: the parser itself stops after the first value.
+END = "end-of-text-7d1f6c2e"
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not one JSON value."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; null when the text is not exactly one JSON value.
+
+    Of a key repeated in one object the last value counts, as in most JSON readers; Spark needs a session setting
+    for that, which is turned on here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    ended = lambda p: (F.try_variant_get(p, "$[1]", "string") == END) & F.try_variant_get(p, "$[2]", "variant").isNull()
+    # One element, so that the pair is parsed once and then looked at twice.
+    return F.get(F.transform(F.array(pair), lambda p: F.when(ended(p), F.try_variant_get(p, "$[0]", "variant"))), 0)
 
 
 def field(v: Column, path: str, spark_type: str) -> Column:
@@ -44,6 +56,12 @@ def strict_int(v: Column, path: str) -> Column:
     return F.when(kind(s).isin(*INTEGER_KINDS), F.try_variant_get(s, "$", "int"))
 
 
+def integer(v: Column, path: str) -> Column:
+    """The value at ``path`` if it is a JSON integer that fits a bigint, else null; used for ids."""
+    s = sub(v, path)
+    return F.when(kind(s).isin(*INTEGER_KINDS), F.try_variant_get(s, "$", "bigint"))
+
+
 def array_at(v: Column, path: str) -> Column:
     """The array at ``path`` as array<variant>; null when absent, null or not an array."""
     return F.try_variant_get(v, path, "array<variant>")
@@ -59,7 +77,7 @@ def has_key(v: Column, key: str) -> Column:
 
 def bind(v: Column, fields) -> list[Column]:
     """Bind (name, type) fields of a JSON object by name; absent keys and JSON nulls give null."""
-    return [field(v, f"$.{name}", t).alias(name) for name, t in fields]
+    return [(integer(v, "$.id") if name == "id" else field(v, f"$.{name}", t)).alias(name) for name, t in fields]
 
 
 def evaluate_once(df):

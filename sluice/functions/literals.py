@@ -67,11 +67,13 @@ def parse_line(line):
         tree = ast.parse(line.strip(), mode="eval")
         node = tree.body
         value = _value(node)
+        if not isinstance(node, (ast.List, ast.Tuple)) or not all(isinstance(e, dict) for e in value):
+            return None, "not_list_of_dicts"
+        # Escapes keep characters that a text cannot hold, such as one half of an emoji. Huge integers fail here.
+        entries = [json.dumps(e) for e in value]
     except (SyntaxError, ValueError, RecursionError, MemoryError):
         return None, "unparsable"
-    if not isinstance(node, (ast.List, ast.Tuple)) or not all(isinstance(e, dict) for e in value):
-        return None, "not_list_of_dicts"
-    return [json.dumps(e, ensure_ascii=False) for e in value], None
+    return entries, None
 
 
 @F.pandas_udf(RESULT_TYPE)

@@ -19,32 +19,36 @@ from sluice.plans.run import read_if_exists
 PARTITION_COLS = ["type", "snapshot_date"]
 
 
-def append(spark: SparkSession, rows: DataFrame, path: str, source_key, partition_cols=PARTITION_COLS,
-           prune_limit: int = 10_000) -> None:
-    """Append ``rows`` not yet present (by ``source_key``) to the table at ``path``.
+def append(spark: SparkSession, rows: DataFrame, path: str, source_key, partition_cols=PARTITION_COLS) -> DataFrame:
+    """Append ``rows`` not yet present (by ``source_key``) to the table at ``path``; returns the table.
 
     The existing rows are read only from the partitions the new rows touch:
-    the distinct partition values of the new rows (at most ``prune_limit`` per
-    column, else the whole key columns are scanned) become partition filters.
+    the distinct partition values of the new rows, feeds and days, become
+    partition filters.
     """
     parts = list(partition_cols)
     existing = read_if_exists(spark, path)
     new = rows.dropDuplicates(list(source_key))
     if existing is None:
         _write(new, path, parts)
-        return
+        return _table(spark, rows, path)
     new = new.persist()
     seen = existing.select(*parts, *source_key)
     for c in parts:
-        values = [r[0] for r in new.select(c).distinct().limit(prune_limit + 1).collect()]
-        if len(values) <= prune_limit:
-            known = [v for v in values if v is not None]
-            cond = F.col(c).isin(known) if known else F.lit(False)
-            if len(known) < len(values):
-                cond = cond | F.col(c).isNull()
-            seen = seen.where(cond)
+        values = [r[0] for r in new.select(c).distinct().collect()]
+        known = [v for v in values if v is not None]
+        cond = F.col(c).isin(known) if known else F.lit(False)
+        if len(known) < len(values):
+            cond = cond | F.col(c).isNull()
+        seen = seen.where(cond)
     _write(new.join(seen, on=[*parts, *source_key], how="left_anti"), path, parts)
     new.unpersist()
+    return _table(spark, rows, path)
+
+
+def _table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The landing table by its declared schema, as a table without rows has no file to tell it."""
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _write(df: DataFrame, path: str, parts) -> None:

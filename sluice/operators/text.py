@@ -14,45 +14,13 @@ from sluice.functions import text as T
 from sluice.sources import stopwords as SW
 
 
-def remove_stopwords(df: DataFrame, col: str, words: DataFrame, limit: int = SW.INLINE_LIMIT) -> DataFrame:
-    """``df`` with stop words dropped from ``col`` (case-insensitive).
-
-    A list of at most ``limit`` words is inlined into a single projection (no
-    shuffle, works on streams). A longer list is applied by joining tokens with
-    the word table instead, so no unbounded list passes through the driver.
-    """
-    inline = SW.bounded_words(words, limit)
-    if inline is not None:
-        return df.withColumn(col, T.drop_words(F.col(col), inline))
-    return _remove_by_join(df, col, SW.lookup_table(words))
-
-
-def _remove_by_join(df: DataFrame, col: str, table: DataFrame) -> DataFrame:
-    """Stop-word removal for word lists too long to inline.
-
-    Tokens are joined with the word table and regrouped by row; each group is
-    one row's tokens, so no group grows with the data. The other columns ride
-    along, so the row id is assigned once and never joined back.
-    """
-    others = [c for c in df.columns if c != col]
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    tokens = keyed.select(
-        "_row", *others, F.col(col).isNull().alias("_null"),
-        F.posexplode_outer(T.split_on_spaces(F.col(col))).alias("_pos", "_tok"),
-    )
-    marked = tokens.join(table.withColumnRenamed("word", "_stop"), F.lower(F.col("_tok")) == F.col("_stop"), "left")
-    keep = F.when(F.col("_tok").isNotNull() & F.col("_stop").isNull(), F.struct("_pos", "_tok"))
-    grouped = marked.groupBy("_row").agg(
-        *[F.any_value(c).alias(c) for c in others],
-        F.any_value("_null").alias("_null"),
-        F.sort_array(F.collect_list(keep)).alias("_kept"),
-    )
-    text = F.when(F.col("_null"), F.lit(None).cast("string")).otherwise(F.array_join(F.transform("_kept", lambda x: x["_tok"]), " "))
-    return grouped.select(*others, text.alias(col)).select(*df.columns)
+def remove_stopwords(df: DataFrame, col: str, words: DataFrame) -> DataFrame:
+    """``df`` with stop words dropped from ``col`` (case-insensitive), in one projection that also suits streams."""
+    return df.withColumn(col, T.drop_words(F.col(col), SW.lookup_words(words)))
 
 
 def text_clean(df: DataFrame, words: DataFrame, text_col: str = "content", keep=("post_id", "sentiment"),
-               output_col: str = "cleaned_content", limit: int = SW.INLINE_LIMIT) -> DataFrame:
+               output_col: str = "cleaned_content") -> DataFrame:
     """Kept columns, ``text_col`` without stop words, and the cleaned, lowercased ``output_col``."""
-    no_stop = remove_stopwords(df.select(*keep, text_col), text_col, words, limit)
+    no_stop = remove_stopwords(df.select(*keep, text_col), text_col, words)
     return no_stop.select(*keep, text_col, T.clean(F.col(text_col)).alias(output_col))

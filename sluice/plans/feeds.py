@@ -195,9 +195,9 @@ def topic_publish(spark: SparkSession, tables: str, out: str | None = None) -> D
     return published_view(written)
 
 
-def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str, decoded: DataFrame | None = None) -> None:
+def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str, decoded: DataFrame | None = None) -> DataFrame:
     env = accepted_envelopes(responses, decoded)
-    landing.append(spark, env.select(*LANDED_COLUMNS, "envelope"), landing_path, ["response_id"])
+    return landing.append(spark, env.select(*LANDED_COLUMNS, "envelope"), landing_path, ["response_id"])
 
 
 def _land(spark: SparkSession, tables: str, run: Run) -> DataFrame:
@@ -205,9 +205,9 @@ def _land(spark: SparkSession, tables: str, run: Run) -> DataFrame:
     dec = R.decode(responses).persist()
     run.quarantine(R.rejected(dec), "responses")
     run.quarantine(records.rejects(R.ranking_items(R.accepted(dec)), "response_id", "pos"), "items")
-    land_responses(spark, responses, run.path("landing"), dec)
+    table = land_responses(spark, responses, run.path("landing"), dec)
     dec.unpersist()
-    return landing.landed_view(spark.read.parquet(run.path("landing")), RESPONSE_ORDER)
+    return landing.landed_view(table, RESPONSE_ORDER)
 
 
 def feeds_to_landing(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:

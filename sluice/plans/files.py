@@ -38,7 +38,7 @@ def landing_select(spark: SparkSession, tables: str, feed: str = "movie") -> Dat
     picked = files.where(name.startswith(F.lit(feed)) & name.endswith(F.lit(".json")))
     pattern = rf"^({feed})_(\d{{4}}-\d{{2}}-\d{{2}})_(\d+)\.json$"
     parts = LF.parse_name(name, pattern)
-    return picked.select("path", parts["name_date"].alias("snapshot_date"), parts["name_page"].alias("page"))
+    return picked.select("path", parts["name_date"].alias("snapshot_date"), F.when(parts["name_date"].isNotNull(), parts["name_page"]).alias("page"))
 
 
 def _file_reasons(dec: DataFrame, pattern: str) -> DataFrame:
@@ -67,19 +67,14 @@ def files_to_landing(spark: SparkSession, tables: str, out: str | None = None) -
         "type", F.col("name_date").alias("snapshot_date"), "page", "path", "modified_at",
         F.size("data").alias("record_count"), F.col("content").alias("envelope"),
     )
-    landing.append(spark, ok, run.path("landing"), ["path"])
-    view = landing.landed_view(spark.read.parquet(run.path("landing")), FILE_ORDER)
+    view = landing.landed_view(landing.append(spark, ok, run.path("landing"), ["path"]), FILE_ORDER)
     return view.select("type", "snapshot_date", "page", "path", "modified_at", "record_count")
 
 
 def _selected_envelopes(files: DataFrame, prefixes, types, run: Run, label: str) -> DataFrame:
-    dec = LF.decode(files)
-    name = F.col("name")
-    sel = None
-    for p in prefixes:
-        c = name.startswith(F.lit(p))
-        sel = c if sel is None else (sel | c)
-    picked = dec.where(sel & name.endswith(F.lit(".json"))).withColumn("snapshot_date", LF.date_in_name(name))
+    # Files of other feeds are left out by name before any content is parsed.
+    named = LF.file_name(F.col("path")).rlike(rf"^({'|'.join(prefixes)})[^/]*\.json$")
+    picked = LF.decode(files.where(named)).withColumn("snapshot_date", LF.date_in_name(F.col("name")))
     reason = (
         F.when(F.col("snapshot_date").isNull(), F.lit("bad_name"))
         .when(F.col("content_error").isNotNull(), F.col("content_error"))

@@ -66,7 +66,7 @@ def feed_volume_daily(spark: SparkSession, tables: str) -> DataFrame:
     rows = env.select("type", "snapshot_date", F.posexplode_outer("data").alias("pos", "record"))
     rec = F.col("record")
     key = (
-        F.when(F.col("type").isin(*TITLE_FEEDS), J.field(rec, "$.id", "bigint").cast("string"))
+        F.when(F.col("type").isin(*TITLE_FEEDS), J.integer(rec, "$.id").cast("string"))
         .otherwise(J.field(rec, "$.nameCode", "string"))
     )
     keyed = rows.select("type", "snapshot_date", "pos", key.alias("k"))
@@ -165,7 +165,7 @@ def page_copy_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def key_of(record, feed_type):
     """The key of a record: its title id (as text) or its team code."""
-    return F.when(feed_type.isin(*TITLE_FEEDS), J.field(record, "$.id", "bigint").cast("string")).otherwise(
+    return F.when(feed_type.isin(*TITLE_FEEDS), J.integer(record, "$.id").cast("string")).otherwise(
         J.field(record, "$.nameCode", "string")
     )
 

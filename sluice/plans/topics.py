@@ -70,11 +70,11 @@ def latest_page(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def land_messages(spark: SparkSession, messages: DataFrame, landing_path: str, decoded: DataFrame | None = None) -> None:
-    """Append accepted envelopes (raw text kept) to the landing table at ``landing_path``."""
+def land_messages(spark: SparkSession, messages: DataFrame, landing_path: str, decoded: DataFrame | None = None) -> DataFrame:
+    """Append accepted envelopes (raw text kept) to the landing table at ``landing_path``; returns the table."""
     dec = decoded if decoded is not None else M.decode(messages)
     env = M.accepted(dec).select(*LANDED_COLUMNS, "envelope")
-    landing.append(spark, env, landing_path, M.MESSAGE_KEY)
+    return landing.append(spark, env, landing_path, M.MESSAGE_KEY)
 
 
 def landing_write(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -83,9 +83,9 @@ def landing_write(spark: SparkSession, tables: str, out: str | None = None) -> D
     msgs = read_messages(spark, tables)
     dec = decoded_once(msgs)
     run.quarantine(M.rejected(dec), "messages")
-    land_messages(spark, msgs, run.path("landing"), dec)
+    table = land_messages(spark, msgs, run.path("landing"), dec)
     dec.unpersist()
-    return spark.read.parquet(run.path("landing")).select(*LANDED_COLUMNS)
+    return table.select(*LANDED_COLUMNS)
 
 
 def messages_to_landing(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:
@@ -94,9 +94,8 @@ def messages_to_landing(spark: SparkSession, tables: str, out: str | None = None
     msgs = read_messages(spark, tables)
     dec = decoded_once(msgs)
     run.quarantine(M.rejected(dec), "messages")
-    land_messages(spark, msgs, run.path("landing"), dec)
+    table = land_messages(spark, msgs, run.path("landing"), dec).select(*LANDED_COLUMNS)
     dec.unpersist()
-    table = spark.read.parquet(run.path("landing")).select(*LANDED_COLUMNS)
     return landing.landed_view(table, MESSAGE_ORDER).select(*LANDED_COLUMNS)
 
 
@@ -166,7 +165,7 @@ def update_projection(spark: SparkSession, tables: str, out: str | None = None)
         missing = cond if missing is None else (missing | cond)
     checked = rows.select(
         "topic", "partition", "offset", "pos",
-        J.field(rec, "$.id", "bigint").alias("id"),
+        J.integer(rec, "$.id").alias("id"),
         J.field(rec, "$.popularity", "double").alias("popularity"),
         J.field(rec, "$.vote_average", "double").alias("vote_average"),
         J.field(rec, "$.vote_count", "bigint").alias("vote_count"),

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lists up to this many distinct words are inlined into the cleaning expression.
-INLINE_LIMIT = 100_000
-
 
 def lookup_table(words: DataFrame, col: str = "word") -> DataFrame:
     """Distinct lowercased words; null and empty entries skipped, nothing trimmed."""
@@ -20,10 +17,6 @@ def read_text_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("word"))
 
 
-def bounded_words(words: DataFrame, limit: int = INLINE_LIMIT) -> list[str] | None:
-    """The lookup words as a sorted list when there are at most ``limit``; else None."""
-    table = lookup_table(words)
-    first = table.limit(limit + 1).collect()
-    if len(first) > limit:
-        return None
-    return sorted(r["word"] for r in first)
+def lookup_words(words: DataFrame) -> list[str]:
+    """The lookup words in order. A stop-word list is a fixed table that does not grow with the data."""
+    return sorted(r["word"] for r in lookup_table(words).collect())

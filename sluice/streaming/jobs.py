@@ -15,7 +15,6 @@ from sluice.operators import text as TX
 from sluice.plans import feeds
 from sluice.plans.run import Run, read_if_exists
 from sluice.sources import responses as R
-from sluice.sources import stopwords as SW
 from sluice.sources.tables import read_table, table_path
 from sluice.streaming import index_state as IS
 from sluice.streaming import landing as SL
@@ -106,8 +105,6 @@ def stream_text_clean(spark: SparkSession, tables: str, out: str | None = None)
     """Posts cleaned row by row as they stream in, written by the exactly-once file sink."""
     run = Run(spark, out, "stream_text_clean")
     words = read_table(spark, tables, "stop_words")
-    if SW.bounded_words(words) is None:
-        raise ValueError("stop-word list too long to inline into a streaming projection")
     cleaned = TX.text_clean(table_stream(spark, tables, "posts"), words)
     q = (
         cleaned.writeStream.format("parquet").option("path", run.path("cleaned"))

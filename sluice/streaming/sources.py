@@ -14,12 +14,13 @@ from sluice.sources.tables import read_table
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The named table of ``folder`` (``<name>.parquet``) read as a stream."""
+    """The named table of ``folder`` read as a stream, whether it is one file or a folder of part files."""
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # The file source lists folders, and takes a single file only as the match of a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

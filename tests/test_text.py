@@ -41,11 +41,12 @@ def test_text_clean_cases(spark):
     assert got[8][1] == "say hi "
 
 
-def test_join_path_equals_inline_path(spark):
+def test_a_long_word_list_works_like_a_short_one(spark):
     words = spark.createDataFrame([(w,) for w in WORDS], "word string")
-    inline = TX.remove_stopwords(_posts(spark), "content", words).collect()
-    joined = TX.remove_stopwords(_posts(spark), "content", words, limit=1).collect()
-    assert sorted(inline, key=lambda r: r["post_id"]) == sorted(joined, key=lambda r: r["post_id"])
+    filler = spark.range(100_001).select(F.concat(F.lit("filler"), "id").alias("word"))
+    short = TX.remove_stopwords(_posts(spark), "content", words).collect()
+    long = TX.remove_stopwords(_posts(spark), "content", words.unionByName(filler)).collect()
+    assert sorted(short, key=lambda r: r["post_id"]) == sorted(long, key=lambda r: r["post_id"])
 
 
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
