@@ -15,6 +15,9 @@ from sluice.llm.jobs import END_ID, SEQUENCE_TOKENS, tokenizer
 from sluice.sources.tables import read_table
 from sluice.workspace import run_folder
 
+#: Python workers outlive a stage, and so does what they remember of earlier ones.
+CACHE_UNITS = 250_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below the threshold; the model is fitted on all labels."""
@@ -36,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its token ids and its place in a sequence."""
     folder = run_folder(spark, label="packing")
-    packing.cut(docs, tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS).write.parquet(f"{folder}/pieces")
+    packing.cut(docs, tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS, cache_units=CACHE_UNITS).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     places = packing.pack(pieces.drop("ids"), folder, SEQUENCE_TOKENS)
     return places.join(pieces.select("key", "piece", "ids"), ["key", "piece"]).withColumnRenamed("key", "doc_id")

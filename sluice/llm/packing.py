@@ -20,18 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.llm.tokens import PACKED, encoder, ship
+from sluice.llm.units import CACHE_UNITS
 
 #: Rows that meet in one task when sequences are exchanged.
 GROUP_ROWS = 1_000_000
 CUT_ROWS = 2000
 
 
-def cut(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def cut(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int, key: str = "doc_id", text: str = "text", cache_units: int = CACHE_UNITS) -> DataFrame:
     """Token ids of every document in pieces of at most ``capacity``: ``key, piece, start, length, ids``.
 
     ``end_id`` closes each document; a null text has no other id. Only the first piece may be shorter than
     ``capacity`` where there are several. ``ids`` is binary (little-endian unsigned 32-bit integers). Rows with
-    equal or null keys are cut like any other; other columns are not read.
+    equal or null keys are cut like any other; other columns are not read. ``cache_units`` bounds the memory of workers
+    that other steps use as well.
     """
     name = ship(documents.sparkSession, tokenizer_path)
     names = ["key", "piece", "start", "length", "ids"]
@@ -40,7 +42,7 @@ def cut(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int, k
         end, width = np.array([end_id], PACKED).tobytes(), 4 * capacity
         for batch in batches:
             rows = []
-            for one, packed in zip(batch.column(0).to_pylist(), encoder(name).packed(batch.column(1).to_pylist()), strict=True):
+            for one, packed in zip(batch.column(0).to_pylist(), encoder(name, cache_units).packed(batch.column(1).to_pylist()), strict=True):
                 packed += end
                 cuts = [0, *range(len(packed) % width or width, len(packed) + 1, width)]
                 rows += [(one, i, a // 4, (b - a) // 4, packed[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

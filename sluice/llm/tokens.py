@@ -10,7 +10,7 @@ import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from sluice.llm.units import UnitCache
+from sluice.llm.units import CACHE_UNITS, UnitCache
 
 PACKED = np.dtype("<u4")
 
@@ -22,7 +22,7 @@ def ship(spark: SparkSession, tokenizer_path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(file_name: str) -> UnitCache:
+def encoder(file_name: str, cache_units: int = CACHE_UNITS) -> UnitCache:
     """Encodes texts without adding special tokens; their names in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
     from tokenizers import Tokenizer
@@ -33,4 +33,4 @@ def encoder(file_name: str) -> UnitCache:
     def encode(units: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
-    return UnitCache(encode)
+    return UnitCache(encode, cache_units)

@@ -34,7 +34,7 @@ MISSPELT = 0.6
 
 WORD = re.compile(r"\w+")
 WINDOW_CHARS = 60
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 #: Verbs of reporting in English, German, French and Spanish.
 REPORTING = re.compile(r"\b(?:said|says|called|calls|wrote|writes|quoted?|reported|sagte|nannte|schrieb|zitierte|dit|appelé|écrit|cité|dijo|llamó|escribió|citó)\b", re.I)
 QUOTES = re.compile("[\"“”„«»‹›]")

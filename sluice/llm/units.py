@@ -22,11 +22,11 @@ class UnitCache:
     """Encodes texts as packed little-endian 32-bit ids, asking ``encode`` only for units not seen lately.
 
     ``encode`` takes a list of strings and returns their packed ids. The cache is bounded by
-    ``CACHE_UNITS``; when it is full, the older half stays, which holds the most frequent units.
+    ``most`` units, at about 150 bytes each; when it is full, the older half stays, which holds the most frequent ones.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHE_UNITS):
+        self._encode, self._most = encode, most
         self._known: dict[str, bytes] = {}
 
     def get(self, text: str) -> bytes | None:
@@ -60,6 +60,6 @@ class UnitCache:
                 if None in ids:
                     ids[:] = [new[u] if i is None else i for u, i in zip(units, ids, strict=True)]
         packed = list(map(b"".join, found))
-        if len(known) > CACHE_UNITS:
-            self._known = dict(islice(known.items(), CACHE_UNITS // 2))
+        if len(known) > self._most:
+            self._known = dict(islice(known.items(), self._most // 2))
         return packed
