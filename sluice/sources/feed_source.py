@@ -4,10 +4,10 @@
   page, on the executors. The URL template holds ``{page}``; an access token
   is read from an environment variable of the executor, never from options.
   Each row has the shape of a saved response.
-* ``sluice_sweeps`` replays saved responses as a stream whose offset is the
-  polling sweep: ``floor((fetched_at - origin) / sweep_hours)``. Every sweep
-  is one input partition of one micro-batch, so a sweep is never split and a
-  stop always finishes the current sweep.
+* ``sluice_sweeps`` steps through saved responses by polling sweep. Its offset is the
+  last saved sweep with the number of responses saved so far, so that a page saved late
+  moves it too. A micro-batch holds only the sweep up to which responses are due; Spark
+  reads the responses themselves (``streaming.jobs.sweep_handler``).
 * ``sluice_poll`` polls live feeds as a stream: the offset is the number of
   whole polling intervals since the epoch, and each micro-batch fetches every
   page of every configured feed once (one input partition per page). Sweeps
@@ -38,7 +38,6 @@ RESPONSE_SCHEMA = (
     "response_id bigint, feed string, requested_page int, fetched_at timestamp, http_status int, body string"
 )
 SWEEP_SCHEMA = RESPONSE_SCHEMA + ", sweep int"
-DEFAULT_ORIGIN = "2024-09-01T00:00:00+00:00"
 
 
 def response_id(feed: str, page: int, fetched_at: dt.datetime) -> int:
@@ -108,84 +107,40 @@ class PagedFeedSource(DataSource):
 
 
 class _Sweep(InputPartition):
-    def __init__(self, sweep: int):
+    def __init__(self, sweep: int | None):
         self.sweep = sweep
 
 
-def _origin(options: dict) -> dt.datetime:
-    return dt.datetime.fromisoformat(options.get("origin", DEFAULT_ORIGIN))
-
-
-def _sweep_length(options: dict) -> dt.timedelta:
-    return dt.timedelta(hours=float(options.get("sweep_hours", 6)))
-
-
-def _sweep_of(ts: dt.datetime, options: dict) -> int:
-    return int((ts - _origin(options)) // _sweep_length(options))
-
-
-def _max_fetched_at(path: str) -> dt.datetime | None:
-    """The latest fetched_at, from Parquet footers (no data pages are read)."""
-    import pyarrow.dataset as ds
-
-    latest = None
-    for frag in ds.dataset(path, format="parquet").get_fragments():
-        md = frag.metadata
-        col = md.schema.names.index("fetched_at")
-        for i in range(md.num_row_groups):
-            stats = md.row_group(i).column(col).statistics
-            if stats is None or not stats.has_min_max:
-                return None
-            hi = stats.max
-            if hi.tzinfo is None:
-                hi = hi.replace(tzinfo=dt.timezone.utc)
-            latest = hi if latest is None or hi > latest else latest
-    return latest
-
-
 class SweepStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        self.options = options
+        sweep = options.get("sweep")
+        self.latest = {"sweep": None if sweep is None else int(sweep), "responses": int(options["responses"])}
 
     def initialOffset(self) -> dict:
-        return {"sweep": -1}
+        return {"sweep": None, "responses": 0}
 
     def latestOffset(self) -> dict:
-        latest = _max_fetched_at(self.options["path"])
-        return {"sweep": -1 if latest is None else _sweep_of(latest, self.options)}
+        return self.latest
 
     def partitions(self, start: dict, end: dict):
-        return [_Sweep(s) for s in range(int(start["sweep"]) + 1, int(end["sweep"]) + 1)]
+        return [_Sweep(end["sweep"])]
 
     def commit(self, end: dict) -> None:
         return None
 
     def read(self, partition: _Sweep) -> Iterator[tuple]:
-        import pyarrow as pa
-        import pyarrow.dataset as ds
-
-        lo = _origin(self.options) + partition.sweep * _sweep_length(self.options)
-        hi = lo + _sweep_length(self.options)
-        data = ds.dataset(self.options["path"], format="parquet")
-        ts_type = data.schema.field("fetched_at").type
-        cond = (ds.field("fetched_at") >= pa.scalar(lo, ts_type)) & (ds.field("fetched_at") < pa.scalar(hi, ts_type))
-        table = data.to_table(filter=cond, columns=["response_id", "feed", "requested_page", "fetched_at", "http_status", "body"])
-        for row in table.to_pylist():
-            yield (
-                row["response_id"], row["feed"], row["requested_page"], row["fetched_at"],
-                row["http_status"], row["body"], partition.sweep,
-            )
+        yield (partition.sweep,)
 
 
 class SweepSource(DataSource):
-    """``spark.readStream.format("sluice_sweeps").option("path", saved_responses)``."""
+    """``spark.readStream.format("sluice_sweeps").option("sweep", last).option("responses", count)``."""
 
     @classmethod
     def name(cls) -> str:
         return "sluice_sweeps"
 
     def schema(self) -> str:
-        return SWEEP_SCHEMA
+        return "sweep int"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
         return SweepStreamReader(self.options)

@@ -20,6 +20,9 @@ from sluice.streaming import index_state as IS
 from sluice.streaming import landing as SL
 from sluice.streaming.sources import table_stream
 
+#: Feeds are polled every six hours, counted from 2024-09-01 00:00 UTC.
+SWEEP_ORIGIN_S, SWEEP_HOURS = 1_725_148_800, 6
+
 
 def stream_land(spark: SparkSession, tables: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the topics as a stream into the landing table; returns the landed view."""
@@ -204,20 +207,47 @@ def custom_batch_handler(spark: SparkSession, tables: str, out: str | None = Non
     return summary.select("batch_id", "topic", "messages", "accepted", "rejected")
 
 
+def with_sweep(responses: DataFrame) -> DataFrame:
+    """Add the polling sweep: whole periods of six hours since the first of September 2024 (UTC), negative before."""
+    since = F.unix_micros("fetched_at") - F.lit(SWEEP_ORIGIN_S * 1_000_000)
+    return responses.withColumn("sweep", F.floor(since / F.lit(SWEEP_HOURS * 3_600_000_000)).cast("int"))
+
+
+def sweep_handler(tables: str, out_path: str):
+    """Delivers every saved response of the sweeps that are due, once, however late it was saved."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = batch.first()["sweep"]
+        responses = with_sweep(read_table(spark, tables, "feed_responses"))
+        due = responses.where(F.coalesce(F.col("sweep") <= F.lit(last).cast("int"), F.lit(True)))
+        due = due.select("response_id", "feed", "sweep", "requested_page")
+        delivered = read_if_exists(spark, out_path)
+        if delivered is not None:
+            due = due.join(delivered.select("response_id"), "response_id", "left_anti")
+        due.write.mode("append").parquet(out_path)
+
+    return handle
+
+
 def stream_poll(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Saved feed responses replayed as a stream of whole polling sweeps."""
+    """Saved feed responses replayed as a stream of whole polling sweeps.
+
+    A later run with the same ``out`` delivers what was saved since, late pages of earlier sweeps included.
+    """
     from sluice.sources import feed_source
 
     run = Run(spark, out, "stream_poll")
     feed_source.register(spark)
-    stream = spark.readStream.format("sluice_sweeps").option("path", table_path(tables, "feed_responses")).load()
-    rows = stream.select("response_id", "feed", "sweep", "requested_page")
-    q = (
-        rows.writeStream.format("parquet").option("path", run.path("polled"))
-        .option("checkpointLocation", run.path("checkpoint")).trigger(availableNow=True).start()
-    )
+    saved = with_sweep(read_table(spark, tables, "feed_responses")).agg(F.max("sweep").alias("sweep"), F.count("*").alias("responses")).first()
+    options = {k: str(v) for k, v in saved.asDict().items() if v is not None}
+    stream = spark.readStream.format("sluice_sweeps").options(**options).load()
+    q = run_handler(stream, sweep_handler(tables, run.path("polled")), run.path("checkpoint"))
     q.awaitTermination()
-    return spark.read.schema(rows.schema).parquet(run.path("polled"))
+    polled = read_if_exists(spark, run.path("polled"))
+    if polled is None:
+        return spark.createDataFrame([], "response_id bigint, feed string, sweep int, requested_page int")
+    return polled
 
 
 def custom_feed(spark: SparkSession, tables: str) -> DataFrame:

@@ -103,6 +103,27 @@ def test_poll_stream_delivers_whole_sweeps(spark, sf001):
     assert sorted(polled.select("response_id", "sweep").collect()) == sorted(want.collect())
 
 
+def test_poll_stream_delivers_early_and_late_saved_responses(spark, out_dir):
+    from sluice.streaming import jobs as J
+
+    def save(*rows):
+        made_up = spark.createDataFrame(rows, "response_id long, feed string, requested_page int, at string, http_status int, body string")
+        made_up = made_up.withColumn("fetched_at", F.to_timestamp("at")).drop("at")
+        made_up.write.mode("append").parquet(os.path.join(out_dir, "feed_responses.parquet"))
+
+    def polled():
+        return sorted(tuple(r) for r in J.stream_poll(spark, out_dir, os.path.join(out_dir, "run")).select("response_id", "sweep").collect())
+
+    save((1, "movie", 1, "2024-08-31T23:00:00Z", 200, "{}"), (2, "movie", 1, "2024-09-01T07:00:00Z", 200, "{}"), (3, "tv", 1, None, 500, None))
+    first = sorted([(1, -1), (2, 1), (3, None)])
+    assert polled() == first
+    assert polled() == first
+    save((4, "movie", 2, "2024-09-01T08:00:00Z", 200, "{}"), (5, "movie", 3, "2024-08-31T23:30:00Z", 200, "{}"))
+    assert polled() == [*first, (4, 1), (5, -1)]
+    save((6, "movie", 1, "2024-09-01T13:00:00Z", 200, "{}"))
+    assert polled() == [*first, (4, 1), (5, -1), (6, 2)]
+
+
 def test_publish_stream_publishes_each_response_once_across_restarts(spark, sf001, out_dir):
     from sluice.plans import feeds
     from sluice.streaming import jobs as J
