@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def sparse_entries(vec: Column) -> Column:
     """The non-zero entries of a sparse ML vector as array<struct<index:int, value:double>>.
 
-    Uses the vector's JSON form (type, size, indices, values), which stays in
-    the JVM and never densifies a wide vector.
+    Reads the fields that the vector is stored in, so that a wide vector is never densified.
     """
-    parsed = F.from_json(F.to_json(F.struct(vec.alias("v"))), _VECTOR)["v"]
-    return F.arrays_zip(parsed["indices"].alias("index"), parsed["values"].alias("value"))
+    fields = F.unwrap_udt(vec)
+    return F.arrays_zip(fields["indices"].alias("index"), fields["values"].alias("value"))

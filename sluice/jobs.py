@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sluice.plans import catalog, feeds, files, insights, literals, rankings, text, topics
+from sluice.plans import catalog, feeds, files, insights, literals, rankings, sentiment, text, topics, trends
 from sluice.streaming import jobs as streaming
 
 JOBS = {
@@ -16,6 +16,7 @@ JOBS = {
     "index_update_export": catalog.index_update_export,
     "first_n": catalog.first_n,
     "delete_by_keys": catalog.delete_by_keys,
+    "index_delete_export": catalog.index_delete_export,
     "feeds_to_indexes": feeds.feeds_to_indexes,
     # ranking index
     "ranking_current": rankings.ranking_current,
@@ -33,6 +34,7 @@ JOBS = {
     "response_rejects": feeds.response_rejects,
     "envelope_wrap": feeds.envelope_wrap,
     "topic_route": feeds.topic_route,
+    "feed_requests": feeds.feed_requests,
     "json_encode": feeds.json_encode,
     "topic_publish": feeds.topic_publish,
     "feeds_to_landing": feeds.feeds_to_landing,
@@ -65,6 +67,10 @@ JOBS = {
     "page_copy_drift": insights.page_copy_drift,
     "ranking_movers": insights.ranking_movers,
     "index_orphans": insights.index_orphans,
+    "title_history": trends.title_history,
+    "title_rank_in_feed": trends.title_rank_in_feed,
+    "genre_daily_trend": trends.genre_daily_trend,
+    "landing_gaps": trends.landing_gaps,
     # literal lists
     "literal_list_explode": literals.literal_list_explode,
     "literal_list_rejects": literals.literal_list_rejects,
@@ -78,6 +84,8 @@ JOBS = {
     "label_index": text.label_index,
     "label_counts": text.label_counts,
     "tfidf_wide": text.tfidf_wide,
+    "title_sentiment": sentiment.title_sentiment,
+    "sentiment_model": sentiment.sentiment_model,
     "text_clean": text.text_clean,
     "remove_stopwords": text.remove_stopwords,
     "strip_punctuation": text.strip_punctuation,

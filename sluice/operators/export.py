@@ -1,6 +1,6 @@
-"""Bulk update requests for a search index.
+"""Bulk update and delete requests for a search index.
 
-One request per key: an action line naming the index and the document id, and
+One update request per key: an action line naming the index and the document id, and
 a body with the partial document (the refreshed metrics), the full insert
 document, and ``doc_as_upsert``. Null fields are written out.
 """
@@ -34,5 +34,16 @@ def bulk_lines(requests: DataFrame) -> DataFrame:
     return requests.select(F.concat_ws("\n", action, body).alias("value"))
 
 
+def delete_requests(rows: DataFrame, index: str, id_col: str) -> DataFrame:
+    """Columns index and id, one row per document to delete."""
+    return rows.select(F.lit(index).alias("index"), F.col(id_col).cast("string").alias("id"))
+
+
+def delete_lines(requests: DataFrame) -> DataFrame:
+    """One delete action line per request (column ``value``); a delete has no body line."""
+    target = F.struct(F.col("index").alias("_index"), F.col("id").alias("_id"))
+    return requests.select(F.to_json(F.struct(target.alias("delete"))).alias("value"))
+
+
 def write_bulk(requests: DataFrame, path: str) -> None:
     bulk_lines(requests).write.mode("errorifexists").text(path)

@@ -132,3 +132,12 @@ def first_n(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
 def delete_by_keys(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """The title index without the documents ``first_n`` returns."""
     return upsert.delete_first_n(title_index_table(spark, tables), "id", n)
+
+
+def index_delete_export(spark: SparkSession, tables: str, n: int = 100, out: str | None = None) -> DataFrame:
+    """One bulk delete request per document that ``delete_by_keys`` removes, also written as NDJSON text files."""
+    run = Run(spark, out, "index_delete_export")
+    requests = export.delete_requests(first_n(spark, tables, n), TITLE_INDEX_NAME, "id")
+    result = run.write_and_read(requests, "requests")
+    export.delete_lines(result).write.mode("errorifexists").text(run.path("bulk"))
+    return result

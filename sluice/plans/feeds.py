@@ -15,6 +15,7 @@ from sluice.operators.envelopes import topic_of, wrap
 from sluice.plans.run import Run
 from sluice.schemas import MOVIE_FIELDS, TITLE_COLUMNS, TITLE_FEEDS, TITLE_METRICS, TV_FIELDS
 from sluice.sources import responses as R
+from sluice.sources.feed_presets import FEED_HEADERS, FEED_OPTIONS
 from sluice.sources.tables import read_table
 
 RESPONSE_ORDER = ["fetched_at", "response_id"]
@@ -50,6 +51,14 @@ def topic_route(spark: SparkSession, tables: str) -> DataFrame:
     return read_responses(spark, tables).select("response_id", "feed", topic_of(F.col("feed")).alias("topic"))
 
 
+def feed_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The request that fetches each known page of the feeds again: its address and the names of its headers."""
+    pages = read_responses(spark, tables).where(F.col("feed").isin(*FEED_OPTIONS)).select("feed", F.col("requested_page").alias("page")).distinct()
+    url = F.create_map(*[F.lit(x) for feed, options in FEED_OPTIONS.items() for x in (feed, options["url"])])
+    headers = F.create_map(*[x for feed, names in FEED_HEADERS.items() for x in (F.lit(feed), F.array(*map(F.lit, names)))])
+    return pages.select("feed", "page", F.replace(url[F.col("feed")], F.lit("{page}"), F.col("page").cast("string")).alias("url"), headers[F.col("feed")].alias("headers"))
+
+
 def feed_pages(responses: DataFrame, feed: str, decoded: DataFrame | None = None) -> DataFrame:
     """Typed rows of one film or series feed, ``_reject`` flagging elements that cannot be keyed."""
     fields = MOVIE_FIELDS if feed == "movie" else TV_FIELDS

@@ -59,6 +59,16 @@ def fetch_url(url: str, headers: dict, timeout: float = 30.0) -> tuple[int, str]
         return int(e.code), e.read().decode("utf-8", errors="replace")
 
 
+def request_headers(options) -> dict[str, str]:
+    """Headers of a feed's requests: one for each ``header.<name>`` option, and the token of the environment."""
+    prefix = "header."
+    headers = {name[len(prefix):]: value for name, value in options.items() if name.startswith(prefix)} or {"accept": "application/json"}
+    token_env = options.get("token_env")
+    if token_env and os.environ.get(token_env):
+        headers[options.get("token_header", "Authorization")] = options.get("token_prefix", "Bearer ") + os.environ[token_env]
+    return headers
+
+
 def _pages(spec: str) -> range:
     first, _, last = str(spec).partition("-")
     return range(int(first), int(last or first) + 1)
@@ -81,10 +91,7 @@ class PagedFeedReader(DataSourceReader):
 
     def read(self, partition: _Page) -> Iterator[tuple]:
         o = self.options
-        headers = {"accept": "application/json"}
-        token_env = o.get("token_env")
-        if token_env and os.environ.get(token_env):
-            headers[o.get("token_header", "Authorization")] = o.get("token_prefix", "Bearer ") + os.environ[token_env]
+        headers = request_headers(o)
         feed = o.get("feed", "")
         for page in partition.pages:
             status, body = fetch_url(o["url"].replace("{page}", str(page)), headers, float(o.get("timeout", 30)))
@@ -154,7 +161,7 @@ class _PollPage(InputPartition):
 
 
 class PollStreamReader(DataSourceStreamReader):
-    """Options: ``feeds`` (JSON list of {feed, url, pages, token_env}) and ``interval_seconds``."""
+    """Options: ``feeds`` (JSON list of {feed, url, pages, token_env, ...}) and ``interval_seconds``."""
 
     def __init__(self, options: dict):
         import json
@@ -185,11 +192,7 @@ class PollStreamReader(DataSourceStreamReader):
 
     def read(self, partition: _PollPage) -> Iterator[tuple]:
         f = partition.feed
-        headers = {"accept": "application/json"}
-        token_env = f.get("token_env")
-        if token_env and os.environ.get(token_env):
-            headers[f.get("token_header", "Authorization")] = f.get("token_prefix", "Bearer ") + os.environ[token_env]
-        status, body = fetch_url(f["url"].replace("{page}", str(partition.page)), headers)
+        status, body = fetch_url(f["url"].replace("{page}", str(partition.page)), request_headers(f))
         now = dt.datetime.now(dt.timezone.utc)
         yield (response_id(f["feed"], partition.page, now), f["feed"], partition.page, now, status, body, partition.sweep)
 

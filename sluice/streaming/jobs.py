@@ -15,14 +15,12 @@ from sluice.operators import text as TX
 from sluice.plans import feeds
 from sluice.plans.run import Run, read_if_exists
 from sluice.sources import responses as R
+from sluice.sources.feed_presets import sweep_of
 from sluice.sources.tables import read_table, table_path
 from sluice.streaming import index_state as IS
 from sluice.streaming import landing as SL
 from sluice.streaming.sources import table_stream
 
-#: Feeds are polled every six hours, counted from 2024-09-01 00:00 UTC.
-SWEEP_ORIGIN_S, SWEEP_HOURS = 1_725_148_800, 6
-
 
 def stream_land(spark: SparkSession, tables: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the topics as a stream into the landing table; returns the landed view."""
@@ -209,8 +207,7 @@ def custom_batch_handler(spark: SparkSession, tables: str, out: str | None = Non
 
 def with_sweep(responses: DataFrame) -> DataFrame:
     """Add the polling sweep: whole periods of six hours since the first of September 2024 (UTC), negative before."""
-    since = F.unix_micros("fetched_at") - F.lit(SWEEP_ORIGIN_S * 1_000_000)
-    return responses.withColumn("sweep", F.floor(since / F.lit(SWEEP_HOURS * 3_600_000_000)).cast("int"))
+    return responses.withColumn("sweep", sweep_of("fetched_at"))
 
 
 def sweep_handler(tables: str, out_path: str):
