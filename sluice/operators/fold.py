@@ -13,22 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fold(rows: DataFrame, keys, order, first_cols, last_cols, keep_order: bool = False) -> DataFrame:
-    """One row per key: ``first_cols`` from the lowest ``order``, ``last_cols`` from the highest.
-
-    With ``keep_order`` the first and last order positions are kept as
-    ``_first_ord`` / ``_last_ord`` so that later batches can be merged safely.
-    """
+def fold(rows: DataFrame, keys, order, first_cols, last_cols) -> DataFrame:
+    """One row per key: ``first_cols`` from the lowest ``order``, ``last_cols`` from the highest."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     ord_ = F.struct(*[F.col(c) for c in order])
     aggs = [
         F.min_by(F.struct(*[F.col(c) for c in first_cols]), ord_).alias("_first"),
         F.max_by(F.struct(*[F.col(c) for c in last_cols]), ord_).alias("_last"),
     ]
-    if keep_order:
-        aggs += [F.min(ord_).alias("_first_ord"), F.max(ord_).alias("_last_ord")]
     out = rows.groupBy(*keys).agg(*aggs)
     cols = [*keys, *[F.col(f"_first.{c}").alias(c) for c in first_cols], *[F.col(f"_last.{c}").alias(c) for c in last_cols]]
-    if keep_order:
-        cols += ["_first_ord", "_last_ord"]
     return out.select(*cols)

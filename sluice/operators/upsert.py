@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many keys a delete list is joined by shuffle instead of broadcast.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
 def upsert(target: DataFrame, incoming: DataFrame, key: str, metrics, columns, insert: str = "full") -> DataFrame:
     """Apply ``incoming`` (one row per key) to ``target``.
 
@@ -50,43 +46,11 @@ def first_n(table: DataFrame, key: str, n: int = 100) -> DataFrame:
     return table.orderBy(F.col(key).asc_nulls_last()).limit(n)
 
 
-def delete_by_keys(table: DataFrame, victims: DataFrame, key: str, victim_count: int | None = None) -> DataFrame:
+def delete_by_keys(table: DataFrame, victims: DataFrame, key: str) -> DataFrame:
     """Every row of ``table`` whose key is not among ``victims``' keys."""
-    keys = victims.select(key).distinct()
-    if victim_count is not None and victim_count <= BROADCAST_KEY_LIMIT:
-        keys = F.broadcast(keys)
-    return table.join(keys, on=key, how="left_anti")
+    return table.join(victims.select(key), on=key, how="left_anti")
 
 
 def delete_first_n(table: DataFrame, key: str, n: int = 100) -> DataFrame:
     """Delete the documents ``first_n`` returns and keep the rest."""
-    return delete_by_keys(table, first_n(table, key, n), key, victim_count=n)
-
-
-def upsert_ordered(target: DataFrame, incoming: DataFrame, key: str, descriptive, metrics, insert: str = "full") -> DataFrame:
-    """An order-safe upsert for tables that store first and last order positions.
-
-    Both sides carry ``_first_ord`` and ``_last_ord`` (comparable values, such as
-    structs of day, page and position). Descriptive fields come from the side
-    with the lower first position, metrics from the side with the higher last
-    position; on a tie the target keeps its descriptive fields and the incoming
-    side supplies the metrics. Late or replayed batches are therefore harmless.
-    With ``insert="metrics"`` a new key gets only its metrics.
-    """
-    t = target.alias("t")
-    s = incoming.alias("s")
-    joined = t.join(s, on=key, how="full_outer")
-    has_t = F.col("t._first_ord").isNotNull()
-    has_s = F.col("s._first_ord").isNotNull()
-    s_first = has_s & (~has_t | (F.col("s._first_ord") < F.col("t._first_ord")))
-    s_last = has_s & (~has_t | (F.col("s._last_ord") >= F.col("t._last_ord")))
-    types = dict(incoming.dtypes)
-    cols = [F.col(key)]
-    for c in descriptive:
-        src = F.col(f"s.{c}") if insert == "full" else F.lit(None).cast(types[c])
-        cols.append(F.when(s_first & has_t, F.col(f"s.{c}")).when(s_first, src).otherwise(F.col(f"t.{c}")).alias(c))
-    for c in metrics:
-        cols.append(F.when(s_last, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-    first = F.when(s_first, F.col("s._first_ord")).otherwise(F.col("t._first_ord")).alias("_first_ord")
-    last = F.when(s_last, F.col("s._last_ord")).otherwise(F.col("t._last_ord")).alias("_last_ord")
-    return joined.select(*cols, first, last)
+    return delete_by_keys(table, first_n(table, key, n), key)

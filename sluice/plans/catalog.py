@@ -32,12 +32,10 @@ def type_rank():
     return F.when(F.col("type") == "movie", F.lit(0)).otherwise(F.lit(1))
 
 
-def fold_titles(rows: DataFrame, order=SNAPSHOT_ORDER, keep_order: bool = False) -> DataFrame:
+def fold_titles(rows: DataFrame, order=SNAPSHOT_ORDER) -> DataFrame:
     """One row per id: descriptive fields from the first row, metrics from the last."""
     rows = rows.withColumn("_type_rank", type_rank())
-    out = fold(rows, "id", order, DESCRIPTIVE, TITLE_METRICS, keep_order=keep_order)
-    extra = ["_first_ord", "_last_ord"] if keep_order else []
-    return out.select(*TITLE_COLUMNS, *extra)
+    return fold(rows, "id", order, DESCRIPTIVE, TITLE_METRICS).select(*TITLE_COLUMNS)
 
 
 def snapshot_titles(messages: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def snapshot_titles(messages: DataFrame) -> DataFrame:
 
 def films_winners_and_rejects(messages: DataFrame) -> DataFrame:
     """One decoding pass over the films topic: winning page copies and rejected messages."""
-    return latest_copies_or_rejects(M.decode(messages.where(F.col("topic") == "films")))
+    return latest_copies_or_rejects(M.decode(messages.where(F.col("topic") == "films")).drop("envelope", "key"))
 
 
 def title_index_table(spark: SparkSession, tables: str) -> DataFrame:

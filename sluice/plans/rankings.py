@@ -40,11 +40,10 @@ def snapshot_rankings(messages: DataFrame) -> DataFrame:
     return ranking_rows_of(latest_envelopes(messages.where(F.col("topic") == "sports"), types=["sport_ranking"]))
 
 
-def fold_rankings(rows: DataFrame, order=RANKING_ORDER, keep_order: bool = False) -> DataFrame:
+def fold_rankings(rows: DataFrame, order=RANKING_ORDER) -> DataFrame:
     """One row per nameCode: name from its first row, metrics from its last."""
-    out = fold(rows, "nameCode", order, ["name"], RANKING_METRICS, keep_order=keep_order)
-    extra = ["_first_ord", "_last_ord"] if keep_order else []
-    return out.withColumn("type", F.lit("sport_ranking")).select(*RANKING_COLUMNS, *extra)
+    out = fold(rows, "nameCode", order, ["name"], RANKING_METRICS)
+    return out.withColumn("type", F.lit("sport_ranking")).select(*RANKING_COLUMNS)
 
 
 def ranking_index_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,7 +58,7 @@ def ranking_current(spark: SparkSession, tables: str, out: str | None = None, st
     """The team ranking index after loading the latest copy of every sports page."""
     run = Run(spark, out, "ranking_current", strict)
     sports = read_messages(spark, tables, "sports")
-    both = latest_copies_or_rejects(M.decode(sports)).persist()
+    both = latest_copies_or_rejects(M.decode(sports).drop("envelope", "key")).persist()
     rows = ranking_rows_of(both.where(F.col("error").isNull())).persist()
     try:
         run.quarantine(M.rejected(both), "messages")

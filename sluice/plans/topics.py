@@ -26,16 +26,16 @@ def read_messages(spark: SparkSession, tables: str, topic: str | None = None) ->
     return df.where(F.col("topic") == topic) if topic else df
 
 
-def accepted_envelopes(messages: DataFrame, distinct: bool = False) -> DataFrame:
-    """Accepted envelopes; with ``distinct`` copies of a message are dropped first."""
-    if distinct:
-        messages = M.distinct_messages(messages)
+def accepted_envelopes(messages: DataFrame) -> DataFrame:
     return M.accepted(M.decode(messages))
 
 
 def latest_envelopes(messages: DataFrame, types=None) -> DataFrame:
-    """The latest accepted copy per (type, snapshot_date, page); rejected messages never win."""
-    env = M.accepted(M.decode(messages))
+    """The latest accepted copy per (type, snapshot_date, page); rejected messages never win.
+
+    Only the parsed records are shuffled, not the text that they came from.
+    """
+    env = M.accepted(M.decode(messages)).drop("envelope", "key")
     if types:
         env = env.where(F.col("type").isin(*types))
     return latest_copies(env, order=MESSAGE_ORDER)

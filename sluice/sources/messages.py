@@ -21,15 +21,6 @@ from sluice.schemas import FEEDS
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); rows sharing that key are copies of one message.
-
-    Jobs prefer to drop copies after projecting their (smaller) output, which
-    shuffles less than dropping them from the raw messages.
-    """
-    return messages.dropDuplicates(MESSAGE_KEY)
-
-
 def decode(messages: DataFrame, payload: bool = True) -> DataFrame:
     """Decode every message; ``error`` is null for accepted envelopes.
 

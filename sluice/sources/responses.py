@@ -73,7 +73,7 @@ def decode(responses: DataFrame) -> DataFrame:
         "response_id", "feed", "requested_page", "fetched_at", "http_status",
         utc_date(F.col("fetched_at")).alias("snapshot_date"),
         "is_object", "results", "rankings", "body_page",
-        page.alias("page"), error.alias("error"), F.col("_v").alias("body_json"),
+        page.alias("page"), error.alias("error"),
     ))
 
 

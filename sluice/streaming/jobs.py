@@ -16,6 +16,7 @@ from sluice.plans import feeds
 from sluice.plans.run import Run, read_if_exists
 from sluice.sources import responses as R
 from sluice.sources.feed_presets import sweep_of
+from sluice.sources.messages import MESSAGE_KEY
 from sluice.sources.tables import read_table, table_path
 from sluice.streaming import index_state as IS
 from sluice.streaming import landing as SL
@@ -72,8 +73,12 @@ def stream_feeds_to_landing(spark: SparkSession, tables: str, out: str | None =
     return view.select("type", "snapshot_date", "page", "response_id", "record_count")
 
 
-def publish_batch_handler(messages_path: str, quarantine_path: str, stop_after: int | None = None):
-    """A foreachBatch handler publishing each accepted response once (idempotent on response_id)."""
+def publish_batch_handler(messages_path: str | None, quarantine_path: str, stop_after: int | None = None, kafka_options: dict | None = None):
+    """A foreachBatch handler publishing accepted responses.
+
+    A replayed batch adds nothing to a topic table at ``messages_path``. With ``kafka_options`` messages go to a live
+    topic instead, where a replay sends them again.
+    """
     budget = SL.BatchBudget(stop_after)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -81,20 +86,32 @@ def publish_batch_handler(messages_path: str, quarantine_path: str, stop_after:
         if batch.isEmpty():
             return
         dec = R.decode(batch).persist()
-        landing.append(spark, R.rejected(dec), quarantine_path, ["response_id"], partition_cols=())
-        landing.append(spark, feeds.messages(batch, dec), messages_path, ["response_id"], partition_cols=("topic",))
+        SL.append_batch(spark, R.rejected(dec), quarantine_path, ["response_id"], batch_id)
+        messages = feeds.messages(batch, dec)
+        if kafka_options:
+            feeds.publish(messages, kafka_options)
+        else:
+            SL.append_batch(spark, messages, messages_path, ["response_id"], batch_id, partition_cols=("topic",))
         dec.unpersist()
         budget.spend(batch_id)
 
     return handle
 
 
+def start_publishing(responses: DataFrame, quarantine_path: str, checkpoint: str, messages_path: str | None = None,
+                     kafka_options: dict | None = None, processing_time: str | None = None):
+    """Publish a stream of responses to a live topic (``kafka_options``) or a topic table (``messages_path``)."""
+    if not kafka_options and not messages_path:
+        raise ValueError("give kafka_options or messages_path")
+    handler = publish_batch_handler(messages_path, quarantine_path, kafka_options=kafka_options)
+    return SL.start(responses.writeStream.foreachBatch(handler), checkpoint, processing_time)
+
+
 def stream_topic_publish(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Feed responses published to their topics as a stream; shows each message with its header."""
     run = Run(spark, out, "stream_topic_publish")
     stream = table_stream(spark, tables, "feed_responses")
-    handler = publish_batch_handler(run.path("messages"), run.path("quarantine/responses"))
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", run.path("checkpoint")).trigger(availableNow=True).start()
+    q = start_publishing(stream, run.path("quarantine/responses"), run.path("checkpoint"), run.path("messages"))
     SL.run_to_end(q)
     published = read_if_exists(spark, run.path("messages"))
     if published is None:
@@ -125,7 +142,7 @@ def subscribe_handler(out_path: str):
         rows = batch.select(
             "topic", "partition", "offset", F.col("key").cast("string").alias("key"), F.col("timestamp").alias("message_ts")
         )
-        landing.append(spark, rows, out_path, ["topic", "partition", "offset"], partition_cols=())
+        SL.append_batch(spark, rows, out_path, MESSAGE_KEY, batch_id)
 
     return handle
 
@@ -159,7 +176,7 @@ def read_by_group(spark: SparkSession, group_dir: str) -> DataFrame:
     rows = read_if_exists(spark, f"{group_dir}/read")
     if rows is None:
         return spark.createDataFrame([], "topic string, partition int, offset bigint, key string, message_ts timestamp")
-    return rows
+    return rows.drop("batch").dropDuplicates(MESSAGE_KEY)  # copies of a message may arrive in several batches
 
 
 def topic_subscribe(spark: SparkSession, tables: str, topic: str = "films", start: str = "latest", out: str | None = None) -> DataFrame:
@@ -189,7 +206,7 @@ def batch_summary_handler(out_path: str):
             F.count_if(F.col("error").isNull()).alias("accepted"),
             F.count_if(F.col("error").isNotNull()).alias("rejected"),
         ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        landing.append(batch.sparkSession, summary, out_path, ["batch_id", "topic"], partition_cols=())
+        SL.append_batch(batch.sparkSession, summary, out_path, ["topic"], batch_id)
 
     return handle
 

@@ -9,7 +9,7 @@ is the same for every batch split, trigger interval or restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluice.operators import landing
 from sluice.plans import feeds
@@ -22,8 +22,18 @@ class StopAfter(Exception):
     """Raised by a handler to stop a stream after a number of batches (as a crash would)."""
 
 
-def _append_rejects(spark: SparkSession, rejects: DataFrame, path: str, key) -> None:
-    landing.append(spark, rejects, path, key, partition_cols=())
+def append_batch(spark: SparkSession, rows: DataFrame, path: str, key, batch_id: int, partition_cols=()) -> None:
+    """Append a micro-batch to its own partition ``batch``, where a replay finds the rows it wrote before.
+
+    The cost depends on the batch alone, not on what earlier ones wrote.
+    """
+    landing.append(spark, rows, f"{path}/batch={batch_id}", key, partition_cols)
+
+
+def start(writer: DataStreamWriter, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start a query that drains what is there and stops or, with ``processing_time``, runs until stopped."""
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 class BatchBudget:
@@ -52,7 +62,7 @@ def message_batch_handler(landing_path: str, quarantine_path: str, stop_after: i
         if batch.isEmpty():
             return
         dec = M.decode(batch).persist()
-        _append_rejects(spark, M.rejected(dec), quarantine_path, M.MESSAGE_KEY)
+        append_batch(spark, M.rejected(dec), quarantine_path, M.MESSAGE_KEY, batch_id)
         land_messages(spark, batch, landing_path, dec)
         dec.unpersist()
         budget.spend(batch_id)
@@ -61,12 +71,9 @@ def message_batch_handler(landing_path: str, quarantine_path: str, stop_after: i
 
 
 def start_message_landing(messages: DataFrame, landing_path: str, quarantine_path: str, checkpoint: str,
-                          available_now: bool = True, processing_time: str | None = None,
-                          stop_after: int | None = None) -> StreamingQuery:
+                          processing_time: str | None = None, stop_after: int | None = None) -> StreamingQuery:
     writer = messages.writeStream.foreachBatch(message_batch_handler(landing_path, quarantine_path, stop_after))
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
-    return writer.start()
+    return start(writer, checkpoint, processing_time)
 
 
 def run_to_end(query: StreamingQuery) -> bool:
@@ -98,13 +105,14 @@ def response_batch_handler(landing_path: str, quarantine_path: str):
         if batch.isEmpty():
             return
         dec = R.decode(batch).persist()
-        _append_rejects(spark, R.rejected(dec), quarantine_path, ["response_id"])
+        append_batch(spark, R.rejected(dec), quarantine_path, ["response_id"], batch_id)
         feeds.land_responses(spark, batch, landing_path, dec)
         dec.unpersist()
 
     return handle
 
 
-def start_response_landing(responses: DataFrame, landing_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
+def start_response_landing(responses: DataFrame, landing_path: str, quarantine_path: str, checkpoint: str,
+                           processing_time: str | None = None) -> StreamingQuery:
     writer = responses.writeStream.foreachBatch(response_batch_handler(landing_path, quarantine_path))
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return start(writer, checkpoint, processing_time)

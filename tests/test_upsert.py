@@ -23,24 +23,6 @@ def _as_dict(df):
     return {r["id"]: (r["title"], r["vote_count"]) for r in df.collect()}
 
 
-def test_ordered_upsert_full_insert(spark):
-    target, incoming = _frames(spark)
-    t = target.select(*COLS, F.col("ord").alias("_first_ord"), F.col("ord").alias("_last_ord"))
-    s = fold(incoming, "id", ["ord"], ["title"], ["vote_count"], keep_order=True)
-    s = s.withColumn("_first_ord", F.col("_first_ord.ord")).withColumn("_last_ord", F.col("_last_ord.ord"))
-    got = _as_dict(upsert.upsert_ordered(t, s, "id", ["title"], ["vote_count"], "full"))
-    assert got == {1: ("Old", 20), 2: ("Kept", 5), 3: ("First", 2), 4: ("Wiped", None), 5: ("Late", 9)}
-
-
-def test_ordered_upsert_metrics_only_insert(spark):
-    target, incoming = _frames(spark)
-    t = target.select(*COLS, F.col("ord").alias("_first_ord"), F.col("ord").alias("_last_ord"))
-    s = fold(incoming, "id", ["ord"], ["title"], ["vote_count"], keep_order=True)
-    s = s.withColumn("_first_ord", F.col("_first_ord.ord")).withColumn("_last_ord", F.col("_last_ord.ord"))
-    got = _as_dict(upsert.upsert_ordered(t, s, "id", ["title"], ["vote_count"], "metrics"))
-    assert got == {1: ("Old", 20), 2: ("Kept", 5), 3: (None, 2), 4: ("Wiped", None), 5: ("Late", 9)}
-
-
 def test_plain_upsert_takes_last_incoming_metrics(spark):
     target, incoming = _frames(spark)
     folded = fold(incoming, "id", ["ord"], ["title"], ["vote_count"])
