@@ -64,6 +64,46 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.balanced_shards(links.limit(0), links.limit(0), 6, run_folder(spark)).count() == 0
 
 
+def _kept_pairs(rows, shards) -> float:
+    """Share of linked pairs that are in one shard."""
+    together = pairs = 0
+    for _, one in rows.assign(shard=rows["doc_id"].map(shards)).dropna().groupby("hub"):
+        pairs += len(one) * (len(one) - 1)
+        together += sum(n * (n - 1) for n in one["shard"].value_counts())
+    return together / pairs
+
+
+def test_shards_keep_groups_together_without_unlinked_documents(spark):
+    fours = [(i, f"t{i // 4}") for i in range(960)]
+    large = [(i, "large" if i < 320 else f"t{i // 2}" if i < 900 else None) for i in range(960)]
+    crossed = [(i, f"t{i // 4}") for i in range(960)] + [(i, f"c{i // 8}") for i in range(0, 960, 4)]
+    for hubs, least in ((fours, 1.0), (large, 0.3), (crossed, 0.9)):
+        links = spark.createDataFrame(hubs, "doc_id long, hub string")
+        placed = sharding.balanced_shards(links.select("doc_id").distinct(), links, 8, run_folder(spark)).toPandas()
+        assert placed.groupby("shard").size().tolist() == [120] * 8
+        assert all(sorted(one) == list(range(120)) for _, one in placed.groupby("shard")["slot"])
+        shards = placed.set_index("doc_id")["shard"]
+        assert _kept_pairs(links.toPandas(), shards) >= least
+        if hubs is large:
+            assert sum(shards[i] == shards[i + 1] for i in range(320, 900, 2)) >= 283
+
+
+def test_shard_plan_fills_every_shard_and_splits_few_groups():
+    rng = random.Random(3)
+    for _ in range(200):
+        rooms = [rng.randint(20, 22) for _ in range(5)]
+        counts, left = {}, sum(rooms)
+        while left > 1 and rng.random() < 0.95:
+            size = rng.randint(2, min(left, 30))
+            counts[size] = counts.get(size, 0) + 1
+            left -= size
+        whole, cuts = sharding.plan(counts, rooms)
+        filled = [sum((w[2] - w[1]) * w[0] for w in whole if w[3] == s) + sum(c[2] - c[1] for c in cuts if c[3] == s) for s in range(5)]
+        assert filled == rooms
+        assert {size: sum(w[2] - w[1] for w in whole if w[0] == size) for size in counts} == counts
+        assert sum(w[3] is None for w in whole) <= 5
+
+
 def test_fingerprints_of_equal_edited_and_other_texts(spark):
     rng = random.Random(2)
     words = [f"term{i}" for i in range(3000)]
