@@ -22,21 +22,22 @@ LEAST_WORDS = 20
 MOST_REPEATED = 30
 
 #: Lowest and highest zstandard ratio (level 3, compressed / plain bytes) of acceptable text by length in bytes;
-#: between two lengths the limits follow the logarithm of the length. Shorter texts have no limits.
+#: between two lengths the limits follow the logarithm of the length. Shorter texts have no limits. The upper limits lie
+#: between the highest ratios of good English, German, French and Spanish text and, from 1024 bytes on, those of random letters and digits.
 BANDS = [
-    (128, 0.45, 1.10),
-    (256, 0.50, 0.95),
-    (512, 0.49, 0.85),
-    (1024, 0.475, 0.75),
-    (2048, 0.452, 0.72),
-    (4096, 0.434, 0.70),
-    (8192, 0.418, 0.70),
-    (16384, 0.406, 0.70),
-    (32768, 0.396, 0.70),
-    (65536, 0.386, 0.70),
+    (128, 0.45, 1.00),
+    (256, 0.50, 0.88),
+    (512, 0.49, 0.75),
+    (1024, 0.475, 0.66),
+    (2048, 0.452, 0.62),
+    (4096, 0.434, 0.60),
+    (8192, 0.418, 0.59),
+    (16384, 0.406, 0.58),
+    (32768, 0.396, 0.58),
+    (65536, 0.386, 0.58),
 ]
 CHUNK_BYTES = 4096
-#: A text is rejected if more than this share of its whole chunks is outside the band.
+#: A text is rejected if chunks outside the band for their length hold more than this share of its bytes.
 MOST_BAD_CHUNKS = 0.25
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, bad_chunks double, base_failed boolean, kept boolean"
@@ -90,10 +91,13 @@ def measure(text: str | None, compress) -> tuple:
     repeated = repeated_words(words)
     low, high = limits(len(data))
     ratio = len(compress(data)) / len(data) if data else 0.0
-    chunk_low, chunk_high = limits(CHUNK_BYTES)
-    chunks = len(data) // CHUNK_BYTES
-    parts = [len(compress(data[i * CHUNK_BYTES : (i + 1) * CHUNK_BYTES])) / CHUNK_BYTES for i in range(chunks)] if chunks > 1 else []
-    bad = sum(not chunk_low <= r <= chunk_high for r in parts) / max(1, len(parts))
+    bad = 0
+    if len(data) > CHUNK_BYTES:
+        for at in range(0, len(data), CHUNK_BYTES):
+            chunk = data[at : at + CHUNK_BYTES]
+            chunk_low, chunk_high = limits(len(chunk))
+            bad += 0 if chunk_low <= len(compress(chunk)) / len(chunk) <= chunk_high else len(chunk)
+    bad /= max(1, len(data))
     failed = n < LEAST_WORDS or 100 * repeated > MOST_REPEATED * n
     return (
         n,

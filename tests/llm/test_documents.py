@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 
@@ -154,3 +155,15 @@ def test_quality_measures_and_bands(spark):
     texts = [(0, prose), (1, "spam eggs " * 500), (2, noise), (3, None)]
     rows = spark.createDataFrame(texts, "doc_id long, text string").select("doc_id", quality.measures("text").alias("m")).collect()
     assert {r["doc_id"]: r["m"]["kept"] for r in rows} == {0: True, 1: False, 2: False, 3: False}
+
+
+def test_quality_finds_junk_in_any_part_of_a_text():
+    rng = random.Random(9)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(1500)]
+    prose = " ".join(rng.choices(words, k=4000))
+    # Made up for the test: encoded random bytes, and words of random letters and digits.
+    encoded = base64.b64encode(rng.randbytes(3000)).decode()
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=rng.randint(3, 9))) for _ in range(900))
+    compress = zstandard.ZstdCompressor(level=3).compress
+    kept = [quality.measure(text, compress)[-1] for text in (prose[:12_200], prose[:4100] + encoded[:3900], prose[:8200] + encoded, noise, noise[:2000])]
+    assert kept == [True, False, False, False, False]
