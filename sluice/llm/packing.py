@@ -1,10 +1,9 @@
 """Packing documents into sequences of a fixed number of tokens.
 
-Every partition packs its own rows by best-fit decreasing. Dual-feasible functions then give a lower bound
-on the number of sequences that any packing of these rows needs. A partition that meets its bound is
-certified and keeps its sequences, but for the emptiest one, as the bound is rounded up once in every
-partition. A partition with a gap gives up all sequences that have room left. What was given up is dealt out
-anew, whole sequences at a time, and packed again.
+Rows are spread over partitions by a hash, so that each has sizes of all kinds however the table is sorted, and every
+partition packs its rows by best-fit decreasing. Dual-feasible functions give a lower bound on the number of
+sequences that any packing of the whole table needs. While there are more sequences than that, all that have room left
+are dealt out anew, whole sequences at a time, and packed again, until this saves no more sequences.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from sluice.llm.units import CACHE_UNITS
 
 #: Rows that meet in one task when sequences are exchanged.
 GROUP_ROWS = 1_000_000
+#: Rows that are packed together at first.
+SPREAD_ROWS = 100_000
 CUT_ROWS = 2000
 
 
@@ -77,9 +78,12 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, places
 
 
-def least_bins(sizes: np.ndarray, capacity: int) -> int:
-    """The best bound of two families of dual-feasible functions on the number of bins."""
-    counts = np.bincount(sizes, minlength=capacity + 1)
+def least_bins(sizes: np.ndarray, capacity: int, times: np.ndarray | None = None) -> int:
+    """The best bound of two families of dual-feasible functions on the number of bins.
+
+    ``times`` says how often each size occurs, once if not given.
+    """
+    counts = np.bincount(sizes, times, minlength=capacity + 1).astype(np.int64)
     size = np.arange(capacity + 1)
     best = int(-(-(counts * size).sum() // capacity))
     items, total = np.concatenate([[0], np.cumsum(counts)]), np.concatenate([[0], np.cumsum(counts * size)])
@@ -97,12 +101,12 @@ def least_bins(sizes: np.ndarray, capacity: int) -> int:
     return best
 
 
-def pack(rows: DataFrame, folder: str, capacity: int, size: str = "length", rounds: int = 2) -> DataFrame:
+def pack(rows: DataFrame, folder: str, capacity: int, size: str = "length") -> DataFrame:
     """Add ``sequence_id`` (long, unique) and ``offset`` (long, gapless from 0 in its sequence) to every row.
 
     ``size`` holds whole numbers from 0 to ``capacity``; another value or null is an error. Other columns stay;
     columns named ``sequence_id``, ``offset`` or ``open`` are replaced. An empty table gives an empty one.
-    Each round is written under ``folder``, shared by all executors.
+    Rows are spread by a hash of all their columns. Each round is written under ``folder``, shared by all executors.
     """
     spark = rows.sparkSession
     rows = rows.drop("sequence_id", "offset", "open")
@@ -119,27 +123,31 @@ def pack(rows: DataFrame, folder: str, capacity: int, size: str = "length", roun
             sizes = frame[size].to_numpy(np.int64)
             bins, places = best_fit(sizes, capacity)
             filled = np.bincount(bins, sizes)
-            given_up = filled < capacity
-            if len(filled) <= least_bins(sizes, capacity):
-                given_up &= np.arange(len(filled)) == filled.argmin()
             first = (step << 52) + (TaskContext.get().partitionId() << 32)
-            yield frame.assign(sequence_id=first + bins, offset=places, open=given_up[bins])
+            yield frame.assign(sequence_id=first + bins, offset=places, open=(filled < capacity)[bins])
 
         return pack_partition
 
-    last = rows.mapInPandas(packer(0), schema)
-    last.write.parquet(f"{folder}/round=0")
-    done = [last := spark.read.schema(schema).parquet(f"{folder}/round=0")]
-    for step in range(1, rounds + 1):
-        moving = last.where("open")
-        n = moving.count()
-        if not n:
+    def packed(dealt: DataFrame, step: int) -> tuple[DataFrame, dict[bool, int]]:
+        """The rows packed anew, and the number of sequences with and without room."""
+        dealt.mapInPandas(packer(step), schema).write.parquet(f"{folder}/round={step}")
+        table = spark.read.schema(schema).parquet(f"{folder}/round={step}")
+        return table, {r["open"]: r["n"] for r in table.groupBy("open").agg(F.countDistinct("sequence_id").alias("n")).collect()}
+
+    parts = max(1, -(-rows.count() // SPREAD_ROWS))
+    last, counts = packed(rows.repartition(parts, F.xxhash64(*rows.columns)), 0)
+    histogram = last.groupBy(size).count().collect()
+    least = least_bins(np.array([r[0] for r in histogram], np.int64), capacity, np.array([r[1] for r in histogram], np.int64))
+    done, full, step = [], counts.get(False, 0), 0
+    while full + counts.get(True, 0) > least:
+        moving, step = last.where("open"), step + 1
+        dealt = moving.repartition(-(-moving.count() // GROUP_ROWS), F.xxhash64("sequence_id", F.lit(step)))
+        new, new_counts = packed(dealt.drop("sequence_id", "offset", "open"), step)
+        if sum(new_counts.values()) >= counts[True]:
             break
-        done[-1] = last.where("not open")
-        dealt = moving.repartition(-(-n // GROUP_ROWS), F.xxhash64("sequence_id", F.lit(step)))
-        dealt.drop("sequence_id", "offset", "open").mapInPandas(packer(step), schema).write.parquet(f"{folder}/round={step}")
-        done.append(last := spark.read.schema(schema).parquet(f"{folder}/round={step}"))
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    return result.drop("open")
+        done.append(last.where("not open"))
+        last, counts = new, new_counts
+        full += counts.get(False, 0)
+    for part in done:
+        last = last.unionByName(part)
+    return last.drop("open")

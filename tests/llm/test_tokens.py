@@ -87,3 +87,16 @@ def test_bound_never_exceeds_the_fewest_bins():
         sizes = rng.integers(1, 13, rng.integers(1, 8))
         bins, _ = packing.best_fit(sizes, 12)
         assert packing.least_bins(sizes, 12) <= fewest(sizes.tolist()) <= bins.max() + 1
+
+
+def test_packing_of_a_sorted_table_needs_no_more_sequences(spark):
+    rows = spark.range(0, 2000, 1, 2).selectExpr("id as key", "0 as piece", "if(id < 1000, 600L, 400L) as length")
+    packed = packing.pack(rows, run_folder(spark), 1024)
+    assert packed.count() == 2000 and packed.select("sequence_id").distinct().count() == 1000
+
+
+def test_packing_deals_anew_what_separate_partitions_left(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SPREAD_ROWS", 100)
+    rows = spark.range(0, 2000, 1, 2).selectExpr("id as key", "0 as piece", "if(id < 1000, 600L, 400L) as length")
+    packed = packing.pack(rows, run_folder(spark), 1024)
+    assert packed.count() == 2000 and packed.select("sequence_id").distinct().count() == 1000
