@@ -31,18 +31,27 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group linked by near copies."""
-    groups = ngram_join.join(docs, run_folder(spark, label="copies"))
-    return docs.join(groups.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group linked by near copies.
+
+    Rows are told apart by a stored number, as ids may be null or repeated. Null ids come after all others.
+    """
+    folder = run_folder(spark, label="copies")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    rows = spark.read.parquet(f"{folder}/documents")
+    groups = ngram_join.join(rows, folder, key="_row").select("_row", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("class_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its token ids and its place in a sequence."""
     folder = run_folder(spark, label="packing")
-    packing.cut(docs, tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS, cache_units=CACHE_UNITS).write.parquet(f"{folder}/pieces")
+    pieces = packing.cut(docs, tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS, cache_units=CACHE_UNITS)
+    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     places = packing.pack(pieces.drop("ids"), folder, SEQUENCE_TOKENS)
-    return places.join(pieces.select("key", "piece", "ids"), ["key", "piece"]).withColumnRenamed("key", "doc_id")
+    return places.join(pieces.select("_row", "ids"), "_row").drop("_row").withColumnRenamed("key", "doc_id")
 
 
 STAGES = [

@@ -63,13 +63,18 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put all documents into 24 shards of equal counts that keep copies of a text together."""
     folder = run_folder(spark, label="shards")
     text = F.coalesce("text", F.lit(""))
+    # Rows are told apart by a stored number, as ids may be null or repeated.
     documents = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.sha2(text, 256).alias("hub")
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.sha2(text, 256).alias("hub"),
     )
     documents.write.parquet(f"{folder}/documents")
     documents = spark.read.parquet(f"{folder}/documents")
-    placed = sharding.balanced_shards(documents, documents.select("doc_id", "hub"), SHARDS, folder)
-    return documents.join(placed, "doc_id").select(
+    placed = sharding.balanced_shards(documents, documents.select("row", "hub"), SHARDS, folder, key="row")
+    return documents.join(placed, "row").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -10,7 +10,7 @@ import zstandard
 
 from pyspark.sql import functions as F
 
-from sluice.llm import fingerprints, ngram_join, quality, sharding, toxicity
+from sluice.llm import fingerprints, jobs, ngram_join, quality, sharding, toxicity
 from sluice.workspace import run_folder
 
 
@@ -105,6 +105,15 @@ def test_shard_plan_fills_every_shard_and_splits_few_groups():
         assert sum(w[3] is None for w in whole) <= 5
 
 
+def test_sharding_keeps_rows_with_null_and_repeated_ids(spark):
+    folder = run_folder(spark)
+    rows = [(None, "a"), (None, "b"), (1, "c"), (1, "c"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    got = jobs.shard_documents(spark, folder).collect()
+    assert sorted(str(r["doc_id"]) for r in got) == ["1", "1", "2", "None", "None"]
+    assert len({(r["shard"], r["slot"]) for r in got}) == 5
+
+
 def test_fingerprints_of_equal_edited_and_other_texts(spark):
     rng = random.Random(2)
     words = [f"term{i}" for i in range(3000)]

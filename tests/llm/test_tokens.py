@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sluice.llm import bpe, packing, simple8b, token_files
 from sluice.workspace import run_folder
 
@@ -100,3 +101,16 @@ def test_packing_deals_anew_what_separate_partitions_left(spark, monkeypatch):
     rows = spark.range(0, 2000, 1, 2).selectExpr("id as key", "0 as piece", "if(id < 1000, 600L, 400L) as length")
     packed = packing.pack(rows, run_folder(spark), 1024)
     assert packed.count() == 2000 and packed.select("sequence_id").distinct().count() == 1000
+
+
+def test_pipeline_stages_keep_rows_with_null_and_repeated_ids(spark):
+    rows = [(None, "one text"), (None, "another text"), (1, "a third text"), (1, "a third text"), (1, "not the same"), (None, "seen twice"), (5, "seen twice")]
+    folder = run_folder(spark)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents")
+    left = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{folder}/documents"), folder)
+    left.write.parquet(f"{folder}/left")
+    left = spark.read.parquet(f"{folder}/left")
+    assert sorted(map(str, left.collect())) == sorted(str(r) for r in spark.createDataFrame([*rows[:3], rows[4], rows[6]], left.schema).collect())
+    packed = corpus_pipeline.pack(spark, left, folder).collect()
+    assert sorted(str(r["doc_id"]) for r in packed) == ["1", "1", "5", "None", "None"]
+    assert len({(r["sequence_id"], r["offset"]) for r in packed}) == 5
