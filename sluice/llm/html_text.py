@@ -34,13 +34,14 @@ LINK_DENSITY = 0.35
 #: Elements whose content is never shown as text.
 RAW = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title"
 BOILERPLATE_TAGS = frozenset("nav header footer aside form button menu dialog head".split())
-#: Parts of class names, ids and roles that mark boilerplate.
-BOILERPLATE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus
-    |footer|legal|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing
-    |sidebar|social|sponsor\w*|subscribe|toolbar|widget)\b""",
-    re.I | re.X,
-)
+#: Class names, ids and roles that mark boilerplate: these words alone, together, or with a word for a place or a kind of box.
+#: Names with other parts, such as ``with-sidebar`` or ``no-comments``, say something of the page around.
+_MARKS = r"""(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|legal|masthead|menu|modal|nav
+    |navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe
+    |toolbar|widget)"""
+_PLACES = "(?:site|main|page|top|bottom|primary|secondary|list|links|box|bar|buttons?|block|item|area|section)"
+BOILERPLATE_NAME = re.compile(rf"(?:{_PLACES}-)*{_MARKS}(?:-(?:{_MARKS}|{_PLACES}))*", re.I | re.X)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 MAIN_TAGS = frozenset(["article", "main"])
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2
@@ -63,6 +64,11 @@ class Block:
     link_chars: int
 
 
+def marked(attributes: str) -> bool:
+    """Whether a class name, id or role among the attributes of an element marks boilerplate."""
+    return any(BOILERPLATE_NAME.fullmatch(name) for values in NAMES.findall(attributes) for name in "".join(values).split())
+
+
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order. Unclosed and misplaced tags are taken as browsers do, roughly."""
     found: list[Block] = []
@@ -105,8 +111,10 @@ def blocks(html: str) -> list[Block]:
                 if name in MAIN_TAGS or name in BOILERPLATE_TAGS:
                     sections += 1
                     section, in_main = sections, in_main or name in MAIN_TAGS
+                if name in MAIN_TAGS and not stack[-1][2]:  # the name of a wrapper does not tell of the article in it
+                    boilerplate = any(element[0] in BOILERPLATE_TAGS for element in stack)
                 outer = name in ("html", "body") or name in MAIN_TAGS
-                boilerplate = boilerplate or name in BOILERPLATE_TAGS or not outer and bool(BOILERPLATE_NAMES.search(token[4] or token[7] or ""))
+                boilerplate = boilerplate or name in BOILERPLATE_TAGS or not outer and marked(token[4] or token[7] or "")
                 stack.append((name, section, in_main, boilerplate))
             elif ends:
                 for depth in range(len(stack) - 1, 0, -1):

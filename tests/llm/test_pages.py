@@ -21,6 +21,14 @@ def test_main_text():
     assert html_text.main_text(f"<body><ul>{menu}</ul><div><p>{PROSE}</p><p>End.</p></div>") == f"{PROSE}\nEnd."
 
 
+def test_names_of_page_wrappers_do_not_hide_the_text():
+    for name in ("layout with-sidebar", "site no-comments", "container ad-free"):
+        assert html_text.main_text(f'<body><div class="{name}"><p>{PROSE}</p></div>') == PROSE
+    assert html_text.main_text(f'<body><div class="page sidebar"><p>{PROSE}</p><article><p>{PROSE}</p></article></div>') == PROSE
+    for name in ("ad", "post sidebar", "site-footer", "related-links"):
+        assert html_text.main_text(f'<body><div class="{name}"><p>{PROSE}</p></div>') == ""
+
+
 def test_archive_gives_back_every_record(spark):
     pages = [(3, "http://a/", PAGE), (1, "http://b/ x", PAGE), (2, None, PAGE), (4, "http://c/", "small"), (5, "http://d/", "small"), (6, "http://e/", None)]
     folder = run_folder(spark)
