@@ -29,8 +29,8 @@ COMMON_SUPPORT = 0.05
 #: Clean documents that a stem may be in, as a share of its toxic ones.
 MOST_CLEAN = 0.02
 THRESHOLD = 0.7
-#: Most that one misspelt stem can add to a score.
-MISSPELT = 0.6
+#: Most that one misspelt stem can add to a score if fewer than ENOUGH labelled documents hold it without any exact stem.
+MISSPELT, ENOUGH = 0.6, 5
 
 WORD = re.compile(r"\w+")
 WINDOW_CHARS = 60
@@ -179,22 +179,29 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
     draft = Model({(0, stem): 1.0 for stem in chosen})
 
-    @F.arrow_udf("array<struct<edits int, stem string, quoted boolean>>")
+    @F.arrow_udf("array<struct<edits int, stem string, quoted boolean, alone boolean>>")
     def hits(rows: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("edits", pa.int32()), ("stem", pa.string()), ("quoted", pa.bool_())]))
-        return pa.array([[dict(zip(("edits", "stem", "quoted"), h, strict=True)) for h in set(draft.hits(t.as_py()))] for t in rows], kind)
+        kind = pa.list_(pa.struct([("edits", pa.int32()), ("stem", pa.string()), ("quoted", pa.bool_()), ("alone", pa.bool_())]))
+        found = [set(draft.hits(t.as_py())) for t in rows]
+        return pa.array([[dict(zip(("edits", "stem", "quoted", "alone"), (*h, all(edits for edits, *_ in one)), strict=True)) for h in one] for one in found], kind)
 
-    seen = texts.select("toxic", F.explode(hits("text")).alias("hit")).groupBy("hit.edits", "hit.stem", "hit.quoted").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents")).collect()
+    seen = texts.select("toxic", F.explode(hits("text")).alias("hit")).groupBy("hit.edits", "hit.stem", "hit.quoted", "hit.alone").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents")).collect()
     counts: dict[object, np.ndarray] = defaultdict(lambda: np.zeros(2))
     for r in seen:
         counts[r["edits"], r["stem"]] += (r["toxic"], r["documents"])
+        if r["alone"]:
+            counts["alone", r["stem"]] += (r["toxic"], r["documents"])
         if r["quoted"]:
             counts["quoted"] += (r["toxic"], r["documents"])
     chances = {(0, stem): 0.5 for stem in chosen} | {(1, stem): 0.5 for stem in chosen if len(stem) >= FUZZY_LETTERS}
     for at in chances:
+        # A stem was chosen for being a sign of toxicity. One misspelling alone is none, unless documents without exact stems show it.
         toxic, documents_ = counts[at]
-        # A stem was chosen for being a sign of toxicity. One misspelling alone is none; two are.
-        chances[at] = float((toxic + 0.5) / (documents_ + 1)) if at[0] == 0 else min(MISSPELT, float((toxic + 0.5) / (documents_ + 1)))
+        chances[at] = float((toxic + 0.5) / (documents_ + 1))
+        if at[0] == 1:
+            toxic, documents_ = counts["alone", at[1]]
+            learned = float((toxic + 0.5) / (documents_ + 1)) if documents_ >= ENOUGH else 0.0
+            chances[at] = max(min(MISSPELT, chances[at]), learned)
     toxic, documents_ = counts["quoted"]
     return Model(chances, float((toxic + 0.5) / (documents_ + 2.0)))
 

@@ -176,3 +176,12 @@ def test_quality_finds_junk_in_any_part_of_a_text():
     compress = zstandard.ZstdCompressor(level=3).compress
     kept = [quality.measure(text, compress)[-1] for text in (prose[:12_200], prose[:4100] + encoded[:3900], prose[:8200] + encoded, noise, noise[:2000])]
     assert kept == [True, False, False, False, False]
+
+
+def test_one_misspelt_term_is_enough_where_labels_show_it(spark):
+    # Invented terms of abuse, each misspelling in one document.
+    rows = [(i, f"river green {'grumblor' if i < 20 else chr(77 + i) + 'rumblor'} paper{i}", 1) for i in range(30)]
+    rows += [(i, f"river green music paper{i}", 0) for i in range(30, 90)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert model.score("green zrumblor") >= toxicity.THRESHOLD > model.score("green river")
