@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import archive, bpe, fingerprints, html_text, ngram_join, packing, quality, sharding, token_files, toxicity
+from sluice.llm import archive, bpe, fingerprints, html_text, license_scan, ngram_join, packing, quality, sharding, target_sampling, token_files, toxicity, whitening
 from sluice.sources.tables import read_table
 from sluice.workspace import run_folder
 
@@ -19,6 +19,10 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 SHARDS = 24
 ARCHIVE_DATE = "2024-09-30T00:00:00Z"
+#: Entries of vectors are counted in steps of 1 / 64 from a common start, so that sums of them are exact.
+VECTOR_STEPS, VECTOR_START = 64, 1_000_000
+COMPONENTS = 16
+SAMPLE_WORDS, SAMPLE_PERCENT, SAMPLE_SEED = 20, 25, 7
 
 
 def tokenizer(name: str) -> str:
@@ -137,3 +141,58 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(documents, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened embeddings, one row per embedding and component.
+
+    Embeddings that are null, hold null or non-finite entries or have another length than most are left out. Equal
+    embeddings count once in the fit, and each of them has its rows. An empty table gives none.
+    """
+    usable = whitening.usable(read_table(spark, tables_dir, "embeddings"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * VECTOR_STEPS) + VECTOR_START)
+    vectors = usable.select("vec_id", steps.alias("steps"))
+    model = whitening.fit(vectors, "steps", run_folder(spark, label="whitening"), COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return whitening.apply(vectors, "steps", model, "vec_id").select(
+        "vec_id",
+        "component",
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices of every document. Documents without words have no places and no labels."""
+    found = license_scan.scan(read_table(spark, tables_dir, "documents"), run_folder(spark, label="licenses"))
+    joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    share = F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"),
+        F.array_max("places").cast("long").alias("last_word"),
+        joined(F.col("phrases")).alias("base_labels"),
+        joined(F.concat("phrases", F.transform("spans", lambda s: s["label"]))).alias("labels"),
+        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(share).alias("score"),
+    )
+
+
+def sample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank in a sample drawn by it.
+
+    Documents without words weigh 0; those with fewer than 20 are not drawn. Copies of a row are drawn each on its own.
+    """
+    folder = run_folder(spark, label="sample")
+    documents = read_table(spark, tables_dir, "documents")
+    counts = [target_sampling.bucket_counts(table, "text", 2, 10_000) for table in (documents, read_table(spark, tables_dir, "benchmark"))]
+    weighed = target_sampling.weigh(documents, target_sampling.gains(*counts), 2)
+    weighed.withColumn("score", F.col("weight") + target_sampling.noise(F.col("doc_id"), SAMPLE_SEED)).write.parquet(f"{folder}/scores")
+    drawn = target_sampling.draw(spark.read.parquet(f"{folder}/scores"), F.col("n_words") >= SAMPLE_WORDS, SAMPLE_PERCENT, folder)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
