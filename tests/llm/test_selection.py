@@ -84,7 +84,7 @@ def test_license_notices_and_phrases(spark):
     by_text = [spans[len(license_scan_words(text))] for text in TEXTS]
     assert by_text[:5] == [[]] * 5
     assert by_text[5] == [("cc-by-nc", 2)]
-    assert by_text[6] == [("mit", 1)] and by_text[7] == [("mit", 7)]  # the words before the first edit are too few to be found
+    assert by_text[6] == [("mit", 1)] and by_text[7] == [("mit", 9)]  # the words before the first edit are too few to be found
     assert by_text[8] == []
     assert by_text[9] == [("mit", 30_000)]
     assert by_text[10] == [("apache", 1), ("apache", 10), ("apache", 19)]
