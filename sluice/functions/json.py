@@ -19,13 +19,14 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 END = "end-of-text-7d1f6c2e"
 
 
-def parse(text: Column) -> Column:
+def parse(text: Column, spark: SparkSession) -> Column:
     """Parse JSON text into a variant; null when the text is not exactly one JSON value.
 
-    Of a key repeated in one object the last value counts, as in most JSON readers; Spark needs a session setting
-    for that, which is turned on here.
+    Of a key repeated in one object the last value counts, as in most JSON readers; Spark needs a setting for that,
+    which is turned on here. ``spark`` is the session of the rows: a micro-batch has its own, with the settings that
+    held when its stream started.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
     ended = lambda p: (F.try_variant_get(p, "$[1]", "string") == END) & F.try_variant_get(p, "$[2]", "variant").isNull()
     # One element, so that the pair is parsed once and then looked at twice.

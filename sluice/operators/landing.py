@@ -74,5 +74,5 @@ def landed_records(view: DataFrame, envelope_col: str = "envelope") -> DataFrame
     from sluice.functions import json as J
 
     keep = [c for c in view.columns if c != envelope_col]
-    data = J.array_at(J.parse(F.col(envelope_col)), "$.data")
+    data = J.array_at(J.parse(F.col(envelope_col), view.sparkSession), "$.data")
     return view.select(*keep, F.posexplode(data).alias("pos", "record"))

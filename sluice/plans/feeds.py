@@ -148,14 +148,21 @@ def feed_ranking_snapshot(spark: SparkSession, tables: str, out: str | None = No
     return items.select(*FLAT_RANKING_COLUMNS, "growth_point")
 
 
+def all_envelopes(decoded: DataFrame) -> DataFrame:
+    """Decoded responses as envelopes: type, topic, page, record_count, envelope text; null where ``error`` tells why not."""
+    rows = R.with_ranking_rows(decoded)
+    accepted = lambda value: F.when(F.col("error").isNull(), value)
+    return rows.select(
+        "response_id", "fetched_at", "snapshot_date", "feed", "http_status", accepted(F.col("feed")).alias("type"),
+        accepted(topic_of(F.col("feed"))).alias("topic"), accepted(F.col("page")).alias("page"),
+        accepted(R.record_count()).alias("record_count"), accepted(R.envelope_text(rows)).alias("envelope"), "error",
+    )
+
+
 def accepted_envelopes(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Accepted responses as envelopes: type, topic, snapshot_date, page, record_count, envelope text."""
-    dec = decoded if decoded is not None else R.decode(responses)
-    acc = R.with_ranking_rows(R.accepted(dec))
-    return acc.select(
-        "response_id", "fetched_at", "snapshot_date", F.col("feed").alias("type"), topic_of(F.col("feed")).alias("topic"),
-        "page", R.record_count().alias("record_count"), R.envelope_text(acc).alias("envelope"),
-    )
+    rows = all_envelopes(R.accepted(decoded if decoded is not None else R.decode(responses)).withColumn("error", F.lit(None).cast("string")))
+    return rows.drop("feed", "http_status", "error")
 
 
 def messages(responses: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
@@ -184,7 +191,7 @@ def json_encode(spark: SparkSession, tables: str) -> DataFrame:
 
 def published_view(published: DataFrame) -> DataFrame:
     """Published messages with their parsed headers."""
-    v = J.parse(F.col("value").cast("string"))
+    v = J.parse(F.col("value").cast("string"), published.sparkSession)
     return published.select(
         "response_id", "topic", F.col("key").cast("string").alias("key"),
         J.field(v, "$.type", "string").alias("type"), J.strict_int(v, "$.page").alias("page"),

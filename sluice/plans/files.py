@@ -41,8 +41,8 @@ def landing_select(spark: SparkSession, tables: str, feed: str = "movie") -> Dat
     return picked.select("path", parts["name_date"].alias("snapshot_date"), F.when(parts["name_date"].isNotNull(), parts["name_page"]).alias("page"))
 
 
-def _file_reasons(dec: DataFrame, pattern: str) -> DataFrame:
-    parts = LF.parse_name(F.col("name"), pattern)
+def _file_reasons(dec: DataFrame) -> DataFrame:
+    parts = LF.parse_name(F.col("name"), LF.ENVELOPE_NAME)
     named = dec.withColumns(parts)
     reason = (
         F.when(F.col("name_date").isNull(), F.lit("bad_name"))
@@ -54,14 +54,14 @@ def _file_reasons(dec: DataFrame, pattern: str) -> DataFrame:
 
 def landing_file_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files that are not valid envelope files, with the first reason that applies."""
-    checked = _file_reasons(LF.decode(read_files(spark, tables)), LF.STRICT_NAME)
+    checked = _file_reasons(LF.decode(read_files(spark, tables)))
     return checked.where(F.col("reason").isNotNull()).select("path", "reason")
 
 
 def files_to_landing(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Move landed files (copies included) into the partitioned landing table; latest copy on read."""
     run = Run(spark, out, "files_to_landing")
-    checked = _file_reasons(LF.decode(read_files(spark, tables)), LF.COPY_NAME)
+    checked = _file_reasons(LF.decode(read_files(spark, tables)))
     run.quarantine(checked.where(F.col("reason").isNotNull()).select("path", "reason"), "files")
     ok = checked.where(F.col("reason").isNull()).select(
         "type", F.col("name_date").alias("snapshot_date"), "page", "path", "modified_at",

@@ -85,7 +85,7 @@ def distinct_titles_approx(spark: SparkSession, tables: str, rsd: float = 0.01)
     by two when a few ids share a register.
     """
     rows = exploded(spark, tables, "films").where(F.col("type").isin(*TITLE_FEEDS))
-    ids = rows.select("type", J.field(F.col("record"), "$.id", "bigint").alias("id"))
+    ids = rows.select("type", J.integer(F.col("record"), "$.id").alias("id"))
     return ids.groupBy("type").agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_ids"))
 
 

@@ -15,8 +15,6 @@ lfc AS (
     json_extract_string(j, '$.type') AS type,
     TRY_CAST(json_extract_string(j, '$.page') AS INTEGER) AS page,
     CAST(try_strptime(regexp_extract(name, '(\d{4}-\d{2}-\d{2})', 1), '%Y-%m-%d') AS DATE) AS any_date,
-    regexp_extract(name, '^(movie|tvseries|sport_ranking)_(\d{4}-\d{2}-\d{2})_(\d+)\.json$', 1) AS strict_type,
-    CAST(try_strptime(regexp_extract(name, '^(movie|tvseries|sport_ranking)_(\d{4}-\d{2}-\d{2})_(\d+)\.json$', 2), '%Y-%m-%d') AS DATE) AS strict_date,
     regexp_extract(name, '^(movie|tvseries|sport_ranking)_(\d{4}-\d{2}-\d{2})_(\d+)( \(\d+\))?\.json$', 1) AS copy_type,
     CAST(try_strptime(regexp_extract(name, '^(movie|tvseries|sport_ranking)_(\d{4}-\d{2}-\d{2})_(\d+)( \(\d+\))?\.json$', 2), '%Y-%m-%d') AS DATE) AS copy_date
   FROM lf

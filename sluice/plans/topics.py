@@ -122,7 +122,7 @@ def envelope_explode(spark: SparkSession, tables: str) -> DataFrame:
     rows = exploded(spark, tables)
     return rows.select(
         "topic", "partition", "offset", "pos", "type", "page",
-        F.when(F.col("type").isin(*TITLE_FEEDS), J.field(F.col("record"), "$.id", "bigint")).alias("id"),
+        F.when(F.col("type").isin(*TITLE_FEEDS), J.integer(F.col("record"), "$.id")).alias("id"),
         F.when(F.col("type") == "sport_ranking", J.field(F.col("record"), "$.nameCode", "string")).alias("nameCode"),
     ).dropDuplicates(RECORD_KEY)
 

@@ -4,10 +4,8 @@
   page, on the executors. The URL template holds ``{page}``; an access token
   is read from an environment variable of the executor, never from options.
   Each row has the shape of a saved response.
-* ``sluice_sweeps`` steps through saved responses by polling sweep. Its offset is the
-  last saved sweep with the number of responses saved so far, so that a page saved late
-  moves it too. A micro-batch holds only the sweep up to which responses are due; Spark
-  reads the responses themselves (``streaming.jobs.sweep_handler``).
+* ``sluice_sweeps`` steps through saved responses by polling sweep, one per micro-batch. A micro-batch
+  holds only the sweep's number; Spark reads the responses themselves (``streaming.jobs.poll``).
 * ``sluice_poll`` polls live feeds as a stream: the offset is the number of
   whole polling intervals since the epoch, and each micro-batch fetches every
   page of every configured feed once (one input partition per page). Sweeps
@@ -22,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 import sys
 from typing import Callable, Iterator
@@ -29,7 +28,7 @@ from typing import Callable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition, SimpleDataSourceStreamReader
 
 # Ship this module's code with the sources so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -113,43 +112,44 @@ class PagedFeedSource(DataSource):
         return PagedFeedReader(self.options)
 
 
-class _Sweep(InputPartition):
-    def __init__(self, sweep: int | None):
-        self.sweep = sweep
+class SweepStreamReader(SimpleDataSourceStreamReader):
+    """Moves on by one saved sweep per micro-batch.
 
+    An offset holds the sweep and how many responses were saved up to it. If that number has grown since, pages of
+    earlier sweeps were saved late, and a micro-batch of their own comes first. Responses without a time count as late.
+    """
 
-class SweepStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        sweep = options.get("sweep")
-        self.latest = {"sweep": None if sweep is None else int(sweep), "responses": int(options["responses"])}
+        self.saved = json.loads(options["saved"])
+
+    def _until(self, sweep: int | None) -> int:
+        return sum(n for one, n in self.saved if one is None or (sweep is not None and one <= sweep))
 
     def initialOffset(self) -> dict:
         return {"sweep": None, "responses": 0}
 
-    def latestOffset(self) -> dict:
-        return self.latest
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        sweep = start["sweep"]
+        if self._until(sweep) == start["responses"]:
+            sweep = min((one for one, _ in self.saved if one is not None and (sweep is None or one > sweep)), default=sweep)
+        end = {"sweep": sweep, "responses": self._until(sweep)}
+        return iter([] if end == start else self.readBetweenOffsets(start, end)), end
 
-    def partitions(self, start: dict, end: dict):
-        return [_Sweep(end["sweep"])]
-
-    def commit(self, end: dict) -> None:
-        return None
-
-    def read(self, partition: _Sweep) -> Iterator[tuple]:
-        yield (partition.sweep,)
+    def readBetweenOffsets(self, start: dict, end: dict) -> list[tuple]:
+        return [(end["sweep"], start["sweep"] == end["sweep"])]
 
 
 class SweepSource(DataSource):
-    """``spark.readStream.format("sluice_sweeps").option("sweep", last).option("responses", count)``."""
+    """``spark.readStream.format("sluice_sweeps").option("saved", json)``, with pairs of sweep and number of responses."""
 
     @classmethod
     def name(cls) -> str:
         return "sluice_sweeps"
 
     def schema(self) -> str:
-        return "sweep int"
+        return "sweep int, late boolean"
 
-    def streamReader(self, schema) -> DataSourceStreamReader:
+    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
         return SweepStreamReader(self.options)
 
 
@@ -164,8 +164,6 @@ class PollStreamReader(DataSourceStreamReader):
     """Options: ``feeds`` (JSON list of {feed, url, pages, token_env, ...}) and ``interval_seconds``."""
 
     def __init__(self, options: dict):
-        import json
-
         self.options = options
         self.feeds = json.loads(options["feeds"])
         self.interval = float(options.get("interval_seconds", 6 * 3600))

@@ -16,10 +16,8 @@ from sluice.functions import json as J
 from sluice.schemas import FEEDS
 
 _TYPES = "|".join(FEEDS)
-# <type>_<yyyy-MM-dd>_<digits>.json, nothing else.
-STRICT_NAME = rf"^({_TYPES})_(\d{{4}}-\d{{2}}-\d{{2}})_(\d+)\.json$"
-# The same, also allowing a copy suffix such as " (1)" before ".json".
-COPY_NAME = rf"^({_TYPES})_(\d{{4}}-\d{{2}}-\d{{2}})_(\d+)( \(\d+\))?\.json$"
+# <type>_<yyyy-MM-dd>_<digits>.json, also with a copy suffix such as " (1)" before ".json".
+ENVELOPE_NAME = rf"^({_TYPES})_(\d{{4}}-\d{{2}}-\d{{2}})_(\d+)( \(\d+\))?\.json$"
 ANY_DATE = r"(\d{4}-\d{2}-\d{2})"
 
 
@@ -58,7 +56,7 @@ def date_in_name(name: Column) -> Column:
 
 def decode(files: DataFrame) -> DataFrame:
     """Files with envelope headers; ``content_error`` is null, ``not_json`` or ``bad_envelope``."""
-    v = J.parse(F.col("content"))
+    v = J.parse(F.col("content"), files.sparkSession)
     parsed = files.select("*", file_name(F.col("path")).alias("name"), v.alias("_v"))
     data = J.array_at(F.col("_v"), "$.data")
     etype = J.field(F.col("_v"), "$.type", "string")

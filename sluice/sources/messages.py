@@ -40,7 +40,7 @@ def decode(messages: DataFrame, payload: bool = True) -> DataFrame:
         F.col("value").isNull().alias("_null"),
         F.is_valid_utf8(text).alias("_utf8"),
         text.alias("envelope"),
-        J.parse(F.when(F.is_valid_utf8(text), text)).alias("_v"),
+        J.parse(F.when(F.is_valid_utf8(text), text), messages.sparkSession).alias("_v"),
     )
     v = F.col("_v")
     data = J.array_at(v, "$.data")

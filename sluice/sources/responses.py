@@ -48,7 +48,7 @@ def decode(responses: DataFrame) -> DataFrame:
     Adds: snapshot_date (UTC day of fetched_at), is_object, results,
     rankings (array<variant>), body_page, page (the envelope page), error.
     """
-    parsed = responses.select("*", J.parse(F.col("body")).alias("_v"))
+    parsed = responses.select("*", J.parse(F.col("body"), responses.sparkSession).alias("_v"))
     v = F.col("_v")
     with_parts = parsed.select(
         "*",

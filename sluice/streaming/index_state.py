@@ -1,41 +1,36 @@
 """Keeping a current-state index exact while messages stream in.
 
-The index must end up exactly as the batch load of all messages would build
-it, whatever the batch split, late sends, re-sends and restarts. A later copy
-of a page can arrive in a later batch and replace an earlier copy, whose
-records must then leave no trace. So the state keeps, per committed batch:
-
-* ``winners``   the winning copy of every page (type, snapshot_date, page);
-* ``page_rows`` per page and key: the key's first row (descriptive fields and
-  position) and last row (metrics and position) within the winning copy;
-* ``folded``    per key: first and last row over all pages, in snapshot order,
-  with the order positions (``_first_ord``, ``_last_ord``) they came from;
-* ``index``     the start index upserted with ``folded``.
-
-A batch only refolds the keys that occur in pages whose winner changed, by
-distributed aggregates over their page rows. Each batch writes a new state
-version into a fresh folder and then appends its id and folder to
-``commits``; a batch already committed is skipped when Spark replays it after
-a restart, and an attempt that failed before its commit is simply ignored.
-Nothing is ever overwritten or deleted.
+The index must end up exactly as the batch load of all messages would build it, whatever the batch split, late sends,
+re-sends and restarts. A later copy of a page can arrive in a later batch and replace an earlier copy, whose records
+must then leave no trace. So the state holds three tables (``operators.layers``):
+
+* ``pages``    the latest copy of every page (type, snapshot_date, page) with the keys it lists;
+* ``entries``  per page and key: the key's first row (descriptive fields and position) and last row (metrics and
+  position) there, or nulls once a later copy of the page no longer lists the key;
+* ``folded``   per key: first and last row over all pages, in snapshot order, with the positions they came from.
+
+A batch reads the pages of its own days and the entries in the buckets of its keys, and writes rows of the pages and
+keys that it changes. All of them count from one commit on; a batch that Spark replays after a restart is skipped if
+it was committed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import normalize, records, upsert
 from sluice.operators.envelopes import MESSAGE_ORDER, PAGE_KEY, explode_records, latest_copies
-from sluice.plans.run import read_if_exists
-from sluice.schemas import RANKING_COLUMNS, RANKING_METRICS, TITLE_COLUMNS, TITLE_FEEDS, TITLE_METRICS
+from sluice.operators.layers import LayeredTables, Table, among, batch_handler, bucket_of
+from sluice.schemas import RANKING_COLUMNS, RANKING_INDEX_FIELDS, RANKING_METRICS, TITLE_COLUMNS, TITLE_FEEDS, TITLE_INDEX_FIELDS, TITLE_METRICS, ddl
 from sluice.sources import messages as M
 
-WINNER_COLUMNS = [*PAGE_KEY, *MESSAGE_ORDER]
+#: Parts of the tables that are split by key.
+BUCKETS = 16
 
 
 def _titles(rows: DataFrame) -> DataFrame:
@@ -53,156 +48,100 @@ class IndexSpec:
     key: str
     topic: str
     types: tuple
+    fields: list
     columns: list
     descriptive: list
     metrics: list
     bind: Callable[[DataFrame], DataFrame]
     constants: dict = field(default_factory=dict)
 
+    def _row(self, columns: list) -> str:
+        return f"struct<{ddl([(n, t) for n, t in self.fields if n in columns])}>"
+
+    @property
+    def pages(self) -> Table:
+        key = dict(self.fields)[self.key]
+        schema = f"type string, snapshot_date date, page int, message_ts timestamp, offset long, partition int, listed array<{key}>"
+        return Table("pages", schema, tuple(PAGE_KEY), ("snapshot_date",), tuple(MESSAGE_ORDER))
+
+    @property
+    def entries(self) -> Table:
+        first, last = self._row(self.descriptive), self._row(self.metrics)
+        schema = f"{self.key} {dict(self.fields)[self.key]}, type string, snapshot_date date, page int, first_pos int, first {first}, last_pos int, last {last}, bucket int"
+        return Table("entries", schema, (self.key, *PAGE_KEY), ("bucket",))
+
+    @property
+    def folded(self) -> Table:
+        place = "struct<type_rank: int, snapshot_date: date, page: int, pos: int>"
+        schema = f"{self.key} {dict(self.fields)[self.key]}, first {self._row(self.descriptive)}, last {self._row(self.metrics)}, first_at {place}, last_at {place}, bucket int"
+        return Table("folded", schema, (self.key,), ("bucket",))
+
 
 TITLE_INDEX = IndexSpec(
-    key="id", topic="films", types=TITLE_FEEDS, columns=TITLE_COLUMNS,
+    key="id", topic="films", types=TITLE_FEEDS, fields=TITLE_INDEX_FIELDS, columns=TITLE_COLUMNS,
     descriptive=[c for c in TITLE_COLUMNS if c != "id" and c not in TITLE_METRICS],
     metrics=TITLE_METRICS, bind=_titles,
 )
 RANKING_INDEX = IndexSpec(
-    key="nameCode", topic="sports", types=("sport_ranking",), columns=RANKING_COLUMNS,
+    key="nameCode", topic="sports", types=("sport_ranking",), fields=RANKING_INDEX_FIELDS, columns=RANKING_COLUMNS,
     descriptive=["name"], metrics=RANKING_METRICS, bind=_rankings, constants={"type": "sport_ranking"},
 )
 
 
-def _type_rank():
-    return F.when(F.col("type") == "movie", F.lit(0)).otherwise(F.lit(1))
-
-
-def committed_batches(spark: SparkSession, state: str) -> DataFrame | None:
-    return read_if_exists(spark, f"{state}/commits")
-
-
-def latest_commit(spark: SparkSession, state: str) -> tuple[int, str] | None:
-    """(batch id, version folder) of the last committed batch, or None."""
-    commits = committed_batches(spark, state)
-    if commits is None:
-        return None
-    row = commits.agg(F.max_by("version", "batch_id").alias("version"), F.max("batch_id").alias("batch_id")).first()
-    return None if row is None or row["batch_id"] is None else (int(row["batch_id"]), row["version"])
-
-
-def _is_committed(spark: SparkSession, state: str, batch_id: int) -> bool:
-    commits = committed_batches(spark, state)
-    return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
-def page_rows(spec: IndexSpec, winners: DataFrame) -> DataFrame:
-    """First and last row of each key within each winning page copy."""
-    recs = explode_records(winners.select(*PAGE_KEY, "data"))
-    rows = records.kept(spec.bind(recs))
+def page_entries(spec: IndexSpec, copies: DataFrame) -> DataFrame:
+    """First and last row of each key within each page copy."""
+    rows = records.kept(spec.bind(explode_records(copies.select(*PAGE_KEY, "data"))))
     return rows.groupBy(*PAGE_KEY, spec.key).agg(
         F.min("pos").alias("first_pos"),
-        F.min_by(F.struct(*spec.descriptive), F.col("pos")).alias("_first"),
+        F.min_by(F.struct(*spec.descriptive), F.col("pos")).alias("first"),
         F.max("pos").alias("last_pos"),
-        F.max_by(F.struct(*spec.metrics), F.col("pos")).alias("_last"),
+        F.max_by(F.struct(*spec.metrics), F.col("pos")).alias("last"),
     )
 
 
-def fold_pages(spec: IndexSpec, rows: DataFrame) -> DataFrame:
-    """One row per key from its page rows, in snapshot order (movies first, day, page, position)."""
-    ranked = rows.withColumn("_type_rank", _type_rank())
-    first_ord = F.struct("_type_rank", "snapshot_date", "page", "first_pos")
-    last_ord = F.struct("_type_rank", "snapshot_date", "page", "last_pos")
-    folded = ranked.groupBy(spec.key).agg(
-        F.min_by("_first", first_ord).alias("_first"), F.max_by("_last", last_ord).alias("_last"),
-        F.min(first_ord).alias("_first_ord"), F.max(last_ord).alias("_last_ord"),
+def fold_entries(spec: IndexSpec, entries: DataFrame) -> DataFrame:
+    """One row per key, in snapshot order (movies first, day, page, position); nulls for a key that no page lists."""
+    rank = F.when(F.col("type") == "movie", 0).otherwise(1).alias("type_rank")
+    place = lambda pos: F.when(F.col(pos).isNotNull(), F.struct(rank, "snapshot_date", "page", F.col(pos).alias("pos")))
+    return entries.groupBy(spec.key, "bucket").agg(
+        F.min_by("first", place("first_pos")).alias("first"),
+        F.max_by("last", place("last_pos")).alias("last"),
+        F.min(place("first_pos")).alias("first_at"),
+        F.max(place("last_pos")).alias("last_at"),
     )
-    out = folded.select(spec.key, "_first.*", "_last.*", "_first_ord", "_last_ord")
-    for c, v in spec.constants.items():
-        out = out.withColumn(c, F.lit(v))
-    return out.select(*spec.columns, "_first_ord", "_last_ord")
-
-
-def apply_batch(spark: SparkSession, spec: IndexSpec, state: str, start_index: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of messages into the state under ``state``."""
-    if _is_committed(spark, state, batch_id):
-        return
-    prev = latest_commit(spark, state)
-    prev_dir = prev[1] if prev is not None else None
-    out_dir = f"{state}/v{batch_id}-{uuid.uuid4().hex[:12]}"
-
-    env = M.accepted(M.decode(batch.where(F.col("topic") == spec.topic)))
-    env = env.where(F.col("type").isin(*spec.types)).select(*WINNER_COLUMNS, "data")
-    batch_winners = latest_copies(env, order=MESSAGE_ORDER)
-
-    old_w = spark.read.parquet(f"{prev_dir}/winners") if prev_dir else None
-    if old_w is None:
-        changed = batch_winners
-    else:
-        b, o = batch_winners.alias("b"), old_w.alias("o")
-        newer = F.struct(*[F.col(f"b.{c}") for c in MESSAGE_ORDER]) > F.struct(*[F.col(f"o.{c}") for c in MESSAGE_ORDER])
-        changed = (
-            b.join(o, [F.col(f"b.{k}") == F.col(f"o.{k}") for k in PAGE_KEY], "left")
-            .where(F.col("o.page").isNull() | newer)
-            .select("b.*")
-        )
-    changed = changed.persist()
-    changed_keys = changed.select(*PAGE_KEY)
-    new_rows = page_rows(spec, changed).persist()
-
-    if old_w is None:
-        winners = changed.select(*WINNER_COLUMNS)
-        all_rows = new_rows
-        affected = new_rows.select(spec.key).distinct()
-    else:
-        winners = old_w.join(changed_keys, PAGE_KEY, "left_anti").unionByName(changed.select(*WINNER_COLUMNS))
-        old_rows = spark.read.parquet(f"{prev_dir}/page_rows")
-        all_rows = old_rows.join(changed_keys, PAGE_KEY, "left_anti").unionByName(new_rows)
-        removed = old_rows.join(changed_keys, PAGE_KEY, "left_semi").select(spec.key)
-        affected = removed.unionByName(new_rows.select(spec.key)).distinct()
-
-    def spark_write(df: DataFrame, name: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-
-    spark_write(winners, "winners")
-    spark_write(all_rows, "page_rows")
-    current_rows = spark.read.parquet(f"{out_dir}/page_rows")
-    refold = fold_pages(spec, current_rows.join(affected, spec.key, "left_semi"))
-    if prev_dir:
-        folded = spark.read.parquet(f"{prev_dir}/folded").join(affected, spec.key, "left_anti").unionByName(refold)
-    else:
-        folded = refold
-    spark_write(folded, "folded")
-    folded_now = spark.read.parquet(f"{out_dir}/folded")
-    index = upsert.upsert(start_index.select(*spec.columns), folded_now, spec.key, spec.metrics, spec.columns, "full")
-    spark_write(index, "index")
-    spark.createDataFrame([(batch_id, out_dir)], "batch_id bigint, version string").write.mode("append").parquet(f"{state}/commits")
-    changed.unpersist()
-    new_rows.unpersist()
-
-
-def current_index(spark: SparkSession, state: str, start_index: DataFrame) -> DataFrame:
-    """The index after the last committed batch (the start index before any)."""
-    last = latest_commit(spark, state)
-    return start_index if last is None else spark.read.parquet(f"{last[1]}/index")
-
-
-def index_batch_handler(spec: IndexSpec, state: str, start_index_path: str, stop_after: int | None = None):
-    from sluice.streaming.landing import BatchBudget
-
-    budget = BatchBudget(stop_after)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        apply_batch(spark, spec, state, spark.read.parquet(start_index_path), batch, batch_id)
-        budget.spend(batch_id)
-
-    return handle
-
-
-def start_index_stream(messages: DataFrame, spec: IndexSpec, state: str, start_index_path: str, checkpoint: str,
-                       stop_after: int | None = None, processing_time: str | None = None):
-    """Keep an index current from a message stream (bounded run, or every ``processing_time``)."""
-    writer = messages.writeStream.foreachBatch(index_batch_handler(spec, state, start_index_path, stop_after))
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+
+
+def apply_batch(tables: LayeredTables, spec: IndexSpec, batch: DataFrame) -> None:
+    """Add what one micro-batch of messages changes to the next commit."""
+    envelopes = M.accepted(M.decode(batch.where(F.col("topic") == spec.topic))).where(F.col("type").isin(*spec.types))
+    copies = latest_copies(envelopes.select(*PAGE_KEY, *MESSAGE_ORDER, "data"))
+    # The batch's page copies are stored first, as all else follows from them.
+    held = f"{tables.path}/copies/{uuid.uuid4().hex}"
+    copies = copies.select("*", F.struct(*MESSAGE_ORDER).alias("sent"))
+    copies.write.parquet(held)
+    copies = tables.spark.read.schema(copies.schema).parquet(held)
+
+    before = tables.read(spec.pages, among("snapshot_date", copies)).select(*PAGE_KEY, F.struct(*MESSAGE_ORDER).alias("sent_before"), F.col("listed").alias("listed_before"))
+    copies = copies.join(before, PAGE_KEY, "left").where(F.col("sent_before").isNull() | (F.col("sent") > F.col("sent_before")))
+    entries = page_entries(spec, copies)
+    listed = entries.groupBy(*PAGE_KEY).agg(F.collect_list(spec.key).alias("listed"))
+    pages = copies.select(*PAGE_KEY, *MESSAGE_ORDER, "listed_before").join(listed, PAGE_KEY, "left")
+    left = pages.select(*PAGE_KEY, F.explode(F.array_except("listed_before", F.coalesce("listed", F.array()))).alias(spec.key))
+    entries = entries.unionByName(left, allowMissingColumns=True).withColumn("bucket", bucket_of(spec.key, BUCKETS))
+
+    changed = tables.add(spec.entries, entries)
+    tables.add(spec.pages, pages)
+    theirs = tables.read(spec.entries, among("bucket", changed), added=True).join(changed.select(spec.key).distinct(), spec.key, "left_semi")
+    tables.add(spec.folded, fold_entries(spec, theirs))
+
+
+def current_index(spark: SparkSession, state: str, start_index: DataFrame, spec: IndexSpec) -> DataFrame:
+    """The start index with all that the committed batches brought."""
+    folded = LayeredTables(spark, state).read(spec.folded).where(F.col("first_at").isNotNull())
+    folded = folded.select(spec.key, "first.*", "last.*").withColumns({c: F.lit(v) for c, v in spec.constants.items()})
+    return upsert.upsert(start_index.select(*spec.columns), folded, spec.key, spec.metrics, spec.columns, "full")
+
+
+def index_batch_handler(spec: IndexSpec, state: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch handler that folds micro-batches into the state at ``state``."""
+    return batch_handler(state, lambda tables, batch: apply_batch(tables, spec, batch))

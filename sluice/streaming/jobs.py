@@ -7,17 +7,21 @@ the resulting table read back as a batch DataFrame.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators import landing
 from sluice.operators import text as TX
+from sluice.operators.layers import LayeredTables, Table, batch_handler
 from sluice.plans import feeds
 from sluice.plans.run import Run, read_if_exists
+from sluice.sources import feed_source
 from sluice.sources import responses as R
 from sluice.sources.feed_presets import sweep_of
 from sluice.sources.messages import MESSAGE_KEY
-from sluice.sources.tables import read_table, table_path
+from sluice.sources.tables import read_table
 from sluice.streaming import index_state as IS
 from sluice.streaming import landing as SL
 from sluice.streaming.sources import table_stream
@@ -27,27 +31,15 @@ def stream_land(spark: SparkSession, tables: str, out: str | None = None, max_fi
     """Drain the topics as a stream into the landing table; returns the landed view."""
     run = Run(spark, out, "stream_land")
     stream = table_stream(spark, tables, "topic_messages", max_files_per_trigger)
-    q = SL.start_message_landing(stream, run.path("landing"), run.path("quarantine/messages"), run.path("checkpoint"))
-    SL.run_to_end(q)
-    return _landed_or_empty(spark, run.path("landing"))
-
-
-def _landed_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    from sluice.plans.topics import LANDED_COLUMNS
-
-    if read_if_exists(spark, path) is None:
-        schema = "type string, snapshot_date date, page int, topic string, partition int, offset bigint, message_ts timestamp, record_count int"
-        return spark.createDataFrame([], schema).select(*LANDED_COLUMNS)
-    return SL.landed_message_view(spark, path)
+    SL.start_message_landing(stream, run.path("landing"), run.path("checkpoint")).awaitTermination()
+    return SL.landed_message_view(spark, run.path("landing"))
 
 
 def _index_stream(spark: SparkSession, tables: str, spec: IS.IndexSpec, start_table: str, label: str, out: str | None) -> DataFrame:
     run = Run(spark, out, label)
     stream = table_stream(spark, tables, "topic_messages")
-    start_path = table_path(tables, start_table)
-    q = IS.start_index_stream(stream, spec, run.path("state"), start_path, run.path("checkpoint"))
-    SL.run_to_end(q)
-    return IS.current_index(spark, run.path("state"), spark.read.parquet(start_path).select(*spec.columns))
+    SL.start(stream.writeStream.foreachBatch(IS.index_batch_handler(spec, run.path("state"))), run.path("checkpoint")).awaitTermination()
+    return IS.current_index(spark, run.path("state"), read_table(spark, tables, start_table), spec)
 
 
 def stream_catalog_current(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -63,24 +55,16 @@ def stream_ranking_current(spark: SparkSession, tables: str, out: str | None = N
 def stream_feeds_to_landing(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Saved feed responses streamed straight into the landing table; returns the landed view."""
     run = Run(spark, out, "stream_feeds_to_landing")
-    stream = table_stream(spark, tables, "feed_responses")
-    q = SL.start_response_landing(stream, run.path("landing"), run.path("quarantine/responses"), run.path("checkpoint"))
-    SL.run_to_end(q)
-    table = read_if_exists(spark, run.path("landing"))
-    if table is None:
-        return spark.createDataFrame([], "type string, snapshot_date date, page int, response_id bigint, record_count int")
-    view = landing.landed_view(table, feeds.RESPONSE_ORDER)
-    return view.select("type", "snapshot_date", "page", "response_id", "record_count")
+    SL.start_response_landing(table_stream(spark, tables, "feed_responses"), run.path("landing"), run.path("checkpoint")).awaitTermination()
+    return SL.landed_response_view(spark, run.path("landing")).select("type", "snapshot_date", "page", "response_id", "record_count")
 
 
-def publish_batch_handler(messages_path: str | None, quarantine_path: str, stop_after: int | None = None, kafka_options: dict | None = None):
+def publish_batch_handler(messages_path: str | None, quarantine_path: str, kafka_options: dict | None = None):
     """A foreachBatch handler publishing accepted responses.
 
     A replayed batch adds nothing to a topic table at ``messages_path``. With ``kafka_options`` messages go to a live
     topic instead, where a replay sends them again.
     """
-    budget = SL.BatchBudget(stop_after)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
@@ -93,7 +77,6 @@ def publish_batch_handler(messages_path: str | None, quarantine_path: str, stop_
         else:
             SL.append_batch(spark, messages, messages_path, ["response_id"], batch_id, partition_cols=("topic",))
         dec.unpersist()
-        budget.spend(batch_id)
 
     return handle
 
@@ -112,7 +95,7 @@ def stream_topic_publish(spark: SparkSession, tables: str, out: str | None = Non
     run = Run(spark, out, "stream_topic_publish")
     stream = table_stream(spark, tables, "feed_responses")
     q = start_publishing(stream, run.path("quarantine/responses"), run.path("checkpoint"), run.path("messages"))
-    SL.run_to_end(q)
+    q.awaitTermination()
     published = read_if_exists(spark, run.path("messages"))
     if published is None:
         return spark.createDataFrame([], "response_id bigint, topic string, key string, type string, page int, record_count int")
@@ -183,7 +166,7 @@ def topic_subscribe(spark: SparkSession, tables: str, topic: str = "films", star
     """What one consumer group reads from a topic, starting at ``start`` on its first run."""
     run = Run(spark, out, "topic_subscribe")
     q = subscribe(spark, table_stream(spark, tables, "topic_messages"), topic, run.path("group"), start)
-    SL.run_to_end(q)
+    q.awaitTermination()
     return read_by_group(spark, run.path("group"))
 
 
@@ -215,7 +198,7 @@ def custom_batch_handler(spark: SparkSession, tables: str, out: str | None = Non
     """A per-batch summary handler run on the topic stream; returns what it wrote."""
     run = Run(spark, out, "custom_batch_handler")
     q = run_handler(table_stream(spark, tables, "topic_messages"), batch_summary_handler(run.path("summary")), run.path("checkpoint"))
-    SL.run_to_end(q)
+    q.awaitTermination()
     summary = read_if_exists(spark, run.path("summary"))
     if summary is None:
         return spark.createDataFrame([], "batch_id bigint, topic string, messages bigint, accepted bigint, rejected bigint")
@@ -227,21 +210,31 @@ def with_sweep(responses: DataFrame) -> DataFrame:
     return responses.withColumn("sweep", sweep_of("fetched_at"))
 
 
-def sweep_handler(tables: str, out_path: str):
-    """Delivers every saved response of the sweeps that are due, once, however late it was saved."""
+#: Responses delivered so far.
+POLLED = Table("polled", "response_id long, feed string, requested_page int, sweep int", ("response_id",), ("sweep",))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = batch.first()["sweep"]
-        responses = with_sweep(read_table(spark, tables, "feed_responses"))
-        due = responses.where(F.coalesce(F.col("sweep") <= F.lit(last).cast("int"), F.lit(True)))
-        due = due.select("response_id", "feed", "sweep", "requested_page")
-        delivered = read_if_exists(spark, out_path)
-        if delivered is not None:
-            due = due.join(delivered.select("response_id"), "response_id", "left_anti")
-        due.write.mode("append").parquet(out_path)
 
-    return handle
+def poll(spark: SparkSession, tables: str, polled: str, checkpoint: str) -> StreamingQuery:
+    """Start a stream that delivers saved responses under ``polled``, one whole sweep per micro-batch.
+
+    A sweep counts once all of it is written: a stop in the middle of one leaves it to the next start. That one also
+    delivers pages of earlier sweeps that were saved since.
+    """
+    feed_source.register(spark)
+    counts = with_sweep(read_table(spark, tables, "feed_responses")).groupBy("sweep").count().collect()
+
+    def deliver(done: LayeredTables, batch: DataFrame) -> None:
+        turn = batch.first()
+        responses = with_sweep(read_table(batch.sparkSession, tables, "feed_responses"))
+        if turn["late"]:
+            due = responses.where(F.col("sweep").isNull() | (F.col("sweep") <= F.lit(turn["sweep"]).cast("int")))
+            due = due.join(done.rows(POLLED).select("response_id"), "response_id", "left_anti")
+        else:
+            due = responses.where(F.col("sweep") == turn["sweep"])
+        done.add(POLLED, due)
+
+    stream = spark.readStream.format("sluice_sweeps").option("saved", json.dumps([list(r) for r in counts])).load()
+    return SL.start(stream.writeStream.foreachBatch(batch_handler(polled, deliver)), checkpoint, "0 seconds")
 
 
 def stream_poll(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -249,25 +242,15 @@ def stream_poll(spark: SparkSession, tables: str, out: str | None = None) -> Dat
 
     A later run with the same ``out`` delivers what was saved since, late pages of earlier sweeps included.
     """
-    from sluice.sources import feed_source
-
     run = Run(spark, out, "stream_poll")
-    feed_source.register(spark)
-    saved = with_sweep(read_table(spark, tables, "feed_responses")).agg(F.max("sweep").alias("sweep"), F.count("*").alias("responses")).first()
-    options = {k: str(v) for k, v in saved.asDict().items() if v is not None}
-    stream = spark.readStream.format("sluice_sweeps").options(**options).load()
-    q = run_handler(stream, sweep_handler(tables, run.path("polled")), run.path("checkpoint"))
-    q.awaitTermination()
-    polled = read_if_exists(spark, run.path("polled"))
-    if polled is None:
-        return spark.createDataFrame([], "response_id bigint, feed string, sweep int, requested_page int")
-    return polled
+    query = poll(spark, tables, run.path("polled"), run.path("checkpoint"))
+    query.processAllAvailable()
+    query.stop()
+    return LayeredTables(spark, run.path("polled")).rows(POLLED).select("response_id", "feed", "sweep", "requested_page")
 
 
 def custom_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Page requests fetched through a fetch function (here: replaying saved bodies), then validated."""
-    from sluice.sources import feed_source
-
     saved = read_table(spark, tables, "feed_responses")
     requests = saved.select(
         "response_id", "feed", "requested_page", "fetched_at",

@@ -1,25 +1,41 @@
-"""Landing streams: topic messages or feed responses into the landing table.
+"""Landing streams: topic messages or feed responses into a landing table.
 
-Each non-empty micro-batch appends its accepted envelopes (idempotently, on
-the source key) and quarantines its rejects; empty batches write nothing.
-The landed view (latest copy per page) is chosen when reading, so the result
-is the same for every batch split, trigger interval or restart.
+Each micro-batch is decoded and written once, accepted and rejected rows together, and counts from one commit on
+(``operators.layers``): a stop at any moment leaves either all of a batch or nothing of it, and a replayed batch adds
+nothing. The landed view (latest copy per page) is chosen when reading, so the result is the same for every batch split,
+trigger interval or restart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluice.operators import landing
+from sluice.operators.envelopes import MESSAGE_ORDER, latest_copies
+from sluice.operators.layers import LayeredTables, Table, batch_handler
 from sluice.plans import feeds
-from sluice.plans.topics import LANDED_COLUMNS, land_messages
+from sluice.plans.topics import LANDED_COLUMNS
 from sluice.sources import messages as M
 from sluice.sources import responses as R
 
-
-class StopAfter(Exception):
-    """Raised by a handler to stop a stream after a number of batches (as a crash would)."""
+#: Every message or response of the stream; ``reason`` is null for accepted ones, which have an envelope.
+MESSAGES = Table(
+    "messages",
+    "topic string, partition int, offset long, message_ts timestamp, type string, page int, record_count int, envelope string, reason string, snapshot_date date",
+    tuple(M.MESSAGE_KEY),
+    ("snapshot_date",),
+)
+RESPONSES = Table(
+    "responses",
+    "response_id long, fetched_at timestamp, feed string, http_status int, type string, topic string, page int, record_count int, envelope string, reason string, "
+    "snapshot_date date",
+    ("response_id",),
+    ("snapshot_date",),
+)
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, path: str, key, batch_id: int, partition_cols=()) -> None:
@@ -36,83 +52,47 @@ def start(writer: DataStreamWriter, checkpoint: str, processing_time: str | None
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-class BatchBudget:
-    """Stops a run by raising ``StopAfter`` once it has handled ``limit`` non-empty batches."""
-
-    def __init__(self, limit: int | None):
-        self.limit = limit
-        self.done = 0
-
-    def spend(self, batch_id: int) -> None:
-        self.done += 1
-        if self.limit is not None and self.done >= self.limit:
-            raise StopAfter(f"stopped after batch {batch_id}")
-
-
-def message_batch_handler(landing_path: str, quarantine_path: str, stop_after: int | None = None):
-    """A foreachBatch handler landing one micro-batch of topic messages.
-
-    With ``stop_after`` the run stops (as a crash would) right after landing
-    that many batches, before Spark commits the last one, so a restart replays it.
-    """
-    budget = BatchBudget(stop_after)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        dec = M.decode(batch).persist()
-        append_batch(spark, M.rejected(dec), quarantine_path, M.MESSAGE_KEY, batch_id)
-        land_messages(spark, batch, landing_path, dec)
-        dec.unpersist()
-        budget.spend(batch_id)
+def landing_handler(path: str, table: Table, decode: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch handler that lands ``decode(batch)`` in ``table`` under ``path``."""
+    return batch_handler(path, lambda tables, batch: tables.add(table, decode(batch)))
 
-    return handle
 
+def decoded_messages(batch: DataFrame) -> DataFrame:
+    return M.decode(batch).withColumnRenamed("error", "reason")
 
-def start_message_landing(messages: DataFrame, landing_path: str, quarantine_path: str, checkpoint: str,
-                          processing_time: str | None = None, stop_after: int | None = None) -> StreamingQuery:
-    writer = messages.writeStream.foreachBatch(message_batch_handler(landing_path, quarantine_path, stop_after))
-    return start(writer, checkpoint, processing_time)
 
+def decoded_responses(batch: DataFrame) -> DataFrame:
+    return feeds.all_envelopes(R.decode(batch)).withColumnRenamed("error", "reason")
 
-def run_to_end(query: StreamingQuery) -> bool:
-    """Wait for a bounded query; True when it drained, False when a handler stopped it."""
-    try:
-        query.awaitTermination()
-        return True
-    except Exception as e:
-        if "StopAfter" in str(e):
-            return False
-        raise
 
+def start_message_landing(messages: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Land a stream of topic messages under ``path``."""
+    return start(messages.writeStream.foreachBatch(landing_handler(path, MESSAGES, decoded_messages)), checkpoint, processing_time)
 
-def landed_messages(spark: SparkSession, landing_path: str) -> DataFrame:
-    return spark.read.parquet(landing_path)
 
+def start_response_landing(responses: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Land a stream of feed responses under ``path``."""
+    return start(responses.writeStream.foreachBatch(landing_handler(path, RESPONSES, decoded_responses)), checkpoint, processing_time)
 
-def landed_message_view(spark: SparkSession, landing_path: str) -> DataFrame:
-    from sluice.operators.envelopes import MESSAGE_ORDER
 
-    return landing.landed_view(landed_messages(spark, landing_path).select(*LANDED_COLUMNS), MESSAGE_ORDER).select(*LANDED_COLUMNS)
+def landed_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Every accepted message once."""
+    rows = LayeredTables(spark, path).rows(MESSAGES).where(F.col("reason").isNull())
+    return rows.select(*LANDED_COLUMNS).dropDuplicates(M.MESSAGE_KEY)
 
 
-def response_batch_handler(landing_path: str, quarantine_path: str):
-    """A foreachBatch handler landing one micro-batch of feed responses."""
+def rejected_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Every message that cannot be landed once, with its reason."""
+    rows = LayeredTables(spark, path).rows(MESSAGES).where(F.col("reason").isNotNull())
+    return rows.select(*M.MESSAGE_KEY, "reason").dropDuplicates(M.MESSAGE_KEY)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        dec = R.decode(batch).persist()
-        append_batch(spark, R.rejected(dec), quarantine_path, ["response_id"], batch_id)
-        feeds.land_responses(spark, batch, landing_path, dec)
-        dec.unpersist()
 
-    return handle
+def landed_message_view(spark: SparkSession, path: str) -> DataFrame:
+    """The latest copy of each page per day."""
+    return latest_copies(landed_messages(spark, path), order=MESSAGE_ORDER).select(*LANDED_COLUMNS)
 
 
-def start_response_landing(responses: DataFrame, landing_path: str, quarantine_path: str, checkpoint: str,
-                           processing_time: str | None = None) -> StreamingQuery:
-    writer = responses.writeStream.foreachBatch(response_batch_handler(landing_path, quarantine_path))
-    return start(writer, checkpoint, processing_time)
+def landed_response_view(spark: SparkSession, path: str) -> DataFrame:
+    """The latest response of each page per day."""
+    rows = LayeredTables(spark, path).rows(RESPONSES).where(F.col("reason").isNull())
+    return latest_copies(rows.select("type", "snapshot_date", "page", "response_id", "record_count", "fetched_at"), order=feeds.RESPONSE_ORDER)

@@ -39,13 +39,13 @@ def test_streams_read_tables_of_one_and_of_many_files_alike(spark, part_files, n
     ('{"a": 1} junk', None), ('{"a": 1}{"b": 2}', None), ("1, 2", None), ('{"a": 1}], [2', None), ("", None), ('{"a":', None),
 ])
 def test_json_text_is_exactly_one_value(spark, text, value):
-    row = spark.createDataFrame([(text,)], "text string").select(F.to_json(J.parse(F.col("text"))).alias("value")).first()
+    row = spark.createDataFrame([(text,)], "text string").select(F.to_json(J.parse(F.col("text"), spark)).alias("value")).first()
     assert row["value"] == value
 
 
 def test_ids_are_json_integers(spark):
     texts = [('{"id": 7}',), ('{"id": "7"}',), ('{"id": 7.5}',), ('{"id": true}',), ("{}",)]
-    rows = spark.createDataFrame(texts, "text string").select(J.integer(J.parse(F.col("text")), "$.id").alias("id")).collect()
+    rows = spark.createDataFrame(texts, "text string").select(J.integer(J.parse(F.col("text"), spark), "$.id").alias("id")).collect()
     assert [r["id"] for r in rows] == [7, None, None, None, None]
 
 

@@ -5,16 +5,45 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sluice.jobs import JOBS
-from sluice.plans.topics import LANDED_COLUMNS
+from sluice.operators.layers import LayeredTables
 from sluice.sources.tables import read_table
 from sluice.streaming import index_state as IS
 from sluice.streaming import landing as SL
 from sluice.streaming.sources import folder_stream
 
 
+class Stopped(Exception):
+    """Ends a stream in the middle of its work, as a crash would."""
+
+
+def _stopping(handler, after: int | None):
+    """``handler``, failing right after the given batch, before Spark can note that it is done."""
+    done = []
+
+    def handle(batch, batch_id):
+        handler(batch, batch_id)
+        done.append(batch_id)
+        if len(done) == after:
+            raise Stopped
+
+    return handle
+
+
+def _run(stream, handler, checkpoint: str, stops=(None,)) -> None:
+    """Run a stream to its end, stopped after some batches and started again."""
+    for after in stops:
+        query = SL.start(stream.writeStream.foreachBatch(_stopping(handler(), after)), checkpoint)
+        try:
+            query.awaitTermination()
+            return
+        except StreamingQueryException as stopped:
+            assert "Stopped" in str(stopped)
+
+
 def _split(spark, sf001, out_dir, files=7):
     """The topic table as several files, late and early messages mixed across them."""
     path = os.path.join(out_dir, "topic")
@@ -27,14 +56,12 @@ def _split(spark, sf001, out_dir, files=7):
 def test_landing_stream_with_restarts_equals_batch(spark, data, out_dir):
     sf001 = os.path.join(os.environ["TEST_DATA_DIR"], data)
     path, schema = _split(spark, sf001, out_dir)
-    landing, ck = os.path.join(out_dir, "landing"), os.path.join(out_dir, "ck")
-    for stop_after in (2, 3, None):
-        q = SL.start_message_landing(folder_stream(spark, path, schema, 1), landing, os.path.join(out_dir, "q"), ck, stop_after=stop_after)
-        if SL.run_to_end(q):
-            break
-    rows = spark.read.parquet(landing)
-    assert rows.count() == rows.select("topic", "partition", "offset").distinct().count()
-    assert sorted(rows.select(*LANDED_COLUMNS).collect()) == sorted(JOBS["landing_write"](spark, sf001).collect())
+    landing = os.path.join(out_dir, "landing")
+    handler = lambda: SL.landing_handler(landing, SL.MESSAGES, SL.decoded_messages)
+    _run(folder_stream(spark, path, schema, 1), handler, os.path.join(out_dir, "ck"), (2, 3, None))
+    assert LayeredTables(spark, landing).rows(SL.MESSAGES).count() == read_table(spark, sf001, "topic_messages").count()
+    assert sorted(SL.landed_messages(spark, landing).collect()) == sorted(JOBS["landing_write"](spark, sf001).collect())
+    assert sorted(SL.rejected_messages(spark, landing).collect()) == sorted(JOBS["message_rejects"](spark, sf001).collect())
     view = sorted(SL.landed_message_view(spark, landing).collect())
     assert view == sorted(JOBS["messages_to_landing"](spark, sf001).collect())
 
@@ -43,13 +70,9 @@ def test_landing_stream_with_restarts_equals_batch(spark, data, out_dir):
 def test_index_stream_with_restarts_equals_batch(spark, data, out_dir):
     sf001 = os.path.join(os.environ["TEST_DATA_DIR"], data)
     path, schema = _split(spark, sf001, out_dir, files=9)
-    state, ck = os.path.join(out_dir, "state"), os.path.join(out_dir, "ck")
-    start = os.path.join(sf001, "title_index.parquet")
-    for stop_after in (3, 2, None):
-        q = IS.start_index_stream(folder_stream(spark, path, schema, 1), IS.TITLE_INDEX, state, start, ck, stop_after=stop_after)
-        if SL.run_to_end(q):
-            break
-    got = IS.current_index(spark, state, spark.read.parquet(start))
+    state = os.path.join(out_dir, "state")
+    _run(folder_stream(spark, path, schema, 1), lambda: IS.index_batch_handler(IS.TITLE_INDEX, state), os.path.join(out_dir, "ck"), (3, 2, None))
+    got = IS.current_index(spark, state, read_table(spark, sf001, "title_index"), IS.TITLE_INDEX)
     assert sorted(got.collect()) == sorted(JOBS["catalog_current"](spark, sf001).collect())
 
 
@@ -57,11 +80,9 @@ def test_index_stream_with_restarts_equals_batch(spark, data, out_dir):
 def test_ranking_stream_in_many_batches_equals_batch(spark, data, out_dir):
     sf001 = os.path.join(os.environ["TEST_DATA_DIR"], data)
     path, schema = _split(spark, sf001, out_dir, files=5)
-    state, ck = os.path.join(out_dir, "state"), os.path.join(out_dir, "ck")
-    start = os.path.join(sf001, "ranking_index.parquet")
-    q = IS.start_index_stream(folder_stream(spark, path, schema, 1), IS.RANKING_INDEX, state, start, ck)
-    assert SL.run_to_end(q)
-    got = IS.current_index(spark, state, spark.read.parquet(start))
+    state = os.path.join(out_dir, "state")
+    _run(folder_stream(spark, path, schema, 1), lambda: IS.index_batch_handler(IS.RANKING_INDEX, state), os.path.join(out_dir, "ck"))
+    got = IS.current_index(spark, state, read_table(spark, sf001, "ranking_index"), IS.RANKING_INDEX)
     assert sorted(got.collect()) == sorted(JOBS["ranking_current"](spark, sf001).collect())
 
 
@@ -70,13 +91,13 @@ def test_subscribe_latest_skips_what_exists_and_continues(spark, sf001, out_dir)
 
     path, schema = _split(spark, sf001, out_dir, files=2)
     group = os.path.join(out_dir, "group")
-    SL.run_to_end(J.subscribe(spark, folder_stream(spark, path, schema), "films", group, "latest"))
+    J.subscribe(spark, folder_stream(spark, path, schema), "films", group, "latest").awaitTermination()
     assert J.read_by_group(spark, group).count() == 0
     extra = read_table(spark, sf001, "topic_messages").where("topic = 'films'").withColumn("offset", F.col("offset") + 1000)
     extra.write.mode("append").parquet(path)
-    SL.run_to_end(J.subscribe(spark, folder_stream(spark, path, schema), "films", group, "latest"))
+    J.subscribe(spark, folder_stream(spark, path, schema), "films", group, "latest").awaitTermination()
     assert J.read_by_group(spark, group).count() == extra.count()
-    SL.run_to_end(J.subscribe(spark, folder_stream(spark, path, schema), "films", group, "latest"))
+    J.subscribe(spark, folder_stream(spark, path, schema), "films", group, "latest").awaitTermination()
     assert J.read_by_group(spark, group).count() == extra.count()
 
 
@@ -87,10 +108,10 @@ def test_subscribe_latest_on_an_empty_topic_reads_what_arrives_later(spark, sf00
     path = os.path.join(out_dir, "topic")
     msgs.limit(0).write.parquet(path)
     group = os.path.join(out_dir, "group")
-    SL.run_to_end(J.subscribe(spark, folder_stream(spark, path, msgs.schema), "films", group, "latest"))
+    J.subscribe(spark, folder_stream(spark, path, msgs.schema), "films", group, "latest").awaitTermination()
     assert J.read_by_group(spark, group).count() == 0
     msgs.write.mode("append").parquet(path)
-    SL.run_to_end(J.subscribe(spark, folder_stream(spark, path, msgs.schema), "films", group, "latest"))
+    J.subscribe(spark, folder_stream(spark, path, msgs.schema), "films", group, "latest").awaitTermination()
     assert J.read_by_group(spark, group).count() == msgs.where("topic = 'films'").count()
 
 
@@ -132,12 +153,8 @@ def test_publish_stream_publishes_each_response_once_across_restarts(spark, sf00
     path = os.path.join(out_dir, "responses")
     responses.repartitionByRange(6, "fetched_at").write.parquet(path)
     published = os.path.join(out_dir, "messages")
-    for stop_after in (2, 2, None):
-        handler = J.publish_batch_handler(published, os.path.join(out_dir, "q"), stop_after)
-        stream = folder_stream(spark, path, responses.schema, 1)
-        q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out_dir, "ck")).trigger(availableNow=True).start()
-        if SL.run_to_end(q):
-            break
+    handler = lambda: J.publish_batch_handler(published, os.path.join(out_dir, "q"))
+    _run(folder_stream(spark, path, responses.schema, 1), handler, os.path.join(out_dir, "ck"), (2, 2, None))
     got = spark.read.parquet(published)
     assert got.count() == got.select("response_id").distinct().count()
     want = feeds.published_view(feeds.messages(responses)).collect()
