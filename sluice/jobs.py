@@ -56,6 +56,7 @@ JOBS = {
     "landing_select": files.landing_select,
     "landing_file_rejects": files.landing_file_rejects,
     "files_to_landing": files.files_to_landing,
+    "index_daily_loads": files.index_daily_loads,
     # analyses
     "title_daily_snapshot": insights.title_daily_snapshot,
     "catalog_key_clashes": insights.catalog_key_clashes,
@@ -98,6 +99,7 @@ JOBS = {
     "stream_catalog_current": streaming.stream_catalog_current,
     "stream_ranking_current": streaming.stream_ranking_current,
     "stream_land": streaming.stream_land,
+    "landing_compact": streaming.landing_compact,
     "stream_feeds_to_landing": streaming.stream_feeds_to_landing,
     "stream_poll": streaming.stream_poll,
     "stream_topic_publish": streaming.stream_topic_publish,

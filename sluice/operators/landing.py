@@ -24,7 +24,7 @@ def append(spark: SparkSession, rows: DataFrame, path: str, source_key, partitio
 
     The existing rows are read only from the partitions the new rows touch:
     the distinct partition values of the new rows, feeds and days, become
-    partition filters.
+    partition filters. ``rows`` is read several times, so it should be a stored table.
     """
     parts = list(partition_cols)
     existing = read_if_exists(spark, path)
@@ -32,17 +32,15 @@ def append(spark: SparkSession, rows: DataFrame, path: str, source_key, partitio
     if existing is None:
         _write(new, path, parts)
         return _table(spark, rows, path)
-    new = new.persist()
     seen = existing.select(*parts, *source_key)
     for c in parts:
-        values = [r[0] for r in new.select(c).distinct().collect()]
+        values = [r[0] for r in rows.select(c).distinct().collect()]
         known = [v for v in values if v is not None]
         cond = F.col(c).isin(known) if known else F.lit(False)
         if len(known) < len(values):
             cond = cond | F.col(c).isNull()
         seen = seen.where(cond)
     _write(new.join(seen, on=[*parts, *source_key], how="left_anti"), path, parts)
-    new.unpersist()
     return _table(spark, rows, path)
 
 

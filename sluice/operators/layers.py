@@ -53,9 +53,11 @@ class LayeredTables:
         self._layers = {name: [tuple(layer) for layer in layers] for name, layers in last["layers"].items()} if last else {}
         self._added: dict[Table, str] = {}
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the layer of ``table`` for the next commit; returns its rows."""
+    def add(self, table: Table, rows: DataFrame, replace: bool = False) -> DataFrame:
+        """Write the layer of ``table`` for the next commit; returns its rows. With ``replace`` no earlier layer counts then."""
         self._added[table] = self._write(table, rows)
+        if replace:
+            self._layers[table.name] = []
         return self._read(table, [self._added[table]])
 
     def rows(self, table: Table, added: bool = False) -> DataFrame:
@@ -68,6 +70,12 @@ class LayeredTables:
         rows = self.rows(table, added)
         return table.newest(rows if where is None else rows.where(where)).drop("layer")
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """The same rows from a stored copy, for work that needs them several times."""
+        path = f"{self.path}/stored/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def commit(self, batch: int | None = None) -> None:
         """Make the added layers count, all at once. ``batch`` numbers what the commit stands for."""
         for table, name in self._added.items():

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from sluice.operators import export, normalize, records, upsert
 from sluice.operators.envelopes import explode_records, latest_copies_or_rejects
 from sluice.operators.fold import fold
+from sluice.operators.layers import LayeredTables, Table, among, bucket_of
 from sluice.plans.run import Run
 from sluice.plans.topics import accepted_envelopes, latest_title_records, read_messages, title_records_of
-from sluice.schemas import TITLE_COLUMNS, TITLE_FEEDS, TITLE_INDEX_NAME, TITLE_METRICS
+from sluice.schemas import TITLE_COLUMNS, TITLE_FEEDS, TITLE_INDEX_FIELDS, TITLE_INDEX_NAME, TITLE_METRICS, ddl
 from sluice.sources import messages as M
 from sluice.sources.tables import read_table
 
@@ -25,6 +26,9 @@ from sluice.sources.tables import read_table
 SNAPSHOT_ORDER = ["_type_rank", "snapshot_date", "page", "pos"]
 # Send order of title records across all message copies.
 SEND_ORDER = ["message_ts", "partition", "offset", "pos"]
+#: The title index as a layered table.
+INDEX_BUCKETS = 16
+TITLES = Table("titles", f"{ddl(TITLE_INDEX_FIELDS)}, bucket int", ("id",), ("bucket",))
 DESCRIPTIVE = [c for c in TITLE_COLUMNS if c != "id" and c not in TITLE_METRICS]
 
 
@@ -61,23 +65,19 @@ def key_fold(spark: SparkSession, tables: str) -> DataFrame:
 def build_catalog(spark: SparkSession, tables: str, insert: str, label: str, out: str | None, strict: bool = False) -> DataFrame:
     """Load the latest films pages into the title index and write the new index.
 
-    One decoding pass yields the winning page copies and the rejected
-    messages (both kept for the two outputs); record rejects are quarantined
-    too, and the new index is written to the run folder and read back.
+    One decoding pass yields the winning page copies and the rejected messages,
+    which are stored for the two outputs; record rejects are quarantined too,
+    and the new index is written to the run folder and read back.
     """
     run = Run(spark, out, label, strict)
-    both = films_winners_and_rejects(read_messages(spark, tables)).persist()
-    rows = normalize.normalize_titles(title_records_of(both.where(F.col("error").isNull()))).persist()
-    try:
-        run.quarantine(M.rejected(both), "messages")
-        run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "records")
-        new_index = upsert.upsert(
-            title_index_table(spark, tables), fold_titles(records.kept(rows)), "id", TITLE_METRICS, TITLE_COLUMNS, insert
-        )
-        return run.write_and_read(new_index, "title_index")
-    finally:
-        rows.unpersist()
-        both.unpersist()
+    both = run.write_and_read(films_winners_and_rejects(read_messages(spark, tables)), "decoded")
+    run.quarantine(M.rejected(both), "messages")
+    rows = normalize.normalize_titles(title_records_of(both.where(F.col("error").isNull())))
+    run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "records")
+    new_index = upsert.upsert(
+        title_index_table(spark, tables), fold_titles(records.kept(rows)), "id", TITLE_METRICS, TITLE_COLUMNS, insert
+    )
+    return run.write_and_read(new_index, "title_index")
 
 
 def catalog_current(spark: SparkSession, tables: str, out: str | None = None, strict: bool = False) -> DataFrame:
@@ -97,20 +97,39 @@ def sent_titles(messages: DataFrame) -> DataFrame:
     return normalize.normalize_titles(records.bind_titles(rows))
 
 
-def _upsert_in_send_order(spark: SparkSession, tables: str, insert: str) -> DataFrame:
-    rows = records.kept(sent_titles(read_messages(spark, tables)))
-    folded = fold_titles(rows, order=SEND_ORDER)
-    return upsert.upsert(title_index_table(spark, tables), folded, "id", TITLE_METRICS, TITLE_COLUMNS, insert)
+def sent_once(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per id of all accepted films records, folded in send order."""
+    return fold_titles(records.kept(sent_titles(read_messages(spark, tables))), order=SEND_ORDER)
 
 
-def upsert_partial(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply every films-topic record to the title index in send order; new ids inserted whole."""
-    return _upsert_in_send_order(spark, tables, "full")
+def upsert_titles(index: LayeredTables, incoming: DataFrame) -> None:
+    """Upsert ``incoming`` (one row per id) into a layered title index in one commit.
+
+    Only the buckets of these ids are read, and only their rows are written.
+    """
+    incoming = index.stored(incoming.withColumn("bucket", bucket_of("id", INDEX_BUCKETS)))
+    known = index.read(TITLES, among("bucket", incoming)).join(incoming.select("id"), "id", "left_semi")
+    rows = upsert.upsert(known, incoming, "id", TITLE_METRICS, TITLE_COLUMNS, "full")
+    index.add(TITLES, rows.withColumn("bucket", bucket_of("id", INDEX_BUCKETS)))
+    index.commit()
+
+
+def upsert_partial(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Apply every films-topic record to the title index in send order; new ids inserted whole.
+
+    The index lies under the run folder in layers. A later run with the same ``out`` goes on from there.
+    """
+    index = LayeredTables(spark, Run(spark, out, "upsert_partial").path("title_index"))
+    if not index.number:
+        index.add(TITLES, title_index_table(spark, tables).withColumn("bucket", bucket_of("id", INDEX_BUCKETS)))
+        index.commit()
+    upsert_titles(index, sent_once(spark, tables))
+    return index.read(TITLES).select(*TITLE_COLUMNS)
 
 
 def upsert_metrics_only(spark: SparkSession, tables: str) -> DataFrame:
     """Apply every films-topic record in send order; new ids get only their metrics."""
-    return _upsert_in_send_order(spark, tables, "metrics")
+    return upsert.upsert(title_index_table(spark, tables), sent_once(spark, tables), "id", TITLE_METRICS, TITLE_COLUMNS, "metrics")
 
 
 def index_update_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -74,12 +74,11 @@ def feed_pages(responses: DataFrame, feed: str, decoded: DataFrame | None = None
 def _pages_job(spark: SparkSession, tables: str, feed: str, out: str | None) -> DataFrame:
     run = Run(spark, out, f"feed_{feed}_pages")
     responses = read_responses(spark, tables).where(F.col("feed") == feed)
-    dec = R.decode(responses).persist()
+    dec = run.write_and_read(R.decode(responses), "decoded")
     run.quarantine(R.rejected(dec), "responses")
     rows = feed_pages(responses, feed, dec)
     run.quarantine(records.rejects(rows, "response_id", "pos"), "records")
     result = run.write_and_read(records.kept(rows), f"{feed}_rows")
-    dec.unpersist()
     return result
 
 
@@ -127,12 +126,11 @@ def ranking_guard(spark: SparkSession, tables: str) -> DataFrame:
 
 def _ranking_items(spark: SparkSession, tables: str, run: Run) -> DataFrame:
     responses = read_responses(spark, tables).where(F.col("feed") == "sport_ranking")
-    dec = R.decode(responses).persist()
+    dec = run.write_and_read(R.decode(responses), "decoded")
     run.quarantine(R.rejected(dec), "responses")
     items = R.ranking_items(R.accepted(dec))
     run.quarantine(records.rejects(items, "response_id", "pos"), "items")
     result = run.write_and_read(records.kept(items), "ranking_rows")
-    dec.unpersist()
     return result
 
 
@@ -203,11 +201,10 @@ def topic_publish(spark: SparkSession, tables: str, out: str | None = None) -> D
     """Publish one keyed JSON message per accepted response; shows each with its parsed header."""
     run = Run(spark, out, "topic_publish")
     responses = read_responses(spark, tables)
-    dec = R.decode(responses).persist()
+    dec = run.write_and_read(R.decode(responses), "decoded")
     run.quarantine(R.rejected(dec), "responses")
     run.quarantine(records.rejects(R.ranking_items(R.accepted(dec)), "response_id", "pos"), "items")
     written = run.write_and_read(messages(responses, dec), "messages")
-    dec.unpersist()
     return published_view(written)
 
 
@@ -218,11 +215,10 @@ def land_responses(spark: SparkSession, responses: DataFrame, landing_path: str,
 
 def _land(spark: SparkSession, tables: str, run: Run) -> DataFrame:
     responses = read_responses(spark, tables)
-    dec = R.decode(responses).persist()
+    dec = run.write_and_read(R.decode(responses), "decoded")
     run.quarantine(R.rejected(dec), "responses")
     run.quarantine(records.rejects(R.ranking_items(R.accepted(dec)), "response_id", "pos"), "items")
     table = land_responses(spark, responses, run.path("landing"), dec)
-    dec.unpersist()
     return landing.landed_view(table, RESPONSE_ORDER)
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.dates import utc_date
 from sluice.operators import landing, normalize, records, upsert
 from sluice.operators.envelopes import explode_records
+from sluice.operators.layers import LayeredTables, Table
 from sluice.plans import catalog, rankings
 from sluice.plans.run import Run
 from sluice.schemas import TITLE_COLUMNS, TITLE_FEEDS, TITLE_METRICS
 from sluice.sources import landing_files as LF
 from sluice.sources.tables import read_table
+from sluice.streaming import index_state as IS
 
 FILE_ORDER = ["modified_at", "path"]
 
@@ -23,7 +26,7 @@ def read_files(spark: SparkSession, tables: str) -> DataFrame:
 def landing_scan(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Valid envelope files with type and page from the content and the day from the name."""
     run = Run(spark, out, "landing_scan")
-    dec = LF.decode(read_files(spark, tables))
+    dec = run.write_and_read(LF.decode(read_files(spark, tables)).drop("content"), "decoded")
     run.quarantine(dec.where(F.col("content_error").isNotNull()).select("path", F.col("content_error").alias("reason")), "files")
     ok = dec.where(F.col("content_error").isNull())
     return ok.select(
@@ -61,7 +64,7 @@ def landing_file_rejects(spark: SparkSession, tables: str) -> DataFrame:
 def files_to_landing(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Move landed files (copies included) into the partitioned landing table; latest copy on read."""
     run = Run(spark, out, "files_to_landing")
-    checked = _file_reasons(LF.decode(read_files(spark, tables)))
+    checked = run.write_and_read(_file_reasons(LF.decode(read_files(spark, tables))), "decoded")
     run.quarantine(checked.where(F.col("reason").isNotNull()).select("path", "reason"), "files")
     ok = checked.where(F.col("reason").isNull()).select(
         "type", F.col("name_date").alias("snapshot_date"), "page", "path", "modified_at",
@@ -71,19 +74,69 @@ def files_to_landing(spark: SparkSession, tables: str, out: str | None = None) -
     return view.select("type", "snapshot_date", "page", "path", "modified_at", "record_count")
 
 
-def _selected_envelopes(files: DataFrame, prefixes, types, run: Run, label: str) -> DataFrame:
-    # Files of other feeds are left out by name before any content is parsed.
-    named = LF.file_name(F.col("path")).rlike(rf"^({'|'.join(prefixes)})[^/]*\.json$")
-    picked = LF.decode(files.where(named)).withColumn("snapshot_date", LF.date_in_name(F.col("name")))
+def selected_files(files: DataFrame, prefixes) -> DataFrame:
+    """Files of some feeds, told by their names alone."""
+    return files.where(LF.file_name(F.col("path")).rlike(rf"^({'|'.join(prefixes)})[^/]*\.json$"))
+
+
+def checked_files(files: DataFrame, types) -> DataFrame:
+    """Decoded files with ``snapshot_date`` from the name; ``reason`` tells why one cannot be loaded."""
+    picked = LF.decode(files).withColumn("snapshot_date", LF.date_in_name(F.col("name")))
     reason = (
         F.when(F.col("snapshot_date").isNull(), F.lit("bad_name"))
         .when(F.col("content_error").isNotNull(), F.col("content_error"))
         .when(~F.col("type").isin(*types), F.lit("bad_envelope"))
     )
-    checked = picked.withColumn("reason", reason)
+    return picked.withColumn("reason", reason)
+
+
+def _selected_envelopes(files: DataFrame, prefixes, types, run: Run, label: str) -> DataFrame:
+    checked = run.write_and_read(checked_files(selected_files(files, prefixes), types).select("path", "type", "snapshot_date", "page", "data", "reason"), "decoded")
     run.quarantine(checked.where(F.col("reason").isNotNull()).select("path", "reason"), label)
-    ok = checked.where(F.col("reason").isNull())
-    return explode_records(ok.select("path", "type", "snapshot_date", "page", "data"))
+    return explode_records(checked.where(F.col("reason").isNull()).drop("reason"))
+
+
+#: What each daily load did.
+LOADS = Table("loads", "load_date date, files long, rejected long, inserted long, refreshed long, documents long", ("load_date",), ("load_date",))
+
+
+def load_new_files(spark: SparkSession, files: DataFrame, start_index: DataFrame, state: str) -> None:
+    """Load files that no earlier run read into the title index under ``state``, one UTC date of change after the other.
+
+    The state notes every file read with its time of change, so a file that has changed since is read again. Each date
+    is one commit: the files noted, the index and the report change together, and a stopped run can be rerun.
+    """
+    tables, spec = LayeredTables(spark, state), IS.TITLE_FILES
+    read = tables.rows(spec.pages).select("path", "modified_at")
+    new = selected_files(files, TITLE_FEEDS).join(read, ["path", "modified_at"], "left_anti").withColumn("load_date", utc_date(F.col("modified_at")))
+    documents = tables.rows(LOADS).agg(F.max_by("documents", "load_date")).first()[0]
+    documents = start_index.count() if documents is None else documents
+    known = start_index.select("id", F.lit(True).alias("at_start"))
+    for day in sorted(r[0] for r in new.select("load_date").distinct().collect()):
+        decoded = checked_files(new.where(F.col("load_date") == day), TITLE_FEEDS)
+        copies = tables.stored(decoded.select("path", "modified_at", "type", "snapshot_date", "page", "data", "reason"))
+        before = tables.read(spec.folded).select("id", F.col("first_at").isNotNull().alias("had"))
+        touched = IS.add_copies(tables, spec, copies).select("id", F.col("first_at").isNotNull().alias("has"))
+        had, has = (F.coalesce(F.col("at_start"), F.col(c), F.lit(False)) for c in ("had", "has"))
+        counts = touched.join(known, "id", "left").join(before, "id", "left").agg(
+            F.count_if(has & ~had).alias("inserted"), F.count_if(has & had).alias("refreshed"), F.count_if(had & ~has).alias("gone")
+        ).first()
+        read_now = copies.agg(F.count("*").alias("files"), F.count("reason").alias("rejected")).first()
+        documents += counts["inserted"] - counts["gone"]
+        row = (day, read_now["files"], read_now["rejected"], counts["inserted"], counts["refreshed"], documents)
+        tables.add(LOADS, spark.createDataFrame([row], LOADS.schema))
+        tables.commit()
+
+
+def index_daily_loads(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Load landed film and series files into the title index day by day; one row per day tells what its run did.
+
+    A later run with the same ``out`` reads only files that are new or changed. The index is under ``index``
+    (``streaming.index_state.current_index``), and rejected files are listed there with their reason.
+    """
+    run = Run(spark, out, "index_daily_loads")
+    load_new_files(spark, read_files(spark, tables), catalog.title_index_table(spark, tables), run.path("index"))
+    return LayeredTables(spark, run.path("index")).read(LOADS).select("load_date", "files", "rejected", "inserted", "refreshed", "documents")
 
 
 def catalog_current_from_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -206,7 +206,8 @@ def index_orphans(spark: SparkSession, tables: str, days: int = 7, out: str | No
     from sluice.plans.rankings import ranking_index_table, ranking_rows_of
     from sluice.plans.topics import title_records_of
 
-    winners = latest_envelopes(read_messages(spark, tables)).persist()
+    run = Run(spark, out, "index_orphans")
+    winners = run.write_and_read(latest_envelopes(read_messages(spark, tables)), "decoded")
     titles = records.kept(title_records_of(winners.where(F.col("topic") == "films"))).groupBy(
         F.col("id").cast("string").alias("key")
     ).agg(F.max("snapshot_date").alias("last_seen"))
@@ -222,6 +223,4 @@ def index_orphans(spark: SparkSession, tables: str, days: int = 7, out: str | No
     team_keys = ranking_index_table(spark, tables).select(F.lit("sport-ranking").alias("index"), F.col("nameCode").alias("key"))
     seen = title_keys.join(titles, "key", "left").unionByName(team_keys.join(teams, "key", "left"))
     orphans = seen.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).select("index", "key", "last_seen")
-    result = Run(spark, out, "index_orphans").write_and_read(orphans, "orphans")
-    winners.unpersist()
-    return result
+    return run.write_and_read(orphans, "orphans")

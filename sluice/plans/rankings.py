@@ -58,16 +58,12 @@ def ranking_current(spark: SparkSession, tables: str, out: str | None = None, st
     """The team ranking index after loading the latest copy of every sports page."""
     run = Run(spark, out, "ranking_current", strict)
     sports = read_messages(spark, tables, "sports")
-    both = latest_copies_or_rejects(M.decode(sports).drop("envelope", "key")).persist()
-    rows = ranking_rows_of(both.where(F.col("error").isNull())).persist()
-    try:
-        run.quarantine(M.rejected(both), "messages")
-        run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "rows")
-        new_index = apply_rankings(ranking_index_table(spark, tables), fold_rankings(records.kept(rows)))
-        return run.write_and_read(new_index, "ranking_index")
-    finally:
-        rows.unpersist()
-        both.unpersist()
+    both = run.write_and_read(latest_copies_or_rejects(M.decode(sports).drop("envelope", "key")), "decoded")
+    run.quarantine(M.rejected(both), "messages")
+    rows = ranking_rows_of(both.where(F.col("error").isNull()))
+    run.quarantine(records.rejects(rows, "type", "snapshot_date", "page", "pos"), "rows")
+    new_index = apply_rankings(ranking_index_table(spark, tables), fold_rankings(records.kept(rows)))
+    return run.write_and_read(new_index, "ranking_index")
 
 
 def ranking_update_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

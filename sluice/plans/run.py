@@ -36,7 +36,8 @@ class Run:
         return path
 
     def write_and_read(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        return self.spark.read.parquet(self.write(df, name, partition_by))
+        """The same rows as a stored table; jobs with several outputs from one input decode it once this way."""
+        return self.spark.read.schema(df.schema).parquet(self.write(df, name, partition_by))
 
     def quarantine(self, df: DataFrame, name: str) -> str:
         path = self.write(df, f"quarantine/{name}")

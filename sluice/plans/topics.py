@@ -81,10 +81,9 @@ def landing_write(spark: SparkSession, tables: str, out: str | None = None) -> D
     """Append every accepted envelope to the landing table; a second write adds nothing."""
     run = Run(spark, out, "landing_write")
     msgs = read_messages(spark, tables)
-    dec = decoded_once(msgs)
+    dec = run.write_and_read(M.decode(msgs).drop("data"), "decoded")
     run.quarantine(M.rejected(dec), "messages")
     table = land_messages(spark, msgs, run.path("landing"), dec)
-    dec.unpersist()
     return table.select(*LANDED_COLUMNS)
 
 
@@ -92,10 +91,9 @@ def messages_to_landing(spark: SparkSession, tables: str, out: str | None = None
     """Land accepted envelopes, then read the latest copy per feed, day and page."""
     run = Run(spark, out, "messages_to_landing", strict)
     msgs = read_messages(spark, tables)
-    dec = decoded_once(msgs)
+    dec = run.write_and_read(M.decode(msgs).drop("data"), "decoded")
     run.quarantine(M.rejected(dec), "messages")
     table = land_messages(spark, msgs, run.path("landing"), dec).select(*LANDED_COLUMNS)
-    dec.unpersist()
     return landing.landed_view(table, MESSAGE_ORDER).select(*LANDED_COLUMNS)
 
 
@@ -194,11 +192,6 @@ def latest_title_records(messages: DataFrame) -> DataFrame:
     return title_records_of(latest_envelopes(messages.where(F.col("topic") == "films"), types=TITLE_FEEDS))
 
 
-def decoded_once(messages: DataFrame) -> DataFrame:
-    """Decoded messages kept (memory, then local disk) for the several outputs of one job."""
-    return M.decode(messages).persist()
-
-
 def landing_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Flat, cleaned title rows from the latest copy of every landed film and series page."""
     rows = records.kept(latest_title_records(read_messages(spark, tables)))

@@ -2,7 +2,7 @@
 
 The index must end up exactly as the batch load of all messages would build it, whatever the batch split, late sends,
 re-sends and restarts. A later copy of a page can arrive in a later batch and replace an earlier copy, whose records
-must then leave no trace. So the state holds three tables (``operators.layers``):
+must then leave no trace. The same holds for landed files that change. So the state holds three tables (``operators.layers``):
 
 * ``pages``    the latest copy of every page (type, snapshot_date, page) with the keys it lists;
 * ``entries``  per page and key: the key's first row (descriptive fields and position) and last row (metrics and
@@ -16,9 +16,8 @@ it was committed.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +42,20 @@ def _rankings(rows: DataFrame) -> DataFrame:
     return checked_rankings(rows)
 
 
+#: Types of the columns that tell page copies apart and order them.
+COPY_TYPES = {
+    "type": "string", "snapshot_date": "date", "page": "int", "message_ts": "timestamp", "offset": "long", "partition": "int",
+    "path": "string", "modified_at": "timestamp",
+}
+
+
 @dataclass(frozen=True)
 class IndexSpec:
+    """An index and where its pages come from.
+
+    Of page copies that are equal in ``identity`` the greatest by ``order`` counts.
+    """
+
     key: str
     topic: str
     types: tuple
@@ -54,25 +65,31 @@ class IndexSpec:
     metrics: list
     bind: Callable[[DataFrame], DataFrame]
     constants: dict = field(default_factory=dict)
+    identity: tuple = tuple(PAGE_KEY)
+    order: tuple = tuple(MESSAGE_ORDER)
 
     def _row(self, columns: list) -> str:
         return f"struct<{ddl([(n, t) for n, t in self.fields if n in columns])}>"
 
+    @property
+    def page_columns(self) -> list[str]:
+        return list(dict.fromkeys([*self.identity, *PAGE_KEY]))
+
     @property
     def pages(self) -> Table:
-        key = dict(self.fields)[self.key]
-        schema = f"type string, snapshot_date date, page int, message_ts timestamp, offset long, partition int, listed array<{key}>"
-        return Table("pages", schema, tuple(PAGE_KEY), ("snapshot_date",), tuple(MESSAGE_ORDER))
+        columns = ddl([(c, COPY_TYPES[c]) for c in [*self.page_columns, *self.order]])
+        schema = f"{columns}, listed array<{dict(self.fields)[self.key]}>, reason string"
+        return Table("pages", schema, self.identity, ("snapshot_date",), self.order)
 
     @property
     def entries(self) -> Table:
-        first, last = self._row(self.descriptive), self._row(self.metrics)
-        schema = f"{self.key} {dict(self.fields)[self.key]}, type string, snapshot_date date, page int, first_pos int, first {first}, last_pos int, last {last}, bucket int"
-        return Table("entries", schema, (self.key, *PAGE_KEY), ("bucket",))
+        columns = ddl([(self.key, dict(self.fields)[self.key]), *[(c, COPY_TYPES[c]) for c in self.page_columns]])
+        schema = f"{columns}, first_pos int, first {self._row(self.descriptive)}, last_pos int, last {self._row(self.metrics)}, bucket int"
+        return Table("entries", schema, (self.key, *self.identity), ("bucket",))
 
     @property
     def folded(self) -> Table:
-        place = "struct<type_rank: int, snapshot_date: date, page: int, pos: int>"
+        place = "struct<type_rank: int, snapshot_date: date, page: int, pos: int, path: string>"
         schema = f"{self.key} {dict(self.fields)[self.key]}, first {self._row(self.descriptive)}, last {self._row(self.metrics)}, first_at {place}, last_at {place}, bucket int"
         return Table("folded", schema, (self.key,), ("bucket",))
 
@@ -88,10 +105,14 @@ RANKING_INDEX = IndexSpec(
 )
 
 
+#: The title index loaded from landed files, of which each counts with its latest content.
+TITLE_FILES = replace(TITLE_INDEX, identity=("path",), order=("modified_at",))
+
+
 def page_entries(spec: IndexSpec, copies: DataFrame) -> DataFrame:
     """First and last row of each key within each page copy."""
-    rows = records.kept(spec.bind(explode_records(copies.select(*PAGE_KEY, "data"))))
-    return rows.groupBy(*PAGE_KEY, spec.key).agg(
+    rows = records.kept(spec.bind(explode_records(copies.select(*spec.page_columns, "data"))))
+    return rows.groupBy(*spec.page_columns, spec.key).agg(
         F.min("pos").alias("first_pos"),
         F.min_by(F.struct(*spec.descriptive), F.col("pos")).alias("first"),
         F.max("pos").alias("last_pos"),
@@ -102,7 +123,8 @@ def page_entries(spec: IndexSpec, copies: DataFrame) -> DataFrame:
 def fold_entries(spec: IndexSpec, entries: DataFrame) -> DataFrame:
     """One row per key, in snapshot order (movies first, day, page, position); nulls for a key that no page lists."""
     rank = F.when(F.col("type") == "movie", 0).otherwise(1).alias("type_rank")
-    place = lambda pos: F.when(F.col(pos).isNotNull(), F.struct(rank, "snapshot_date", "page", F.col(pos).alias("pos")))
+    path = F.col("path") if "path" in spec.identity else F.lit("").alias("path")
+    place = lambda pos: F.when(F.col(pos).isNotNull(), F.struct(rank, "snapshot_date", "page", F.col(pos).alias("pos"), path))
     return entries.groupBy(spec.key, "bucket").agg(
         F.min_by("first", place("first_pos")).alias("first"),
         F.max_by("last", place("last_pos")).alias("last"),
@@ -111,28 +133,31 @@ def fold_entries(spec: IndexSpec, entries: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(tables: LayeredTables, spec: IndexSpec, batch: DataFrame) -> None:
-    """Add what one micro-batch of messages changes to the next commit."""
-    envelopes = M.accepted(M.decode(batch.where(F.col("topic") == spec.topic))).where(F.col("type").isin(*spec.types))
-    copies = latest_copies(envelopes.select(*PAGE_KEY, *MESSAGE_ORDER, "data"))
-    # The batch's page copies are stored first, as all else follows from them.
-    held = f"{tables.path}/copies/{uuid.uuid4().hex}"
-    copies = copies.select("*", F.struct(*MESSAGE_ORDER).alias("sent"))
-    copies.write.parquet(held)
-    copies = tables.spark.read.schema(copies.schema).parquet(held)
-
-    before = tables.read(spec.pages, among("snapshot_date", copies)).select(*PAGE_KEY, F.struct(*MESSAGE_ORDER).alias("sent_before"), F.col("listed").alias("listed_before"))
-    copies = copies.join(before, PAGE_KEY, "left").where(F.col("sent_before").isNull() | (F.col("sent") > F.col("sent_before")))
-    entries = page_entries(spec, copies)
-    listed = entries.groupBy(*PAGE_KEY).agg(F.collect_list(spec.key).alias("listed"))
-    pages = copies.select(*PAGE_KEY, *MESSAGE_ORDER, "listed_before").join(listed, PAGE_KEY, "left")
-    left = pages.select(*PAGE_KEY, F.explode(F.array_except("listed_before", F.coalesce("listed", F.array()))).alias(spec.key))
-    entries = entries.unionByName(left, allowMissingColumns=True).withColumn("bucket", bucket_of(spec.key, BUCKETS))
+def add_copies(tables: LayeredTables, spec: IndexSpec, copies: DataFrame) -> DataFrame:
+    """Add what page copies, one per page, change to the next commit; returns the folded rows of the keys they touch.
+
+    ``copies`` is read several times, so it should be a stored table. Copies with a ``reason`` are only noted.
+    """
+    sent = F.struct(*spec.order)
+    before = tables.read(spec.pages, among("snapshot_date", copies)).select(*spec.identity, sent.alias("sent_before"), F.col("listed").alias("listed_before"))
+    copies = copies.join(before, list(spec.identity), "left").where(F.col("sent_before").isNull() | (sent > F.col("sent_before")))
+    entries = page_entries(spec, copies.where(F.col("reason").isNull()))
+    listed = entries.groupBy(*spec.identity).agg(F.collect_list(spec.key).alias("listed"))
+    pages = copies.select(*spec.page_columns, *spec.order, "listed_before", "reason").join(listed, list(spec.identity), "left")
+    gone = F.explode(F.array_except("listed_before", F.coalesce("listed", F.array()))).alias(spec.key)
+    entries = entries.unionByName(pages.select(*spec.page_columns, gone), allowMissingColumns=True).withColumn("bucket", bucket_of(spec.key, BUCKETS))
 
     changed = tables.add(spec.entries, entries)
     tables.add(spec.pages, pages)
     theirs = tables.read(spec.entries, among("bucket", changed), added=True).join(changed.select(spec.key).distinct(), spec.key, "left_semi")
-    tables.add(spec.folded, fold_entries(spec, theirs))
+    return tables.add(spec.folded, fold_entries(spec, theirs))
+
+
+def apply_batch(tables: LayeredTables, spec: IndexSpec, batch: DataFrame) -> None:
+    """Add what one micro-batch of messages changes to the next commit."""
+    envelopes = M.accepted(M.decode(batch.where(F.col("topic") == spec.topic))).where(F.col("type").isin(*spec.types))
+    copies = latest_copies(envelopes.select(*PAGE_KEY, *MESSAGE_ORDER, "data")).withColumn("reason", F.lit(None).cast("string"))
+    add_copies(tables, spec, tables.stored(copies))
 
 
 def current_index(spark: SparkSession, state: str, start_index: DataFrame, spec: IndexSpec) -> DataFrame:

@@ -35,6 +35,16 @@ def stream_land(spark: SparkSession, tables: str, out: str | None = None, max_fi
     return SL.landed_message_view(spark, run.path("landing"))
 
 
+def landing_compact(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Land all topic messages, then remove page copies that a later copy of the same day supersedes.
+
+    One row per feed and day tells how many copies it held and lost. A later run with the same ``out`` lands what is new.
+    """
+    run = Run(spark, out, "landing_compact")
+    SL.start_message_landing(table_stream(spark, tables, "topic_messages"), run.path("landing"), run.path("checkpoint")).awaitTermination()
+    return SL.compact(spark, run.path("landing"))
+
+
 def _index_stream(spark: SparkSession, tables: str, spec: IS.IndexSpec, start_table: str, label: str, out: str | None) -> DataFrame:
     run = Run(spark, out, label)
     stream = table_stream(spark, tables, "topic_messages")

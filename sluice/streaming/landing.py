@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluice.operators import landing
-from sluice.operators.envelopes import MESSAGE_ORDER, latest_copies
+from sluice.operators.envelopes import MESSAGE_ORDER, PAGE_KEY, latest_copies
 from sluice.operators.layers import LayeredTables, Table, batch_handler
 from sluice.plans import feeds
 from sluice.plans.topics import LANDED_COLUMNS
@@ -27,14 +27,14 @@ MESSAGES = Table(
     "messages",
     "topic string, partition int, offset long, message_ts timestamp, type string, page int, record_count int, envelope string, reason string, snapshot_date date",
     tuple(M.MESSAGE_KEY),
-    ("snapshot_date",),
+    ("type", "snapshot_date"),
 )
 RESPONSES = Table(
     "responses",
     "response_id long, fetched_at timestamp, feed string, http_status int, type string, topic string, page int, record_count int, envelope string, reason string, "
     "snapshot_date date",
     ("response_id",),
-    ("snapshot_date",),
+    ("type", "snapshot_date"),
 )
 
 
@@ -96,3 +96,25 @@ def landed_response_view(spark: SparkSession, path: str) -> DataFrame:
     """The latest response of each page per day."""
     rows = LayeredTables(spark, path).rows(RESPONSES).where(F.col("reason").isNull())
     return latest_copies(rows.select("type", "snapshot_date", "page", "response_id", "record_count", "fetched_at"), order=feeds.RESPONSE_ORDER)
+
+
+def compact(spark: SparkSession, path: str) -> DataFrame:
+    """Keep only the latest copy of each page per day in the table that messages land in, and all rejected messages.
+
+    Readers see the table before or after, never a mix, and a stopped run changes nothing. Returns what each day held
+    and lost: ``type, snapshot_date, copies, kept, removed, removed_bytes``. Headers alone tell which copies stay, and
+    each text is then written once.
+    """
+    tables = LayeredTables(spark, path)
+    rows = tables.rows(MESSAGES)
+    headers = rows.where(F.col("reason").isNull()).select(*PAGE_KEY, *MESSAGE_ORDER, "topic", F.octet_length("envelope").alias("bytes"))
+    latest = F.max_by(F.struct("topic", "partition", "offset", "bytes"), F.struct(*MESSAGE_ORDER)).alias("latest")
+    pages = headers.dropDuplicates(M.MESSAGE_KEY).groupBy(*PAGE_KEY).agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes"), latest)
+    pages = tables.stored(pages)
+    kept = rows.join(pages.select("latest.topic", "latest.partition", "latest.offset"), M.MESSAGE_KEY, "left_semi").unionByName(rows.where(F.col("reason").isNotNull()))
+    tables.add(MESSAGES, MESSAGES.newest(kept), replace=True)
+    tables.commit(tables.batch)
+    days = pages.groupBy("type", "snapshot_date").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("kept"), F.sum(F.col("bytes") - F.col("latest.bytes")).alias("removed_bytes")
+    )
+    return days.select("type", "snapshot_date", "copies", "kept", (F.col("copies") - F.col("kept")).alias("removed"), "removed_bytes")
