@@ -13,14 +13,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.units import UnitCache
+from sluice.llm.units import PATTERN, UnitCache
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = 2**62
 #: Cells per array of trees, so that a group's arrays stay in the processor's cache.
 ROW_CELLS = 1 << 16
@@ -157,15 +155,7 @@ def _merge_rows(pieces: list[bytes], width: int, ranks: Ranks) -> tuple[np.ndarr
 class Encoder:
     def __init__(self, ranks: Ranks, pattern: str = PATTERN):
         self.ranks = ranks
-        self._find = regex.compile(pattern).findall
-        self._units = UnitCache(self._encode_units)
-
-    def _encode_units(self, units: list[str]) -> list[bytes]:
-        split = [self._find(unit) for unit in units]
-        ids = {piece: self._units.get(piece) for found in split for piece in found}
-        new = [piece for piece, known in ids.items() if known is None]
-        ids.update(zip(new, merge([p.encode() for p in new], self.ranks), strict=True))
-        return [b"".join([ids[piece] for piece in found]) for found in split]
+        self._units = UnitCache(lambda pieces: merge([p.encode() for p in pieces], ranks), pattern=pattern)
 
     def encode(self, texts) -> list[bytes]:
         """Packed 32-bit ids of each text; none for null and empty texts."""

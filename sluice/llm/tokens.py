@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 
 import numpy as np
@@ -23,14 +23,19 @@ def ship(spark: SparkSession, tokenizer_path: str) -> str:
 
 @lru_cache(maxsize=2)
 def encoder(file_name: str, cache_units: int = CACHE_UNITS) -> UnitCache:
-    """Encodes texts without adding special tokens; their names in a text are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+    """Encodes texts without adding special tokens; their names in a text are ordinary text.
+
+    The file's BPE model gets each match of the split pattern by itself, as the library's own splitting of a text takes
+    longer than all else. Models write each byte as one character, of those that are easy to print if possible.
+    """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(SparkFiles.get(file_name))
-    tokenizer.encode_special_tokens = True
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    rest = [b for b in range(256) if b not in plain]
+    letters = "".join(chr(b if b in plain else 256 + rest.index(b)) for b in range(256))
+    tokenize = Tokenizer.from_file(SparkFiles.get(file_name)).model.tokenize
 
-    def encode(units: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+    def encode(pieces: list[str]) -> list[bytes]:
+        return [array("I", [t.id for t in tokenize(charmap_decode(p.encode(), "strict", letters)[0])]).tobytes() for p in pieces]
 
     return UnitCache(encode, cache_units)
