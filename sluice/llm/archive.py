@@ -21,25 +21,26 @@ def write(pages: DataFrame, folder: str, date: str, key: str = "page_id", url: s
     Of pages with equal payloads of ``LEAST_REVISIT_BYTES`` or more, the one with the smallest key becomes a
     ``response`` and the others ``revisit`` it; smaller ones are all responses. A null payload is empty. White
     space and control characters in an address are percent-encoded; a null address is ``about:blank``. ``date`` is the
-    records' WARC-Date. Keys are unique integers, none null; other columns are not read.
+    records' WARC-Date. Keys are integers. A page without one revisits the smallest key of its payload, and is a response if
+    there is none; so are all pages that share that key. Other columns are not read.
     """
     spark = pages.sparkSession
     body = F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8")
     rows = pages.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(url), F.lit("about:blank")).alias("url"), body.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     # Copies collapse before the shuffle, whatever the number of copies of one payload.
-    rows.groupBy("digest").agg(F.min("key").alias("first"), F.min_by("payload", "key").alias("payload")).write.parquet(f"{folder}/payloads")
+    rows.groupBy("digest").agg(F.min("key").alias("first"), F.any_value("payload").alias("payload")).write.parquet(f"{folder}/payloads")
     firsts = spark.read.parquet(f"{folder}/payloads").select("digest", "first")
 
     size = F.octet_length("payload")
     light = rows.select("key", "url", "digest", size.alias("size")).join(firsts, "digest", "left")
-    revisit = (F.col("size") >= LEAST_REVISIT_BYTES) & (F.col("key") != F.col("first"))
+    revisit = (F.col("size") >= LEAST_REVISIT_BYTES) & ~F.col("key").eqNullSafe(F.col("first"))
     address = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
     lines = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), "key", F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit(">")),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), address),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),
@@ -61,7 +62,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.parquet(f"{folder}/headers").join(payloads, "digest")
     head = F.decode("header", "UTF-8")
     return rows.select(
-        F.regexp_extract(head, r"\r\nWARC-Record-ID: <urn:page:(-?\d+)>", 1).cast("long").alias("key"),
+        F.nullif(F.regexp_extract(head, r"\r\nWARC-Record-ID: <urn:page:(-?\d+)>", 1), F.lit("")).cast("long").alias("key"),
         F.regexp_extract(head, r"\r\nWARC-Type: (\w+)", 1).alias("record_type"),
         F.regexp_extract(head, r"\r\nWARC-Target-URI: ([^\r]*)", 1).alias("url"),
         F.nullif(F.regexp_extract(head, r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>", 1), F.lit("")).cast("long").alias("refers_to"),

@@ -109,10 +109,14 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, whose last quarter comes from the next document."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    """Fingerprints of every document and of an edited copy, whose last quarter comes from the next document.
+
+    Documents without an id come before all others, and those with equal ids follow each other in a fixed order.
+    """
+    place = F.coalesce("doc_id", F.lit(-(2**63))).alias("place")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", place, F.coalesce("text", F.lit("")).alias("text"))
     table = fingerprints.lexicon(documents)
-    rows = fingerprints.with_next(fingerprints.with_signatures(documents, table, "text", "own"), ["text", "own"], documents.select("doc_id"))
+    rows = fingerprints.with_next(fingerprints.with_signatures(documents, table, "text", "own"), ["text", "own"], documents.select("place"), "place")
     n_chars = F.char_length("text")
     quarter = F.floor(n_chars / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n_chars - quarter), F.substr("next_text", F.lit(1), quarter))

@@ -2,8 +2,7 @@
 
 Documents are linked through hubs: all documents of a hub belong together, as copies of one text do. Groups are
 placed whole, the largest first, and spread so that the room left stays even. A group is split only when no shard has
-room for it, and documents without links fill what is left. Where documents have several hubs, label propagation
-follows: each hub calls its documents to the shard that most of them are in, and documents change places with others
+room for it, and documents without links fill what is left. Label propagation follows: each hub calls its documents to the shard that most of them are in, and documents change places with others
 that want to go the other way, or with unlinked ones, for as long as this brings more linked documents together.
 """
 
@@ -59,8 +58,7 @@ def balanced_shards(documents: DataFrame, links: DataFrame, shards: int, folder:
     placed = grouped.where("shard is not null").select(key, "shard", linked).unionByName(rest.join(F.broadcast(cuts), within).select(key, "shard", linked))
     placed.write.parquet(f"{folder}/round=0")
     placed = spark.read.parquet(f"{folder}/round=0")
-    if not homes.where("hubs > 1").isEmpty():
-        placed = _propagate(placed, links, shards, folder, key)
+    placed = _propagate(placed, links, shards, folder, key)
     return numbered(placed.select(key, "shard"), ["shard"], key, "slot")
 
 
@@ -116,7 +114,7 @@ def _propagate(placed: DataFrame, links: DataFrame, shards: int, folder: str, ke
     best, met, step = placed, -1, 0
     while True:
         votes = links.join(placed, key).groupBy("hub", "shard").count()
-        now = votes.agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+        now = votes.agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
         if now <= met:
             return best
         best, met, step = placed, now, step + 1

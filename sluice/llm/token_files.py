@@ -30,6 +30,8 @@ from sluice.llm.tokens import PACKED, encoder, ship
 MAGIC = b"SLTOK001"
 BLOCK_IDS = 1 << 16
 READ_DOCUMENTS = 2000
+#: Stands for a null key in the files.
+NO_KEY = -(2**63)
 
 
 class FileWriter:
@@ -91,7 +93,7 @@ def write(documents: DataFrame, tokenizer_path: str, end_id: int, folder: str, k
     """Encode every document and write token files under ``folder``, a URI that all executors share.
 
     ``end_id`` follows the ids of each document; a null text has no other id. Keys are integers; rows with
-    a null key are an error, and rows with equal keys follow each other in no fixed order. Returns the
+    a null key come first, and rows with equal keys follow each other in no fixed order. Returns the
     manifest: one row per file in key order (``file, first_key, n_documents, n_ids``), none for an empty
     table. Other columns are not read.
     """
@@ -116,7 +118,7 @@ def write(documents: DataFrame, tokenizer_path: str, end_id: int, folder: str, k
             sink.close()
             yield pa.RecordBatch.from_pydict({"file": [path], "first_key": [first], "n_documents": [count], "n_ids": [writer.n_ids]})
 
-    rows = documents.select(F.coalesce(F.col(key), F.raise_error(F.lit("a document without a key"))).cast("long").alias("key"), F.col(text).alias("text"))
+    rows = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = rows.repartitionByRange(partitions, "key").sortWithinPartitions("key").mapInArrow(write_range, "file string, first_key long, n_documents long, n_ids long")
     files.write.parquet(f"{folder}/manifest")
@@ -156,4 +158,4 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def _documents(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     keys, starts, ids = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())], ["key", "start", "ids"])
+    return pa.RecordBatch.from_arrays([pa.array([None if key == NO_KEY else key for key in keys], pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())], ["key", "start", "ids"])

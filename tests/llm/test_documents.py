@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
+from functools import reduce
 
+import xxhash
 import zstandard
-
 from pyspark.sql import functions as F
 
 from sluice.llm import fingerprints, jobs, ngram_join, quality, sharding, toxicity
@@ -127,7 +129,60 @@ def test_fingerprints_of_equal_edited_and_other_texts(spark):
     got = {r["doc_id"]: r for r in signed.select("*", fingerprints.likeness("own", "other").alias("near"), fingerprints.likeness("own", "next_own").alias("far"), fingerprints.as_text("own").alias("print")).collect()}
     assert got[0]["print"] == got[60]["print"] and got[61]["print"] == got[62]["print"] == ""
     assert [got[i]["next_text"] for i, _ in rows] == [*(text for _, text in rows[1:]), rows[0][1]]
-    assert min(got[i]["near"] for i in range(59)) > 0.5 > 0.2 > max(got[i]["far"] for i in range(59))
+    near, far = ([got[i][name] for i in range(59)] for name in ("near", "far"))
+    assert sum(near) / 59 > 0.5 > 0.2 > sum(far) / 59 and min(near) > max(far)
+
+
+def _plain_signatures(text: str, in_band) -> list[int]:
+    """The signatures of a text by their definition: the sorted terms of each lexicon, hashed one after the other."""
+    hashed = lambda values, seed=42: reduce(lambda h, v: xxhash.xxh64_intdigest(v, h), values, seed)
+    all_terms = {hashed([w.encode()]) for w in re.split(r"[^\w]+|_", text.lower()) if w}
+    band = {t for t in all_terms if in_band(t)} or all_terms
+    found = set()
+    for series in range(fingerprints.SERIES + 1):
+        members: dict[int, list[int]] = {}
+        for t in band:
+            bits = t if series % 2 else hashed([t.to_bytes(8, "little"), (series // 2).to_bytes(4, "little")])
+            bits = bits >> 11 * (series // 2) & 2047
+            zeros = 11 if not bits else (bits & -bits).bit_length() - 1
+            if series == fingerprints.SERIES or zeros >= 3:
+                members.setdefault(0 if series == fingerprints.SERIES else 11 - zeros, []).append(t >> 12)
+        own: list[int] = []
+        for size in sorted(members):
+            lexicon = series << 4 | size
+            own += [(lexicon << 52 | t).to_bytes(8, "little") for t in sorted(members[size])]
+            # A series starts from nothing, and each hash is the seed of the next.
+            h = 0
+            for code in own:
+                h = hashed([h.to_bytes(8, "little"), code])
+            found.add(lexicon << 24 | h >> 40)
+    return sorted(found)
+
+
+def test_fingerprints_equal_plain_ones(spark):
+    rng = random.Random(8)
+    words = [f"term{i}" for i in range(900)]
+    texts = [*(" ".join(rng.choices(words, k=k)) for k in (1, 3, 30, 300, 900) for _ in range(6)), "", "only these words", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = fingerprints.lexicon(documents)
+    for row in fingerprints.with_signatures(documents, table, "text", "own").collect():
+        assert sorted(row["own"]) == (_plain_signatures(row["text"], lambda t: table[t >> 44] == 1) if row["text"] else [])
+
+
+def test_rows_without_or_with_equal_ids_keep_their_place(spark):
+    page = "<p>" + "made up " * 30 + "</p>"
+    ids = [None, None, 3, 3, 4, 9]
+    folder = run_folder(spark)
+    spark.createDataFrame([(i, None, page if n else "short") for n, i in enumerate(ids)], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    spark.createDataFrame([(i, f"text number {n} " * 9) for n, i in enumerate(ids)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    archived = jobs.archive_pages(spark, folder).collect()
+    assert sorted((str(r["page_id"]), r["record_type"], r["refers_to"]) for r in archived) == [
+        ("3", "response", None), ("3", "response", None), ("4", "revisit", 3), ("9", "revisit", 3), ("None", "response", None), ("None", "revisit", 3)
+    ]
+    files = jobs.token_file_documents(spark, folder).orderBy("start").collect()
+    assert [r["doc_id"] for r in files] == ids and files[0]["start"] == 0
+    prints = jobs.fingerprint_documents(spark, folder).collect()
+    assert len(prints) == 6 and all(r["edited_sha256"] for r in prints) and len({r["edited_sha256"] for r in prints}) == 6
 
 
 def test_toxicity_learns_stems_and_weighs_misspellings_and_quotes(spark):
