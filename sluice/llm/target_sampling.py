@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,8 +63,8 @@ def weigh(documents: DataFrame, gain: np.ndarray, longest: int, key: str = "doc_
     """``key, n_words, n_features, weight``: the mean gain of each document's n-grams, rounded down; 0 without any."""
     kind = documents.schema[key].dataType.simpleString()
 
-    def weights(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in frames:
+    def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = np.zeros((batch.num_rows, 3), np.int64)
             for i, one in enumerate(batch.column(1).to_pylist()):
                 n_words, found = buckets_of(one, longest, len(gain))
