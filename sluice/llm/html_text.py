@@ -60,8 +60,11 @@ class Block:
     section: int
     in_main: bool
     boilerplate: bool
+    title: bool
     text: str
     link_chars: int
+    #: Whether it has words outside links.
+    own_words: bool
 
 
 def marked(attributes: str) -> bool:
@@ -69,28 +72,38 @@ def marked(attributes: str) -> bool:
     return any(BOILERPLATE_NAME.fullmatch(name) for values in NAMES.findall(attributes) for name in "".join(values).split())
 
 
-def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order. Unclosed and misplaced tags are taken as browsers do, roughly."""
+def blocks(html: str, in_form: bool = False) -> list[Block]:
+    """The text blocks of a page in order. Unclosed and misplaced tags are taken as browsers do, roughly.
+
+    Forms are boilerplate, but for an ``article`` or ``main`` in them; ``in_form`` says that one surrounds the whole page.
+    """
+    boilerplate_tags = BOILERPLATE_TAGS - {"form"} if in_form else BOILERPLATE_TAGS
     found: list[Block] = []
     parts: list[str] = []
     link_chars = at = sections = 0
+    own_words = False
+    #: The first block that lies wholly in the open link, if there is one.
+    linked_from: int | None = None
     # Open elements other than inline ones: name, section, in main, boilerplate.
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     in_link = False
 
     def add(text: str) -> None:
-        nonlocal link_chars
+        nonlocal link_chars, own_words
         if text:
             parts.append(text)
-            link_chars += len(text.strip()) if in_link else 0
+            if in_link:
+                link_chars += len(text.strip())
+            else:
+                own_words = own_words or WORD.search(text) is not None
 
     def close() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, own_words
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(*stack[-1][1:], text, link_chars))
+            found.append(Block(*stack[-1][1:], stack[-1][0] == "h1", text, link_chars, own_words))
         parts.clear()
-        link_chars = 0
+        link_chars, own_words = 0, False
 
     for token in TOKEN.finditer(html):
         add(unescape(html[at : token.start()]))
@@ -99,8 +112,15 @@ def blocks(html: str) -> list[Block]:
         ends = token[2] or token[5]
         if name == "br":
             parts.append(" ")
+        elif name == "a" and ends:
+            # Only a closed link holds the blocks since its start: a forgotten end tag must not hide the rest of the page.
+            if linked_from is not None:
+                for block in found[linked_from:]:
+                    block.link_chars, block.own_words = len(block.text), False
+            in_link, linked_from = False, None
         elif name == "a":
-            in_link = not ends
+            in_link = "href" in (token[4] or token[7] or "").lower()
+            linked_from = len(found) + any(map(str.strip, parts)) if in_link else None
         elif name in BLOCK_TAGS:
             close()
             in_link = False
@@ -108,13 +128,15 @@ def blocks(html: str) -> list[Block]:
                 if name == "p" and stack[-1][0] == "p":
                     stack.pop()
                 _, section, in_main, boilerplate = stack[-1]
-                if name in MAIN_TAGS or name in BOILERPLATE_TAGS:
+                own_header = name == "header" and in_main
+                starts_boilerplate = name in boilerplate_tags and not own_header
+                if name in MAIN_TAGS or starts_boilerplate:
                     sections += 1
                     section, in_main = sections, in_main or name in MAIN_TAGS
                 if name in MAIN_TAGS and not stack[-1][2]:  # the name of a wrapper does not tell of the article in it
-                    boilerplate = any(element[0] in BOILERPLATE_TAGS for element in stack)
+                    boilerplate = any(element[0] in BOILERPLATE_TAGS - {"form"} for element in stack)
                 outer = name in ("html", "body") or name in MAIN_TAGS
-                boilerplate = boilerplate or name in BOILERPLATE_TAGS or not outer and marked(token[4] or token[7] or "")
+                boilerplate = boilerplate or starts_boilerplate or not outer and marked(token[4] or token[7] or "")
                 stack.append((name, section, in_main, boilerplate))
             elif ends:
                 for depth in range(len(stack) - 1, 0, -1):
@@ -128,8 +150,10 @@ def blocks(html: str) -> list[Block]:
 
 def first_pass(block: Block) -> bool | None:
     """True for text, False for boilerplate, None if the block alone does not tell."""
-    if block.boilerplate or block.link_chars > LINK_DENSITY * len(block.text):
+    if block.boilerplate:
         return False
+    if block.link_chars > LINK_DENSITY * len(block.text):  # sentences and titles of an article may be links for the most part
+        return None if block.in_main and (block.own_words or block.title) else False
     if len(block.text) < LEAST_CHARS:
         return None
     words = WORD.findall(block.text.lower())
@@ -141,10 +165,14 @@ def main_text(html: str | None) -> str:
 
     Neighbours count within a section, and marked boilerplate between them does not. A block whose neighbours
     disagree, or that has none, is kept inside ``article`` and ``main``, and elsewhere only if nothing on the page
-    was recognised as text.
+    was recognised as text. Where the only prose of a page is in a form, the form is taken as a wrapper of the page.
     """
     found = blocks(html or "")
     labels = [first_pass(b) for b in found]
+    if not any(labels):
+        in_form = blocks(html or "", in_form=True)
+        if any(wrapped := [first_pass(b) for b in in_form]):
+            found, labels = in_form, wrapped
     before, after = _last_decided(found, labels), _last_decided(found[::-1], labels[::-1])[::-1]
     kept = []
     for block, label, *sides in zip(found, labels, before, after, strict=True):

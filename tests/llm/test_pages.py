@@ -29,6 +29,27 @@ def test_names_of_page_wrappers_do_not_hide_the_text():
         assert html_text.main_text(f'<body><div class="{name}"><p>{PROSE}</p></div>') == ""
 
 
+def test_forms_around_a_page_do_not_hide_it():
+    field = "<p>Your name</p><input name=n>"
+    assert html_text.main_text(f"<body><form id=aspnet><nav><a href=/>Home</a></nav><div><p>{PROSE}</p></div></form>") == PROSE
+    assert html_text.main_text(f"<body><p>{PROSE}</p><form><article><p>{PROSE} 2</p></article>{field}</form>") == f"{PROSE}\n{PROSE} 2"
+    assert html_text.main_text(f"<body><p>{PROSE}</p><form><p>{PROSE}</p>{field}</form>") == PROSE
+    assert html_text.main_text(f"<body><form>{field}</form>") == ""
+
+
+def test_titles_and_links_of_an_article_are_its_text():
+    page = f"""<body><header><h1>Site</h1></header><article><header><h1><a href=/1>A title</a></h1></header><p>{PROSE}</p>
+    <p>See <a href=/2>the full report on it</a>.</p><ul><li><a href=/3>Other story</a></ul></article>"""
+    assert html_text.main_text(page) == f"A title\n{PROSE}\nSee the full report on it."
+
+
+def test_links_around_blocks_are_no_text():
+    card = f"<a href=/x><div><h3>Teaser</h3><p>{PROSE}</p></div>more</a>"
+    assert html_text.main_text(f"<body><div>{card}{card}</div><article><p>{PROSE} 1</p>{card}</article>") == f"{PROSE} 1"
+    for start in ("<a name=top>", "<p><a href=/x>forgotten end"):
+        assert html_text.main_text(f"<body><article>{start}<p>{PROSE}</p><p>{PROSE}</p></article>").endswith(f"{PROSE}\n{PROSE}")
+
+
 def test_archive_gives_back_every_record(spark):
     pages = [(3, "http://a/", PAGE), (1, "http://b/ x", PAGE), (2, None, PAGE), (4, "http://c/", "small"), (5, "http://d/", "small"), (6, "http://e/", None)]
     folder = run_folder(spark)
