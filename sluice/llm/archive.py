@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Smaller payloads are never referred to.
 LEAST_REVISIT_BYTES = 100
+#: Records that one task at most joins with the same payload.
+PART_RECORDS = 10_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -29,8 +31,9 @@ def write(pages: DataFrame, folder: str, date: str, key: str = "page_id", url: s
     rows = pages.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(url), F.lit("about:blank")).alias("url"), body.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     # Copies collapse before the shuffle, whatever the number of copies of one payload.
-    rows.groupBy("digest").agg(F.min("key").alias("first"), F.any_value("payload").alias("payload")).write.parquet(f"{folder}/payloads")
-    firsts = spark.read.parquet(f"{folder}/payloads").select("digest", "first")
+    parts = F.ceil(F.count("*") / PART_RECORDS).alias("parts")
+    rows.groupBy("digest").agg(F.min("key").alias("first"), parts, F.any_value("payload").alias("payload")).write.parquet(f"{folder}/payloads")
+    firsts = spark.read.parquet(f"{folder}/payloads").select("digest", "first", "parts")
 
     size = F.octet_length("payload")
     light = rows.select("key", "url", "digest", size.alias("size")).join(firsts, "digest", "left")
@@ -50,16 +53,20 @@ def write(pages: DataFrame, folder: str, date: str, key: str = "page_id", url: s
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("size"))),
         F.lit("\r\n"),
     )
-    light.select("key", "digest", F.encode(lines, "UTF-8").alias("header")).write.parquet(f"{folder}/headers")
+    part = F.pmod(F.xxhash64("key", "url"), "parts").alias("part")
+    light.select("key", "digest", part, F.encode(lines, "UTF-8").alias("header")).write.parquet(f"{folder}/headers")
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record with its parsed header fields and its verified payload: revisits get the one they refer to."""
-    payloads = spark.read.parquet(f"{folder}/payloads").drop("first")
+    """Every record with its parsed header fields and its verified payload: revisits get the one they refer to.
+
+    A payload with very many records is repeated for each part of them, so that no task gets them all.
+    """
+    payloads = spark.read.parquet(f"{folder}/payloads")
     digest = F.sha2("payload", 256)
     checked = F.when(digest == F.col("digest"), F.col("payload")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary"))
-    payloads = payloads.select("digest", checked.alias("payload"))
-    rows = spark.read.parquet(f"{folder}/headers").join(payloads, "digest")
+    payloads = payloads.select("digest", checked.alias("payload"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    rows = spark.read.parquet(f"{folder}/headers").join(payloads, ["digest", "part"])
     head = F.decode("header", "UTF-8")
     return rows.select(
         F.nullif(F.regexp_extract(head, r"\r\nWARC-Record-ID: <urn:page:(-?\d+)>", 1), F.lit("")).cast("long").alias("key"),

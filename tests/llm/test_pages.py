@@ -50,6 +50,16 @@ def test_links_around_blocks_are_no_text():
         assert html_text.main_text(f"<body><article>{start}<p>{PROSE}</p><p>{PROSE}</p></article>").endswith(f"{PROSE}\n{PROSE}")
 
 
+def test_archive_splits_the_records_of_a_frequent_payload(spark, monkeypatch):
+    monkeypatch.setattr(archive, "PART_RECORDS", 10)
+    folder = run_folder(spark)
+    pages = [(i, f"http://a/{i}", PAGE if i % 3 else f"{PAGE}{i}") for i in range(90)]
+    archive.write(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, "2024-01-01T00:00:00Z")
+    got = archive.read(spark, folder).collect()
+    assert sorted((r["key"], r["url"], bytes(r["payload"]).decode()) for r in got) == pages
+    assert spark.read.parquet(f"{folder}/headers").where("key % 3 > 0").select("part").distinct().count() == 6
+
+
 def test_archive_gives_back_every_record(spark):
     pages = [(3, "http://a/", PAGE), (1, "http://b/ x", PAGE), (2, None, PAGE), (4, "http://c/", "small"), (5, "http://d/", "small"), (6, "http://e/", None)]
     folder = run_folder(spark)
