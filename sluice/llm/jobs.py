@@ -134,8 +134,14 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Link all documents that share four fifths of their five-word n-grams."""
-    return ngram_join.join(read_table(spark, tables_dir, "documents"), run_folder(spark, label="join"))
+    """Link all documents that share four fifths of their five-word n-grams: ``doc_id, class_id, copy_of, n_links``.
+
+    Rows are told apart by a stored number, as ids may be null or repeated; ``class_id`` and ``copy_of`` are such numbers.
+    """
+    folder = run_folder(spark, label="join")
+    read_table(spark, tables_dir, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").write.parquet(f"{folder}/documents")
+    documents = spark.read.parquet(f"{folder}/documents")
+    return documents.select("row", "doc_id").join(ngram_join.join(documents, folder, key="row"), "row").drop("row")
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

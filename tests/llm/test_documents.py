@@ -181,6 +181,8 @@ def test_rows_without_or_with_equal_ids_keep_their_place(spark):
     ]
     files = jobs.token_file_documents(spark, folder).orderBy("start").collect()
     assert [r["doc_id"] for r in files] == ids and files[0]["start"] == 0
+    linked = jobs.join_documents(spark, folder).collect()
+    assert sorted(str(r["doc_id"]) for r in linked) == sorted(map(str, ids)) and len({r["class_id"] for r in linked}) == 6
     prints = jobs.fingerprint_documents(spark, folder).collect()
     assert len(prints) == 6 and all(r["edited_sha256"] for r in prints) and len({r["edited_sha256"] for r in prints}) == 6
 
