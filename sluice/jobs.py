@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sluice.plans import catalog, feeds, files, insights, literals, rankings, sentiment, text, topics, trends
+from sluice.plans import catalog, feeds, files, insights, literals, rankings, repair, sentiment, text, topics, trends
 from sluice.streaming import jobs as streaming
 
 JOBS = {
@@ -57,6 +57,9 @@ JOBS = {
     "landing_file_rejects": files.landing_file_rejects,
     "files_to_landing": files.files_to_landing,
     "index_daily_loads": files.index_daily_loads,
+    # repairs
+    "index_repair": repair.index_repair,
+    "landing_backfill": repair.landing_backfill,
     # analyses
     "title_daily_snapshot": insights.title_daily_snapshot,
     "catalog_key_clashes": insights.catalog_key_clashes,
@@ -87,6 +90,7 @@ JOBS = {
     "tfidf_wide": text.tfidf_wide,
     "title_sentiment": sentiment.title_sentiment,
     "sentiment_model": sentiment.sentiment_model,
+    "sentiment_evaluation": sentiment.sentiment_evaluation,
     "text_clean": text.text_clean,
     "remove_stopwords": text.remove_stopwords,
     "strip_punctuation": text.strip_punctuation,

@@ -55,6 +55,18 @@ def _file_reasons(dec: DataFrame) -> DataFrame:
     return named.withColumn("reason", reason)
 
 
+def _as_envelopes(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).select(
+        "type", F.col("name_date").alias("snapshot_date"), "page", "path", "name", "modified_at",
+        F.size("data").alias("record_count"), F.col("content").alias("envelope"),
+    )
+
+
+def envelope_files(files: DataFrame) -> DataFrame:
+    """Valid envelope files, copies included, with the day from the name and the envelope as text."""
+    return _as_envelopes(_file_reasons(LF.decode(files)))
+
+
 def landing_file_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files that are not valid envelope files, with the first reason that applies."""
     checked = _file_reasons(LF.decode(read_files(spark, tables)))
@@ -66,10 +78,7 @@ def files_to_landing(spark: SparkSession, tables: str, out: str | None = None) -
     run = Run(spark, out, "files_to_landing")
     checked = run.write_and_read(_file_reasons(LF.decode(read_files(spark, tables))), "decoded")
     run.quarantine(checked.where(F.col("reason").isNotNull()).select("path", "reason"), "files")
-    ok = checked.where(F.col("reason").isNull()).select(
-        "type", F.col("name_date").alias("snapshot_date"), "page", "path", "modified_at",
-        F.size("data").alias("record_count"), F.col("content").alias("envelope"),
-    )
+    ok = _as_envelopes(checked).drop("name")
     view = landing.landed_view(landing.append(spark, ok, run.path("landing"), ["path"]), FILE_ORDER)
     return view.select("type", "snapshot_date", "page", "path", "modified_at", "record_count")
 

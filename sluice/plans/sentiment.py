@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sluice.operators import features as FX
 from sluice.operators import text as TX
 from sluice.plans.catalog import title_index_table
+from sluice.plans.run import Run
 from sluice.plans.text import read_posts, read_stopwords
 from sluice.schemas import DEFAULT_EMPTY_TEXT
 
@@ -61,13 +62,13 @@ def fit_sentiment(posts: DataFrame, text_col: str = "cleaned_content", label_col
     Word weights come from all posts, the multinomial logistic regression from those with a label; null and empty
     labels are none. Returns None if there are no labels.
     """
+    if posts.where(F.col(label_col) != "").isEmpty():
+        return None
     stages = []
     for stage in FX.tfidf_stages(text_col, width):
         stages.append(stage.fit(posts) if hasattr(stage, "fit") else stage)
         posts = stages[-1].transform(posts)
     labelled = posts.where(F.col(label_col) != "")
-    if labelled.isEmpty():
-        return None
     labels = StringIndexer(inputCol=label_col, outputCol="label").fit(labelled)
     regression = LogisticRegression(
         featuresCol="tfidf_vector", family="multinomial", regParam=penalty, standardization=False, maxIter=1000, tol=1e-10
@@ -91,3 +92,33 @@ def sentiment_with_model(spark: SparkSession, tables: str, penalty: float = 0.01
 def sentiment_model(spark: SparkSession, tables: str, penalty: float = 0.01) -> DataFrame:
     """The predicted sentiment of every post, labelled or not."""
     return sentiment_with_model(spark, tables, penalty)[0]
+
+
+def sentiment_evaluation(spark: SparkSession, tables: str, folds: int = 5, out: str | None = None) -> DataFrame:
+    """How well the sentiment model predicts labelled posts that it was not trained on, per sentiment.
+
+    Posts are dealt to folds by their id, so copies of a post stay together, and each fold is scored by a model of the
+    others: ``posts`` with the sentiment, posts ``predicted`` to have it, those ``correct`` and the mean ``probability``
+    that posts with the sentiment get for it. A sentiment that the training posts lack has probability 0.
+    """
+    run = Run(spark, out, "sentiment_evaluation")
+    cleaned = TX.text_clean(read_posts(spark, tables), read_stopwords(spark, tables))
+    labelled = FX.fill_text(cleaned, "cleaned_content", None).where(F.col("sentiment") != "")
+    labelled = labelled.select("sentiment", "cleaned_content", F.pmod("post_id", F.lit(folds)).alias("fold"))
+    posts = run.write_and_read(labelled, "posts")
+    for fold in range(folds):
+        held_out = posts.where(F.col("fold") == fold)
+        model = fit_sentiment(posts.where(F.col("fold") != fold))
+        if model is None:
+            scored = held_out.select("sentiment", F.lit(None).cast("string").alias("predicted"), F.lit(0.0).alias("probability"))
+        else:
+            place = F.array_position(F.array(*map(F.lit, model.stages[-1].getLabels())), F.col("sentiment")).cast("int")
+            own = F.when(place > 0, F.get(vector_to_array("probability"), place - 1)).otherwise(0.0)
+            scored = model.transform(held_out).select("sentiment", "predicted", own.alias("probability"))
+        run.write(scored, "scored", mode="append")
+    scored = spark.read.parquet(run.path("scored"))
+    # Each post counts for the sentiment that it has and for the one that it was predicted to have.
+    has = F.struct(F.col("sentiment"), F.lit(1).alias("posts"), F.lit(0).alias("predicted"), F.col("sentiment").eqNullSafe(F.col("predicted")).cast("int").alias("correct"), "probability")
+    was = F.struct(F.col("predicted").alias("sentiment"), F.lit(0).alias("posts"), F.lit(1).alias("predicted"), F.lit(0).alias("correct"), F.lit(None).cast("double").alias("probability"))
+    counted = scored.select(F.explode(F.array(has, was)).alias("c")).select("c.*").where(F.col("sentiment").isNotNull())
+    return counted.groupBy("sentiment").agg(*(F.sum(c).alias(c) for c in ("posts", "predicted", "correct")), F.avg("probability").alias("probability"))

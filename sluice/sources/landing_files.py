@@ -18,6 +18,8 @@ from sluice.schemas import FEEDS
 _TYPES = "|".join(FEEDS)
 # <type>_<yyyy-MM-dd>_<digits>.json, also with a copy suffix such as " (1)" before ".json".
 ENVELOPE_NAME = rf"^({_TYPES})_(\d{{4}}-\d{{2}}-\d{{2}})_(\d+)( \(\d+\))?\.json$"
+#: What a browser or file manager adds to the name of a second copy.
+COPY_SUFFIX = r" \(\d+\)\.json$"
 ANY_DATE = r"(\d{4}-\d{2}-\d{2})"
 
 

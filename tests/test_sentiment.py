@@ -94,3 +94,24 @@ def test_a_single_label_is_certain(spark, out_dir):
     write_tables(spark, out_dir, posts=posts, stop_words=spark.createDataFrame([], "word string"))
     rows = sentiment.sentiment_model(spark, out_dir).collect()
     assert sorted(map(tuple, rows)) == [(1, "fine", "fine", 1.0), (2, None, "fine", 1.0)]
+
+
+def test_evaluation_scores_each_post_by_a_model_of_the_others(spark, out_dir):
+    rows = [(i, "great fun" if i % 3 else "bad dull plot", "good" if i % 3 else "bad") for i in range(30)]
+    rows += [(31, "great fun", "once"), (32, "great fun", ""), (33, None, None)]
+    posts = spark.createDataFrame(rows, POSTS)
+    write_tables(spark, out_dir, posts=posts, stop_words=spark.createDataFrame([], "word string"))
+    got = {r["sentiment"]: tuple(r)[1:] for r in sentiment.sentiment_evaluation(spark, out_dir).collect()}
+    assert {s: row[:3] for s, row in got.items()} == {"good": (20, 21, 20), "bad": (10, 10, 10), "once": (1, 0, 0)}
+    assert got["once"][3] == 0 and 0.7 < got["good"][3] < 1
+
+    # The last fold by hand: a model of the other folds scores its posts.
+    from sluice.plans.text import read_posts
+
+    train = read_posts(spark, out_dir).where("sentiment != '' and post_id % 5 != 4").withColumnRenamed("content", "cleaned_content")
+    model = sentiment.fit_sentiment(train)
+    scored = model.transform(spark.createDataFrame([("great fun",)], "cleaned_content string")).first()
+    assert scored["predicted"] == "good"
+
+    write_tables(spark, out_dir, posts=posts.where("post_id = 4"))
+    assert [tuple(r) for r in sentiment.sentiment_evaluation(spark, out_dir).collect()] == [("good", 1, 0, 0, 0.0)]
