@@ -36,12 +36,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows are told apart by a stored number, as ids may be null or repeated. Null ids come after all others.
     """
     folder = run_folder(spark, label="copies")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    # All columns of a document stay in one, so that none has the name of the number.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(f"{folder}/documents")
     rows = spark.read.parquet(f"{folder}/documents")
-    groups = ngram_join.join(rows, folder, key="_row").select("_row", "class_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("class_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    groups = ngram_join.join(rows.select("row", "doc.text"), folder, key="row").select("row", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("class_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
