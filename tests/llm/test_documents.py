@@ -12,6 +12,7 @@ import xxhash
 import zstandard
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import fingerprints, jobs, ngram_join, quality, sharding, toxicity
 from sluice.workspace import run_folder
 
@@ -187,6 +188,16 @@ def test_rows_without_or_with_equal_ids_keep_their_place(spark):
     assert len(prints) == 6 and all(r["edited_sha256"] for r in prints) and len({r["edited_sha256"] for r in prints}) == 6
 
 
+def test_pipeline_keeps_one_near_copy_with_all_its_columns(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, text, 1), (7, text + " end", 2), (3, text, 3), (3, "another text", 4), (None, None, 5), (9, "", 6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row int").withColumn("class_id", F.lit("own"))
+    kept = corpus_pipeline.drop_near_copies(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(r["row"] for r in kept.collect()) == [3, 4, 6]
+    assert corpus_pipeline.drop_near_copies(spark, documents.limit(0), "").count() == 0
+
+
 def test_toxicity_learns_stems_and_weighs_misspellings_and_quotes(spark):
     rng = random.Random(1)
     words = ["walk", "river", "green", "music", "paper", "window", "bread", "cloud"]
