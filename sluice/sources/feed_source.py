@@ -13,7 +13,7 @@
   asked for an old snapshot.
 
 ``fetch_pages`` runs a user-supplied fetch function over a table of page
-requests with ``mapInPandas``.
+requests with ``mapInArrow``.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ import sys
 from typing import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition, SimpleDataSourceStreamReader
@@ -37,6 +38,8 @@ RESPONSE_SCHEMA = (
     "response_id bigint, feed string, requested_page int, fetched_at timestamp, http_status int, body string"
 )
 SWEEP_SCHEMA = RESPONSE_SCHEMA + ", sweep int"
+#: Requests that a task fetches before it hands their bodies on.
+FETCHED_TOGETHER = 100
 
 
 def response_id(feed: str, page: int, fetched_at: dt.datetime) -> int:
@@ -221,27 +224,48 @@ def fetch_pages(requests: DataFrame, fetch: Callable[[dict], tuple[int, str]], c
     ``requests`` needs ``feed`` and ``requested_page`` (plus whatever ``fetch``
     reads); the output has the saved-response shape, ``response_id`` taken
     from the request when present. Each task runs up to ``concurrency``
-    fetches at a time, as fetching waits on the network, not the CPU.
+    fetches at a time, as fetching waits on the network, not the CPU. It holds
+    the bodies of ``FETCHED_TOGETHER`` requests at most.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pool = ThreadPoolExecutor(max_workers=max(1, concurrency))
-        for pdf in batches:
-            rows = pdf.to_dict("records")
-            results = list(pool.map(fetch, rows))
-            out = []
-            for row, (status, body) in zip(rows, results):
-                now = pd.Timestamp.now(tz="UTC")
-                rid = row.get("response_id")
-                if rid is None or pd.isna(rid):
-                    rid = response_id(row["feed"], int(row["requested_page"]), now.to_pydatetime())
-                fetched = row.get("fetched_at", now)
-                out.append((int(rid), row["feed"], int(row["requested_page"]), fetched if fetched is not None else now, status, body))
-            yield pd.DataFrame(out, columns=["response_id", "feed", "requested_page", "fetched_at", "http_status", "body"])
-        pool.shutdown()
-
-    return requests.mapInPandas(run, RESPONSE_SCHEMA)
+    zone = requests.sparkSession.conf.get("spark.sql.session.timeZone")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for batch in batches:
+                for start in range(0, batch.num_rows, FETCHED_TOGETHER):
+                    some = batch.slice(start, FETCHED_TOGETHER)
+                    rows = _request_rows(some, zone)
+                    yield _responses(some, rows, list(pool.map(fetch, rows)))
+
+    return requests.mapInArrow(run, RESPONSE_SCHEMA)
+
+
+def _request_rows(requests: pa.RecordBatch, zone: str) -> list[dict]:
+    """Requests as a fetch function gets them, with times in the session's time zone."""
+    pdf = requests.to_pandas()
+    for name in pdf.select_dtypes("datetimetz"):
+        pdf[name] = pdf[name].dt.tz_convert(zone).dt.tz_localize(None)
+    return pdf.to_dict("records")
+
+
+def _responses(requests: pa.RecordBatch, rows: list[dict], results: list[tuple[int, str]]) -> pa.RecordBatch:
+    ids, times = [], []
+    for row in rows:
+        now = dt.datetime.now(dt.timezone.utc)
+        rid = row.get("response_id")
+        ids.append(response_id(row["feed"], int(row["requested_page"]), now) if rid is None or pd.isna(rid) else int(rid))
+        times.append(now)
+    fetched_at = pa.timestamp("us", tz="UTC")
+    return pa.RecordBatch.from_pydict({
+        "response_id": pa.array(ids, pa.int64()),
+        "feed": pa.array([row["feed"] for row in rows], pa.string()),
+        "requested_page": pa.array([int(row["requested_page"]) for row in rows], pa.int32()),
+        "fetched_at": requests.column("fetched_at").cast(fetched_at) if "fetched_at" in requests.schema.names else pa.array(times, fetched_at),
+        "http_status": pa.array([status for status, _ in results], pa.int32()),
+        "body": pa.array([body for _, body in results], pa.string()),
+    })
 
 
 def replay_saved(row: dict) -> tuple[int, str]:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 import pathlib
+from types import SimpleNamespace
+
+import pyarrow as pa
 
 from sluice.plans import files as FJ
 from sluice.sources import feed_source, landing_files
@@ -100,3 +103,20 @@ def test_stop_words_from_a_text_file(spark, out_dir):
     p.write_text("the\nof\nThe\nof\n\nim\n")
     table = stopwords.lookup_table(stopwords.read_text_list(spark, str(p)))
     assert sorted(r["word"] for r in table.collect()) == ["im", "of", "the"]
+
+
+def test_a_task_holds_the_bodies_of_few_requests(spark):
+    requests = spark.createDataFrame([(i, "movie", i + 1) for i in range(250)], "response_id long, feed string, requested_page int").coalesce(1)
+    fetched = feed_source.fetch_pages(requests, lambda row: (200, f"made up {row['requested_page']}"))
+    rows = fetched.select("response_id", "feed", "requested_page", "http_status", "body").orderBy("response_id").collect()
+    assert [tuple(r) for r in rows] == [(i, "movie", i + 1, 200, f"made up {i + 1}") for i in range(250)]
+
+    asked = []
+
+    def fetch(row):
+        asked.append(row["requested_page"])
+        return 200, "made up"
+
+    task = feed_source.fetch_pages(SimpleNamespace(sparkSession=spark, mapInArrow=lambda run, schema: run), fetch)
+    first = next(task(iter([pa.RecordBatch.from_pydict({"feed": ["movie"] * 1000, "requested_page": list(range(1000))})])))
+    assert first.num_rows == len(asked) <= 100
