@@ -70,10 +70,10 @@ class LayeredTables:
         rows = self.rows(table, added)
         return table.newest(rows if where is None else rows.where(where)).drop("layer")
 
-    def stored(self, rows: DataFrame) -> DataFrame:
-        """The same rows from a stored copy, for work that needs them several times."""
+    def stored(self, rows: DataFrame, *parts: str) -> DataFrame:
+        """The same rows from a stored copy, for work that needs them several times; ``parts`` split its folders."""
         path = f"{self.path}/stored/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        (rows.hint("rebalance", *parts).write.partitionBy(*parts) if parts else rows.write).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def commit(self, batch: int | None = None) -> None:

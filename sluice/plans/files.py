@@ -113,26 +113,32 @@ def load_new_files(spark: SparkSession, files: DataFrame, start_index: DataFrame
     """Load files that no earlier run read into the title index under ``state``, one UTC date of change after the other.
 
     The state notes every file read with its time of change, so a file that has changed since is read again. Each date
-    is one commit: the files noted, the index and the report change together, and a stopped run can be rerun.
+    is one commit: the files noted, the index and the report change together, and a stopped run can be rerun. The files of
+    all dates are decoded in one pass, and each date then takes its own share.
     """
     tables, spec = LayeredTables(spark, state), IS.TITLE_FILES
     read = tables.rows(spec.pages).select("path", "modified_at")
-    new = selected_files(files, TITLE_FEEDS).join(read, ["path", "modified_at"], "left_anti").withColumn("load_date", utc_date(F.col("modified_at")))
+    new = selected_files(files, TITLE_FEEDS).join(read, ["path", "modified_at"], "left_anti")
     documents = tables.rows(LOADS).agg(F.max_by("documents", "load_date")).first()[0]
     documents = start_index.count() if documents is None else documents
     known = start_index.select("id", F.lit(True).alias("at_start"))
-    for day in sorted(r[0] for r in new.select("load_date").distinct().collect()):
-        decoded = checked_files(new.where(F.col("load_date") == day), TITLE_FEEDS)
-        copies = tables.stored(decoded.select("path", "modified_at", "type", "snapshot_date", "page", "data", "reason"))
-        before = tables.read(spec.folded).select("id", F.col("first_at").isNotNull().alias("had"))
-        touched = IS.add_copies(tables, spec, copies).select("id", F.col("first_at").isNotNull().alias("has"))
+    decoded = checked_files(new, TITLE_FEEDS).withColumn("load_date", utc_date(F.col("modified_at")))
+    decoded = tables.stored(decoded.select("path", "modified_at", "type", "snapshot_date", "page", "data", "reason", "load_date"))
+    entries = tables.stored(IS.page_entries(spec, decoded.where(F.col("reason").isNull()), "load_date"), "load_date")
+    copies = tables.stored(decoded.drop("data"), "load_date")
+    days = copies.groupBy("load_date").agg(F.count("*").alias("files"), F.count("reason").alias("rejected")).collect()
+    for day, n_files, n_rejected in sorted(days):
+        of_day = F.col("load_date") == day
+        before = spec.folded.newest(tables.rows(spec.folded).select("id", "first_at", "layer")).select("id", F.col("first_at").isNotNull().alias("had"))
+        touched = IS.add_copies(tables, spec, copies.where(of_day).drop("load_date"), entries.where(of_day).drop("load_date"))
+        touched = touched.select("id", F.col("first_at").isNotNull().alias("has"))
+        listed = entries.where(of_day).select("id", F.lit(True).alias("listed")).distinct()
         had, has = (F.coalesce(F.col("at_start"), F.col(c), F.lit(False)) for c in ("had", "has"))
-        counts = touched.join(known, "id", "left").join(before, "id", "left").agg(
-            F.count_if(has & ~had).alias("inserted"), F.count_if(has & had).alias("refreshed"), F.count_if(had & ~has).alias("gone")
+        counts = touched.join(known, "id", "left").join(before, "id", "left").join(listed, "id", "left").agg(
+            F.count_if(has & ~had).alias("inserted"), F.count_if(has & had & F.col("listed")).alias("refreshed"), F.count_if(had & ~has).alias("gone")
         ).first()
-        read_now = copies.agg(F.count("*").alias("files"), F.count("reason").alias("rejected")).first()
         documents += counts["inserted"] - counts["gone"]
-        row = (day, read_now["files"], read_now["rejected"], counts["inserted"], counts["refreshed"], documents)
+        row = (day, n_files, n_rejected, counts["inserted"], counts["refreshed"], documents)
         tables.add(LOADS, spark.createDataFrame([row], LOADS.schema))
         tables.commit()
 

@@ -109,10 +109,10 @@ RANKING_INDEX = IndexSpec(
 TITLE_FILES = replace(TITLE_INDEX, identity=("path",), order=("modified_at",))
 
 
-def page_entries(spec: IndexSpec, copies: DataFrame) -> DataFrame:
-    """First and last row of each key within each page copy."""
-    rows = records.kept(spec.bind(explode_records(copies.select(*spec.page_columns, "data"))))
-    return rows.groupBy(*spec.page_columns, spec.key).agg(
+def page_entries(spec: IndexSpec, copies: DataFrame, *more: str) -> DataFrame:
+    """First and last row of each key within each page copy; ``more`` are further columns that tell copies apart."""
+    rows = records.kept(spec.bind(explode_records(copies.select(*spec.page_columns, *more, "data"))))
+    return rows.groupBy(*spec.page_columns, *more, spec.key).agg(
         F.min("pos").alias("first_pos"),
         F.min_by(F.struct(*spec.descriptive), F.col("pos")).alias("first"),
         F.max("pos").alias("last_pos"),
@@ -120,37 +120,55 @@ def page_entries(spec: IndexSpec, copies: DataFrame) -> DataFrame:
     )
 
 
-def fold_entries(spec: IndexSpec, entries: DataFrame) -> DataFrame:
-    """One row per key, in snapshot order (movies first, day, page, position); nulls for a key that no page lists."""
+def placed_entries(spec: IndexSpec, entries: DataFrame) -> DataFrame:
+    """Entries with the places of their rows in snapshot order (movies first, day, page, position) instead of the page."""
     rank = F.when(F.col("type") == "movie", 0).otherwise(1).alias("type_rank")
     path = F.col("path") if "path" in spec.identity else F.lit("").alias("path")
     place = lambda pos: F.when(F.col(pos).isNotNull(), F.struct(rank, "snapshot_date", "page", F.col(pos).alias("pos"), path))
-    return entries.groupBy(spec.key, "bucket").agg(
-        F.min_by("first", place("first_pos")).alias("first"),
-        F.max_by("last", place("last_pos")).alias("last"),
-        F.min(place("first_pos")).alias("first_at"),
-        F.max(place("last_pos")).alias("last_at"),
+    return entries.select(spec.key, "bucket", "first", "last", place("first_pos").alias("first_at"), place("last_pos").alias("last_at"))
+
+
+def fold_placed(spec: IndexSpec, placed: DataFrame) -> DataFrame:
+    """One row per key with its first and last row; nulls for a key that no page lists."""
+    return placed.groupBy(spec.key, "bucket").agg(
+        F.min_by("first", "first_at").alias("first"), F.max_by("last", "last_at").alias("last"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
     )
 
 
-def add_copies(tables: LayeredTables, spec: IndexSpec, copies: DataFrame) -> DataFrame:
+def add_copies(tables: LayeredTables, spec: IndexSpec, copies: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Add what page copies, one per page, change to the next commit; returns the folded rows of the keys they touch.
 
-    ``copies`` is read several times, so it should be a stored table. Copies with a ``reason`` are only noted.
+    ``copies`` is read several times, so it should be a stored table. Copies with a ``reason`` are only noted. ``entries``
+    are the ``page_entries`` of the copies if they are known already.
+
+    A key's folded row takes in its new entries. Only keys of pages that had an earlier copy are folded anew from all
+    their entries, so that the cost of a commit does not grow with the pages before it.
     """
-    sent = F.struct(*spec.order)
-    before = tables.read(spec.pages, among("snapshot_date", copies)).select(*spec.identity, sent.alias("sent_before"), F.col("listed").alias("listed_before"))
-    copies = copies.join(before, list(spec.identity), "left").where(F.col("sent_before").isNull() | (sent > F.col("sent_before")))
-    entries = page_entries(spec, copies.where(F.col("reason").isNull()))
-    listed = entries.groupBy(*spec.identity).agg(F.collect_list(spec.key).alias("listed"))
-    pages = copies.select(*spec.page_columns, *spec.order, "listed_before", "reason").join(listed, list(spec.identity), "left")
+    sent, page = F.struct(*spec.order), list(spec.identity)
+    known = tables.read(spec.pages, among("snapshot_date", copies))
+    before = known.select(*page, sent.alias("sent_before"), F.col("listed").alias("listed_before"))
+    copies = copies.join(before, page, "left").where(F.col("sent_before").isNull() | (sent > F.col("sent_before")))
+    if entries is None:
+        entries = page_entries(spec, copies.where(F.col("reason").isNull()))
+    else:
+        entries = entries.join(copies.select(*page), page, "left_semi")
+    listed = entries.groupBy(*page).agg(F.collect_list(spec.key).alias("listed"))
+    pages = copies.select(*spec.page_columns, *spec.order, "listed_before", "reason").join(listed, page, "left")
     gone = F.explode(F.array_except("listed_before", F.coalesce("listed", F.array()))).alias(spec.key)
     entries = entries.unionByName(pages.select(*spec.page_columns, gone), allowMissingColumns=True).withColumn("bucket", bucket_of(spec.key, BUCKETS))
 
     changed = tables.add(spec.entries, entries)
-    tables.add(spec.pages, pages)
-    theirs = tables.read(spec.entries, among("bucket", changed), added=True).join(changed.select(spec.key).distinct(), spec.key, "left_semi")
-    return tables.add(spec.folded, fold_entries(spec, theirs))
+    noted = tables.add(spec.pages, pages)
+    touched = changed.select(spec.key).distinct()
+    folded = spec.folded.newest(tables.rows(spec.folded).join(touched, spec.key, "left_semi")).drop("layer")
+    replaced = known.join(noted, page, "left_semi").select(F.explode("listed").alias(spec.key)).distinct()
+    if replaced.isEmpty():
+        placed = folded.unionByName(placed_entries(spec, changed))
+    else:
+        anew = tables.read(spec.entries, among("bucket", changed), added=True).join(replaced, spec.key, "left_semi")
+        placed = folded.join(replaced, spec.key, "left_anti").unionByName(placed_entries(spec, changed)).unionByName(placed_entries(spec, anew))
+    return tables.add(spec.folded, fold_placed(spec, placed))
 
 
 def apply_batch(tables: LayeredTables, spec: IndexSpec, batch: DataFrame) -> None:

@@ -92,6 +92,27 @@ def test_daily_loads_read_each_file_once_and_equal_one_load(spark, sf001, out_di
     assert LayeredTables(spark, state).number == number
 
 
+def test_days_of_new_files_are_decoded_together_and_leave_earlier_entries_unread(spark, sf001, out_dir, monkeypatch):
+    # made-up files, one a day, of which the last changes afterwards
+    day_file = lambda day, *ids: (f"landing/movie_2024-09-{day:02d}_1.json", envelope([title(i, title=f"Made up {day}") for i in ids]).decode(), ts(day))
+    table = lambda *rows: spark.createDataFrame(rows, "path string, content string, modified_at timestamp")
+    start, state = catalog.title_index_table(spark, sf001).limit(0), os.path.join(out_dir, "index")
+    decoded, read = [], []
+    check, read_newest = files.checked_files, LayeredTables.read
+    monkeypatch.setattr(files, "checked_files", lambda *a: decoded.append(a) or check(*a))
+    monkeypatch.setattr(LayeredTables, "read", lambda self, of, *a, **k: read.append(of.name) or read_newest(self, of, *a, **k))
+    first = [day_file(1, 1, 2), day_file(2, 2, 3), day_file(3, 3, 4)]
+    files.load_new_files(spark, table(*first), start, state)
+    assert len(decoded) == 1 and "entries" not in read
+    changed = (first[2][0], day_file(3, 4, 5)[1], ts(4))
+    files.load_new_files(spark, table(*first[:2], changed), start, state)
+    assert len(decoded) == 2 and read.count("entries") == 1
+    loads = [tuple(r)[1:] for r in read_newest(LayeredTables(spark, state), files.LOADS).orderBy("load_date").select("load_date", "files", "rejected", "inserted", "refreshed", "documents").collect()]
+    assert loads == [(1, 0, 2, 0, 2), (1, 0, 1, 1, 3), (1, 0, 1, 1, 4), (1, 0, 1, 1, 5)]
+    index = {r["id"]: r["title"] for r in IS.current_index(spark, state, start, IS.TITLE_FILES).collect()}
+    assert index == {1: "Made up 1", 2: "Made up 1", 3: "Made up 2", 4: "Made up 3", 5: "Made up 3"}
+
+
 def test_each_sweep_is_a_batch_and_a_stop_loses_nothing(spark, out_dir, monkeypatch):
     rows = [(10 * day + page, "movie", page, ts(day), 200, "{}") for day in (1, 2, 3) for page in (1, 2)]
     write_tables(spark, out_dir, feed_responses=responses_df(spark, rows))
